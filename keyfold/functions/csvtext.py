@@ -26,9 +26,14 @@ _TIMESTAMP = (
 HEADER_LINE = ",".join(TRIP_COLUMNS)
 
 
+def strip_edges(text: Column) -> Column:
+    """Text without surrounding white space; null stays null."""
+    return F.regexp_replace(text, _EDGE_SPACE, "")
+
+
 def trimmed(text: Column) -> Column:
     """Text without surrounding white space; empty text becomes null."""
-    t = F.regexp_replace(text, _EDGE_SPACE, "")
+    t = strip_edges(text)
     return F.when(t != "", t)
 
 
