@@ -14,8 +14,14 @@ from pyspark.sql import types as T
 
 from keyfold.schema import TRIP_COLUMNS, declared_type
 
-# Surrounding white space, Unicode-aware, including no-break and information separators.
-_EDGE_SPACE = r"(?U)^[\s\p{Z}\x{1C}-\x{1F}]+|[\s\p{Z}\x{1C}-\x{1F}]+$"
+# Unicode white space: ASCII controls tab to carriage return, information separators,
+# space, next line, no-break space, Ogham space, the en quad to hair space range, line
+# and paragraph separators, narrow no-break, medium mathematical and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _TIMESTAMP = (
@@ -28,7 +34,7 @@ HEADER_LINE = ",".join(TRIP_COLUMNS)
 
 def strip_edges(text: Column) -> Column:
     """Text without surrounding white space; null stays null."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def trimmed(text: Column) -> Column:
@@ -40,7 +46,11 @@ def trimmed(text: Column) -> Column:
 def read_field(text: Column, column: str) -> Column:
     """The trimmed field read as the declared type of ``column``; null when empty or
     unreadable."""
-    t = trimmed(text)
+    return parse_trimmed(trimmed(text), column)
+
+
+def parse_trimmed(t: Column, column: str) -> Column:
+    """Already trimmed, non-empty-or-null text read as the declared type of ``column``."""
     kind = declared_type(column)
     if isinstance(kind, T.LongType):
         return F.when(t.rlike(_INTEGER), t.try_cast(kind))
@@ -71,10 +81,25 @@ def trip_fields(fields: Column) -> list[Column]:
     return [read_field(F.get(fields, i), c).alias(c) for i, c in enumerate(TRIP_COLUMNS)]
 
 
-def strictly_readable(fields: Column) -> Column:
-    """True when the line has exactly 20 fields and every non-empty one reads as its type."""
-    ok = F.size(fields) == len(TRIP_COLUMNS)
-    for i, c in enumerate(TRIP_COLUMNS):
-        raw = F.get(fields, i)
-        ok = ok & (trimmed(raw).isNull() | read_field(raw, c).isNotNull())
+def raw_field_name(column: str) -> str:
+    return f"_raw_{column}"
+
+
+def trimmed_fields(fields: Column) -> list[Column]:
+    """The 20 fields by position, trimmed (empty or missing as null), under the names of
+    :func:`raw_field_name`."""
+    return [trimmed(F.get(fields, i)).alias(raw_field_name(c)) for i, c in enumerate(TRIP_COLUMNS)]
+
+
+def parsed_fields() -> list[Column]:
+    """The 20 trip columns parsed from the columns of :func:`trimmed_fields`."""
+    return [parse_trimmed(F.col(raw_field_name(c)), c).alias(c) for c in TRIP_COLUMNS]
+
+
+def all_fields_readable() -> Column:
+    """True when every trimmed field that is not empty was read, given the columns of
+    :func:`trimmed_fields` and :func:`parsed_fields`."""
+    ok = F.lit(True)
+    for c in TRIP_COLUMNS:
+        ok = ok & (F.col(raw_field_name(c)).isNull() | F.col(c).isNotNull())
     return ok

@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.csvtext import is_skipped_line, split_fields, strictly_readable, trip_fields
+from keyfold.functions.csvtext import (
+    all_fields_readable,
+    is_skipped_line,
+    parsed_fields,
+    split_fields,
+    trimmed_fields,
+    trip_fields,
+)
+from keyfold.schema import TRIP_COLUMNS
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -73,12 +81,18 @@ def import_lines_strict(lines: DataFrame, keep: tuple[str, ...] = ("file_name",
     reads as its column's type.  ``rows`` holds ``keep`` columns then the 20 trip
     columns; ``rejected`` holds ``keep`` columns and the line's text.
     """
-    fields = split_fields(F.col("line"))
     data = lines.where(~is_skipped_line(F.col("line"))).withColumn(
-        "_readable", strictly_readable(fields)
+        "_fields", split_fields(F.col("line"))
     )
-    rows = data.where("_readable").select(*keep, *trip_fields(fields))
-    rejected = data.where(~F.col("_readable")).select(*keep, "line")
+    # Trim each field once, parse each trimmed field once, then judge the line; three
+    # projections keep every generated method small.
+    trimmed = data.select(*keep, "line", F.size("_fields").alias("_n"), *trimmed_fields(F.col("_fields")))
+    parsed = trimmed.select("*", *parsed_fields())
+    judged = parsed.withColumn(
+        "_readable", (F.col("_n") == len(TRIP_COLUMNS)) & all_fields_readable()
+    )
+    rows = judged.where("_readable").select(*keep, *TRIP_COLUMNS)
+    rejected = judged.where(~F.col("_readable")).select(*keep, "line")
     return CsvImport(rows, rejected)
 
 
