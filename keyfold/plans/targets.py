@@ -11,9 +11,11 @@ from pyspark.sql import types as T
 from keyfold.functions.csvtext import HEADER_LINE
 from keyfold.functions.periods import period_label
 from keyfold.operators.merge import merge_scd1
-from keyfold.schema import KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from keyfold.sinks.files import read_csv, replace_csv, replace_parquet, write_by_period
 from keyfold.sources.csv import import_csv_target, read_text_lines
+from keyfold.sinks.jdbc import create_table_if_absent, replace_contents
+from keyfold.sources.jdbc import JdbcConnection, read_table, table_exists
 from keyfold.sources.parquet import read_target_or_empty
 from keyfold.sources.workspace import new_work_folder, path_exists
 
@@ -109,3 +111,28 @@ def with_period(df: DataFrame) -> DataFrame:
     """``df`` with ``pickup_period``, the ``yyyy-MM`` of its pickup time."""
     return df.withColumn(PERIOD_COLUMN, period_label("tpep_pickup_datetime"))
 
+
+
+@dataclass(frozen=True)
+class JdbcTarget:
+    """The target as a database table (trip columns, ``key_hash``, ``CREATE_TS``).
+
+    Only a table the catalog confirms absent counts as a first load; any other read
+    error fails.  Replacing creates the typed table when absent, stages the new rows and
+    swaps them in within one transaction."""
+
+    conn: JdbcConnection
+    table: str = "TAXI_TRIPDATA"
+    num_partitions: int = 64
+
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(table_exists(spark, self.conn, [self.table]).first()["present"])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not self.exists(spark):
+            return spark.createDataFrame([], DATABASE_SCHEMA)
+        return read_table(spark, self.conn, self.table, DATABASE_SCHEMA, num_partitions=self.num_partitions)
+
+    def replace(self, df: DataFrame) -> None:
+        create_table_if_absent(df.sparkSession, self.conn, self.table)
+        replace_contents(df.select(*DATABASE_SCHEMA.fieldNames()), self.conn, self.table)
