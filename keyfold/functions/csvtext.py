@@ -75,12 +75,6 @@ def is_skipped_line(line: Column) -> Column:
     return t.isNull() | (t == F.lit(HEADER_LINE))
 
 
-def trip_fields(fields: Column) -> list[Column]:
-    """The 20 trip columns read by position from a split line; missing fields are null
-    and fields beyond the 20th are ignored."""
-    return [read_field(F.get(fields, i), c).alias(c) for i, c in enumerate(TRIP_COLUMNS)]
-
-
 def raw_field_name(column: str) -> str:
     return f"_raw_{column}"
 

@@ -18,7 +18,6 @@ from keyfold.functions.csvtext import (
     parsed_fields,
     split_fields,
     trimmed_fields,
-    trip_fields,
 )
 from keyfold.schema import TRIP_COLUMNS
 
@@ -58,7 +57,8 @@ def parse_lines_tolerant(lines: DataFrame, line_column: str = "line") -> DataFra
     """Typed trip rows from CSV lines; header and blank lines give no row, missing and
     unreadable fields give null, fields beyond the 20th are ignored."""
     data = lines.where(~is_skipped_line(F.col(line_column)))
-    return data.select(*trip_fields(split_fields(F.col(line_column))))
+    fields = data.select(split_fields(F.col(line_column)).alias("_fields"))
+    return fields.select(*trimmed_fields(F.col("_fields"))).select(*parsed_fields())
 
 
 def read_csv_target(spark: SparkSession, path: str) -> DataFrame:
@@ -84,10 +84,12 @@ def import_lines_strict(lines: DataFrame, keep: tuple[str, ...] = ("file_name",
     data = lines.where(~is_skipped_line(F.col("line"))).withColumn(
         "_fields", split_fields(F.col("line"))
     )
-    # Trim each field once, parse each trimmed field once, then judge the line; three
-    # projections keep every generated method small.
+    # Trim each field once and parse each trimmed field once.  The parsed row comes out
+    # of a one-row generator, so the validity filter below cannot be pushed back into
+    # the parsing and re-inline every parse (which makes generated code too large to
+    # compile well).
     trimmed = data.select(*keep, "line", F.size("_fields").alias("_n"), *trimmed_fields(F.col("_fields")))
-    parsed = trimmed.select("*", *parsed_fields())
+    parsed = trimmed.select("*", F.inline(F.array(F.struct(*parsed_fields()))))
     judged = parsed.withColumn(
         "_readable", (F.col("_n") == len(TRIP_COLUMNS)) & all_fields_readable()
     )
