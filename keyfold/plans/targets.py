@@ -6,6 +6,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.functions.csvtext import HEADER_LINE
@@ -94,10 +95,15 @@ class PeriodTarget:
         """Type 1 upsert of ``batch`` (target columns) into the months it touches."""
         spark = batch.sparkSession
         batch = with_period(batch).select(*PERIOD_TARGET_SCHEMA.fieldNames())
-        touched = batch.select(PERIOD_COLUMN).distinct()
         # The semi-join on the partition column lets dynamic partition pruning skip
-        # every month folder the batch does not touch.
-        current = self.read(spark).join(touched, PERIOD_COLUMN, "left_semi")
+        # every month folder the batch does not touch.  Trips without a pickup time share
+        # one folder, which must be read whenever it is rewritten: both sides map a null
+        # period to the same text, which no real period equals.
+        no_period = F.lit("<none>")
+        touched = batch.select(F.coalesce(F.col(PERIOD_COLUMN), no_period).alias("_touched")).distinct()
+        current = self.read(spark).join(
+            touched, F.coalesce(F.col(PERIOD_COLUMN), no_period) == F.col("_touched"), "left_semi"
+        )
         merged = merge_scd1(current, batch)
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

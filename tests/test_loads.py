@@ -106,3 +106,23 @@ def test_csv_target_first_load_and_round_trip(spark, tables):
     assert written.where("key_hash IS NULL").count() == 0
     load_period(tables.batches(), "2025-01", store, None, stamp="none", add_key_hash=True)
     assert _bag(store.read(spark)) == expected
+
+
+def test_period_target_keeps_rows_without_pickup_time(spark):
+    from keyfold.schema import TARGET_SCHEMA
+
+    t0 = dt.datetime(2024, 10, 1, 8)
+    stamp = dt.datetime(2025, 1, 1)
+
+    def row(vendor, pickup, fare):
+        from decimal import Decimal
+
+        money = [Decimal(fare)] + [None] * 9
+        return (vendor, pickup, t0, 1, Decimal("1.00"), None, "N", 1, 2, 1, *money, stamp)
+
+    store = PeriodTarget(new_work_folder(spark, "test-null-period"))
+    # Made-up trips: two without a pickup time, one in October.
+    store.write_all(spark.createDataFrame([row(1, None, "5"), row(2, None, "6"), row(1, t0, "7")], TARGET_SCHEMA))
+    store.upsert(spark.createDataFrame([row(1, None, "50"), row(3, t0, "9")], TARGET_SCHEMA))
+    got = Counter((r.VendorID, r.tpep_pickup_datetime, str(r.fare_amount)) for r in store.read(spark).collect())
+    assert got == Counter([(1, None, "50.00"), (2, None, "6.00"), (1, t0, "7.00"), (3, t0, "9.00")])
