@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions.csvtext import (
@@ -19,6 +19,7 @@ from keyfold.functions.csvtext import (
     split_fields,
     trimmed_fields,
 )
+from keyfold.operators.broadcast import bounded_broadcast
 from keyfold.schema import TRIP_COLUMNS
 
 
@@ -28,29 +29,35 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, max_broadcast_blocks: int = 200_000) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of every file under ``path``.
 
-    Numbering lines needs each file read in order, so each file is read whole by one
-    task (Spark's ``wholetext``).  CSV part files are bounded by the writer's
-    ``maxRecordsPerFile``; a single file must stay below 2 GB.
+    Files are read split by split, like any text read.  Each line belongs to exactly
+    one split of its file, and within a split rows arrive in file order, so a line's
+    number is the lines of the file's earlier splits plus its position in its split.
+    The per-split line counts are one small row per split; their running sums join back
+    to the lines (broadcast when the number of splits is within the bound).
     """
-    whole = spark.read.option("wholetext", True).text(path)
-    lines = whole.select(
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.split(F.col("value"), "\r?\n", -1).alias("lines"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
     )
-    # A file that ends with a line break yields one empty piece after it: not a line.
-    lines = lines.select(
+    splits = lines.groupBy("_path", "_block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    numbered = lines.join(bounded_broadcast(offsets, max_broadcast_blocks), ["_path", "_block"])
+    return numbered.select(
         "file_name",
-        F.when(
-            (F.size("lines") > 0) & (F.element_at("lines", -1) == ""),
-            F.slice("lines", 1, F.size("lines") - 1),
-        ).otherwise(F.col("lines")).alias("lines"),
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
     )
-    return lines.select(
-        "file_name", F.posexplode("lines").alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
 def parse_lines_tolerant(lines: DataFrame, line_column: str = "line") -> DataFrame:

@@ -78,3 +78,30 @@ def test_tolerant_scan_keeps_every_data_line(spark):
     assert rows[1].fare_amount is None and rows[1].VendorID == 1
     assert rows[2].DOLocationID is None
     assert rows[3].fare_amount == Decimal("10.20")
+
+
+def test_line_numbers_survive_split_files(spark):
+    from keyfold.sources.csv import read_numbered_lines
+    from keyfold.sources.workspace import new_work_folder
+
+    folder = new_work_folder(spark, "test-numbered").replace("file:", "")
+    import os
+
+    os.makedirs(folder)
+    # Made-up files: blank lines, long and short lines, no final line break in one.
+    texts = {
+        "a.csv": [HEADER] + [f"{i}," + "x" * (i % 97) for i in range(1, 3000)] + ["", "last"],
+        "b.csv": [HEADER, "", "1,2", ""],
+    }
+    for name, lines in texts.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join(lines) + ("\n" if name == "a.csv" else ""))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = {(r.file_name, r.line_no): r.line for r in read_numbered_lines(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(name, i + 1): line for name, lines in texts.items() for i, line in enumerate(lines)}
+    if want[("b.csv", 4)] == "":
+        del want[("b.csv", 4)]  # text after the last line break is not a line
+    assert got == want
