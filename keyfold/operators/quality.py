@@ -100,3 +100,34 @@ def wide_fingerprint_check(keys_frame: DataFrame, keys: Sequence[str] = KEY_COLU
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_distinct("_fp").alias("distinct_fingerprints"),
     )
+
+
+# Thresholds of the anomaly profile: a trip longer than a day, a distance above this
+# many miles, and a pickup more than this many days outside its delivery month.
+LONG_TRIP_SECONDS = 24 * 3600
+ABSURD_MILES = 500.0
+STRAY_DAYS = 31
+
+
+def trip_anomalies(batches: DataFrame, by: str = "batch_month") -> DataFrame:
+    """Per delivery month, rows with each kind of implausible value: drop-off before
+    pickup, zero duration, longer than a day, zero or absurd distance, an amount that
+    does not fit the declared decimal type, and a pickup far outside the month.  Counts
+    overlap: a row counts once under every kind it shows."""
+    from keyfold.functions.periods import period_end, period_start
+
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    seconds = F.timestamp_diff("SECOND", pickup, dropoff)
+    start, end = period_start(by), period_end(by)
+    return batches.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(seconds < 0).alias("dropoff_before_pickup"),
+        F.count_if(seconds == 0).alias("zero_duration"),
+        F.count_if(seconds > LONG_TRIP_SECONDS).alias("over_a_day"),
+        F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
+        F.count_if(F.col("trip_distance") > ABSURD_MILES).alias("absurd_distance"),
+        F.count_if(F.size(unfit_columns()) > 0).alias("unfit_amounts"),
+        F.count_if(
+            (pickup < F.date_sub(start, STRAY_DAYS)) | (pickup >= F.date_add(end, STRAY_DAYS))
+        ).alias("stray_pickups"),
+    )

@@ -340,3 +340,20 @@ TARGET_SNAPSHOT_DIFF_SQL = f"""WITH b AS ({SQL_CONFORMED_BATCH}), t AS (SELECT {
 after AS (SELECT * FROM b UNION ALL SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM b WHERE {sql_key_match('t', 'b')})),
 net AS (SELECT {SQL_TRIP_COLUMNS}, sum(d) AS n FROM (SELECT *, 1 AS d FROM after UNION ALL SELECT *, -1 FROM t) GROUP BY ALL)
 SELECT {SQL_TRIP_COLUMNS}, CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change, abs(n)::BIGINT AS copies FROM net WHERE n <> 0"""
+
+
+def trip_anomaly_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery month, rows showing each kind of implausible trip value."""
+    return quality.trip_anomalies(tables(spark, root).batches())
+
+
+TRIP_ANOMALY_COUNTS_SQL = f"""SELECT batch_month, count(*)::BIGINT AS rows,
+count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime)::BIGINT AS dropoff_before_pickup,
+count(*) FILTER (WHERE tpep_dropoff_datetime = tpep_pickup_datetime)::BIGINT AS zero_duration,
+count(*) FILTER (WHERE tpep_dropoff_datetime > tpep_pickup_datetime + INTERVAL 1 DAY)::BIGINT AS over_a_day,
+count(*) FILTER (WHERE trip_distance = 0)::BIGINT AS zero_distance,
+count(*) FILTER (WHERE trip_distance > 500)::BIGINT AS absurd_distance,
+count(*) FILTER (WHERE {" OR ".join(f"({c} IS NOT NULL AND TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL(10,2)) IS NULL)" for c in DECIMAL_COLUMNS)})::BIGINT AS unfit_amounts,
+count(*) FILTER (WHERE tpep_pickup_datetime < strptime(batch_month || '-01', '%Y-%m-%d') - INTERVAL 31 DAY
+  OR tpep_pickup_datetime >= strptime(batch_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH + INTERVAL 31 DAY)::BIGINT AS stray_pickups
+FROM trip_batch GROUP BY batch_month"""
