@@ -65,22 +65,12 @@ def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     remove_work_folder(spark, folder)
 
 
-def write_by_period(
-    df: DataFrame,
-    path: str,
-    column: str = "pickup_period",
-    within: tuple[str, ...] = ("tpep_pickup_datetime",),
-    mode: str = "overwrite",
-) -> None:
+def write_by_period(df: DataFrame, path: str, column: str = "pickup_period", mode: str = "overwrite") -> None:
     """Parquet laid out as one folder per value of ``column`` (null in its own folder),
     so readers of a month touch only its folder.
 
-    Rows are range-partitioned on ``column`` then ``within`` before the write: each task
-    holds a narrow slice of months (few files per task), and a month with a third of
-    all rows is split over many tasks instead of landing on one."""
-    (
-        df.repartitionByRange(column, *within)
-        .write.mode(mode)
-        .partitionBy(column)
-        .parquet(path)
-    )
+    Rows are rebalanced on ``column`` before the write: each task holds few months (few
+    files per task), and adaptive execution splits any partition that grows too large,
+    so a month, a key or a group of copies holding a third of all rows is written by
+    many tasks instead of one."""
+    df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
