@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.broadcast import bounded_broadcast
 from keyfold.schema import TRIP_COLUMNS
+from keyfold.sources.workspace import shared_folder
 
 
 def manifest_gaps(manifest: DataFrame, first_period: str, last_period: str) -> DataFrame:
@@ -38,58 +39,64 @@ def manifest_gaps(manifest: DataFrame, first_period: str, last_period: str) -> D
     )
 
 
-def _file_bags(batches: DataFrame, row_columns: Sequence[str]) -> DataFrame:
-    return batches.groupBy("source_file", *row_columns).agg(F.count(F.lit(1)).alias("_c"))
-
-
 def redelivered_files(
     batches: DataFrame, manifest: DataFrame, row_columns: Sequence[str] = TRIP_COLUMNS
 ) -> DataFrame:
     """Per manifest file: its row count and ``same_as``, the earliest-delivered other file
     of the same month, delivered before it, whose rows are an equal bag; else null.
 
-    Candidate pairs come from an order-independent fingerprint per file (row counts and
-    two summed row hashes); each candidate pair is then confirmed exactly by comparing
-    copy counts of every distinct row, so a hash coincidence can never pair two files.
+    Equal bags have equal row counts and equal sums of row hashes (copies counted), so
+    one aggregate per file (two hash sums, no grouping by row) yields the candidate
+    pairs.  Only the rows of candidate files are then grouped by content, and each pair
+    is confirmed by comparing copy counts of every distinct row: a hash coincidence can
+    never pair two files, and a real redelivery is never missed.
     """
-    bags = _file_bags(batches, row_columns)
-    fingerprints = bags.groupBy("source_file").agg(
-        F.sum("_c").alias("_rows"),
-        F.count(F.lit(1)).alias("_distinct"),
-        F.sum(F.xxhash64(*row_columns, "_c").cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.hash(*row_columns, "_c").cast("decimal(38,0)")).alias("_h2"),
+    per_file = batches.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.xxhash64(*row_columns).cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.hash(*row_columns).cast("decimal(38,0)")).alias("_h2"),
     )
     files = manifest.select("file_name", "batch_month", "delivered_at").join(
-        fingerprints, F.col("file_name") == F.col("source_file"), "left"
+        per_file, F.col("file_name") == F.col("source_file"), "left"
     ).select(
         "file_name",
         "batch_month",
         "delivered_at",
         F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("_distinct", F.lit(0)).alias("_distinct"),
         F.coalesce("_h1", F.lit(0)).alias("_h1"),
         F.coalesce("_h2", F.lit(0)).alias("_h2"),
     )
-    a = files.alias("a")
-    b = files.alias("b")
+    # One row per delivered file, used by every branch below: computed once and kept in
+    # the shared checkpoint folder instead of rescanning the batches per branch.
+    shared_folder(manifest.sparkSession)
+    files = files.checkpoint()
+    a, b = files.alias("a"), files.alias("b")
     earlier = (F.col("b.delivered_at") < F.col("a.delivered_at")) | (
         (F.col("b.delivered_at") == F.col("a.delivered_at")) & (F.col("b.file_name") < F.col("a.file_name"))
     )
-    pairs = a.join(
-        b,
-        (F.col("a.batch_month") == F.col("b.batch_month"))
-        & (F.col("a.rows") == F.col("b.rows"))
-        & (F.col("a._distinct") == F.col("b._distinct"))
-        & (F.col("a._h1") == F.col("b._h1"))
-        & (F.col("a._h2") == F.col("b._h2"))
-        & earlier,
-        "inner",
-    ).select(
-        F.col("a.file_name").alias("_a"),
-        F.col("b.file_name").alias("_b"),
-        F.col("b.delivered_at").alias("_b_at"),
+    pairs = bounded_broadcast(
+        a.join(
+            b,
+            (F.col("a.batch_month") == F.col("b.batch_month"))
+            & (F.col("a.rows") == F.col("b.rows"))
+            & (F.col("a._h1") == F.col("b._h1"))
+            & (F.col("a._h2") == F.col("b._h2"))
+            & earlier,
+            "inner",
+        ).select(
+            F.col("a.file_name").alias("_a"),
+            F.col("b.file_name").alias("_b"),
+            F.col("b.delivered_at").alias("_b_at"),
+        )
+    )
+    candidates = bounded_broadcast(
+        pairs.select(F.col("_a").alias("_f")).union(pairs.select(F.col("_b").alias("_f"))).distinct()
+    )
+    bags = (
+        batches.join(candidates, F.col("source_file") == F.col("_f"), "left_semi")
+        .groupBy("source_file", *row_columns)
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    pairs = bounded_broadcast(pairs)
     side_a = bags.join(pairs, F.col("source_file") == F.col("_a")).select(
         "_a", "_b", *row_columns, F.col("_c").alias("_d")
     )
@@ -105,9 +112,7 @@ def redelivered_files(
         .distinct()
     )
     confirmed = pairs.join(mismatched, ["_a", "_b"], "left_anti")
-    earliest = confirmed.groupBy("_a").agg(
-        F.min_by("_b", F.struct("_b_at", "_b")).alias("same_as")
-    )
+    earliest = confirmed.groupBy("_a").agg(F.min_by("_b", F.struct("_b_at", "_b")).alias("same_as"))
     return files.join(earliest, F.col("file_name") == F.col("_a"), "left").select(
         "file_name", "rows", "same_as"
     )
