@@ -32,6 +32,11 @@ CREATE_COLUMN_TYPES = {
 }
 
 
+def create_column_types_option() -> str:
+    """The ``createTableColumnTypes`` option: Spark DDL, so names take backticks."""
+    return ", ".join(f"`{c}` {t}" for c, t in CREATE_COLUMN_TYPES.items())
+
+
 def _writer(df: DataFrame, conn: JdbcConnection, table: str, batchsize: int):
     return (
         df.write.format("jdbc")
@@ -45,7 +50,7 @@ def create_table_if_absent(spark: SparkSession, conn: JdbcConnection, table: str
     """Create the typed trip table when the database has none of that name, then
     commit.  An existing table is left as it is (``ignore`` mode)."""
     empty = spark.createDataFrame([], DATABASE_SCHEMA)
-    types = ", ".join(f"{quoted(c)} {t}" for c, t in CREATE_COLUMN_TYPES.items())
+    types = create_column_types_option()
     _writer(empty, conn, table, 1000).option("createTableColumnTypes", types).mode("ignore").save()
 
 
@@ -96,17 +101,31 @@ def replace_contents(df: DataFrame, conn: JdbcConnection, table: str, batchsize:
     this call is dropped."""
     spark = df.sparkSession
     staging = stage_rows(df, conn, table, batchsize)
-    columns = ", ".join(quoted(c) for c in df.columns)
     try:
-        run_in_transaction(
-            spark,
-            conn,
-            [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"],
-        )
+        run_in_transaction(spark, conn, replace_statements(table, staging, df.columns))
     finally:
         run_in_transaction(spark, conn, [f"DROP TABLE {staging}"])
 
 
+def replace_statements(table: str, staging: str, columns: Sequence[str]) -> list[str]:
+    """SQL of one transaction that swaps a staging table's rows in for a table's rows."""
+    names = ", ".join(quoted(c) for c in columns)
+    return [f"DELETE FROM {table}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"]
+
+
+def upsert_statements(table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> list[str]:
+    """SQL of one transaction that deletes the table's rows whose key (null matching
+    null) the staging table holds, then inserts the staging rows."""
+    match = " AND ".join(
+        f"(t.{quoted(k)} = s.{quoted(k)} OR (t.{quoted(k)} IS NULL AND s.{quoted(k)} IS NULL))" for k in keys
+    )
+    names = ", ".join(quoted(c) for c in columns)
+    return [
+        f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
+        f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}",
+    ]
+
+
 def upsert_by_key(
     batch: DataFrame,
     conn: JdbcConnection,
@@ -119,18 +138,7 @@ def upsert_by_key(
     Rows of other keys are not rewritten."""
     spark = batch.sparkSession
     staging = stage_rows(batch, conn, table, batchsize)
-    match = " AND ".join(
-        f"(t.{quoted(k)} = s.{quoted(k)} OR (t.{quoted(k)} IS NULL AND s.{quoted(k)} IS NULL))" for k in keys
-    )
-    columns = ", ".join(quoted(c) for c in batch.columns)
     try:
-        run_in_transaction(
-            spark,
-            conn,
-            [
-                f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-            ],
-        )
+        run_in_transaction(spark, conn, upsert_statements(table, staging, batch.columns, keys))
     finally:
         run_in_transaction(spark, conn, [f"DROP TABLE {staging}"])

@@ -45,8 +45,9 @@ def quoted(name: str) -> str:
 
 
 def custom_schema(schema: T.StructType) -> str:
-    """``customSchema`` text that types every column of ``schema`` on read."""
-    return ", ".join(f"{quoted(f.name)} {f.dataType.simpleString().upper()}" for f in schema.fields)
+    """``customSchema`` text that types every column of ``schema`` on read (Spark DDL,
+    so names take backticks)."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
 def _reader(spark: SparkSession, conn: JdbcConnection, fetchsize: int):
@@ -87,7 +88,8 @@ def read_table(
         lo, hi = bounds or column_bounds(spark, conn, table, partition_column)
         if lo is not None and hi is not None and lo != hi:
             reader = (
-                reader.option("partitionColumn", quoted(partition_column))
+                # Spark resolves the plain column name and quotes it for the database.
+                reader.option("partitionColumn", partition_column)
                 .option("lowerBound", str(lo))
                 .option("upperBound", str(hi))
                 .option("numPartitions", str(num_partitions))
