@@ -38,13 +38,43 @@ def merge_keep_existing(
     return target.unionByName(rows_without_key(batch, target, keys))
 
 
+def latest_per_key(
+    batch: DataFrame, order_by: Sequence[str], keys: Sequence[str] = KEY_COLUMNS
+) -> DataFrame:
+    """One row per key: the greatest by ``order_by``, ties broken by every other column,
+    so the choice is the same on every run.  Computed with ``max_by``, a partial
+    aggregate, so a key holding a third of all rows is never gathered into one task."""
+    others = [c for c in batch.columns if c not in keys and c not in order_by]
+    order = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in others])
+    picked = batch.groupBy(*keys).agg(F.max_by(F.struct(*batch.columns), order).alias("_row"))
+    return picked.select(*[F.col("_row")[c].alias(c) for c in batch.columns])
+
+
 def merge(
     target: DataFrame,
     batch: DataFrame,
     keys: Sequence[str] = KEY_COLUMNS,
     on_match: str = "overwrite",
+    duplicates: str = "keep",
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Type 1 upsert (``on_match="overwrite"``) or insert-only (``"keep"``)."""
+    """Fold ``batch`` into ``target`` by key.
+
+    ``on_match``: ``"overwrite"`` (Type 1 upsert) or ``"keep"`` (insert-only).
+    ``duplicates`` says what to do with a key the batch holds several times:
+    ``"keep"`` the whole group (a charge and its reversal both stay), ``"latest"`` keep
+    only the row greatest by ``order_by``, or ``"fail"`` (raise
+    :class:`DuplicateKeyError` with the report, before anything is written)."""
+    if duplicates == "latest":
+        if not order_by:
+            raise ValueError("duplicates='latest' needs order_by columns")
+        batch = latest_per_key(batch, order_by, keys)
+    elif duplicates == "fail":
+        report = duplicate_key_report(batch, keys, batch.columns)
+        if report.take(1):
+            raise DuplicateKeyError(report)
+    elif duplicates != "keep":
+        raise ValueError(f"duplicates must be 'keep', 'latest' or 'fail', not {duplicates!r}")
     if on_match == "overwrite":
         return merge_scd1(target, batch, keys)
     if on_match == "keep":

@@ -69,15 +69,23 @@ def merged_state(
     on_match: str = "overwrite",
     stamp: str = "all",
     add_key_hash: bool = False,
+    duplicates: str = "keep",
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """The target after one load, before it is written.
 
     ``stamp``: ``"all"`` restamps every row with ``load_ts``; ``"first"`` keeps each key's
-    first load time (Type 1 only); ``"none"`` leaves the 20 trip columns unstamped."""
+    first load time (Type 1 only); ``"none"`` leaves the 20 trip columns unstamped.
+    ``duplicates`` and ``order_by`` are the batch's duplicate-key policy (see
+    :func:`keyfold.operators.merge.merge`)."""
     if stamp == "first":
+        if duplicates != "keep":
+            batch = merge(batch.limit(0), batch, on_match="overwrite", duplicates=duplicates, order_by=order_by)
         out = merge_keep_first_stamp(current, batch, load_ts)
     else:
-        out = merge(current.select(*TRIP_COLUMNS), batch, on_match=on_match)
+        out = merge(
+            current.select(*TRIP_COLUMNS), batch, on_match=on_match, duplicates=duplicates, order_by=order_by
+        )
         if stamp == "all":
             out = stamp_all(out, load_ts)
     return with_key_hash(out) if add_key_hash else out
@@ -91,6 +99,8 @@ def load_period(
     on_match: str = "overwrite",
     stamp: str = "all",
     add_key_hash: bool = False,
+    duplicates: str = "keep",
+    order_by: Sequence[str] = (),
 ) -> LoadReport:
     """Load the batch of ``period`` from ``batches`` (all deliveries) into ``target``.
 
@@ -104,7 +114,9 @@ def load_period(
         return LoadReport(period, "missing")
     observed = Observation(f"batch_{period}")
     batch = conform_trips(raw).observe(observed, F.count(F.lit(1)).alias("rows"))
-    state = merged_state(target.read(spark), batch, load_ts, on_match, stamp, add_key_hash)
+    state = merged_state(
+        target.read(spark), batch, load_ts, on_match, stamp, add_key_hash, duplicates, order_by
+    )
     target.replace(state)
     rows = int(observed.get["rows"])
     log.info("loaded %s: %d batch rows", period, rows)

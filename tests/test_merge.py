@@ -117,3 +117,16 @@ def test_empty_batch_is_identity(pair):
     t, b = pair
     assert _bag(merge_scd1(t, b.limit(0), ["k"])) == _bag(t)
     assert _bag(merge_keep_existing(t, b.limit(0), ["k"])) == _bag(t)
+
+
+def test_duplicate_policies(spark):
+    schema = "k int, v int, seq int"
+    t = spark.createDataFrame([(1, 0, 0), (2, 0, 0)], schema)
+    b = spark.createDataFrame([(1, 5, 1), (1, 7, 2), (1, 6, 2), (3, 1, 1), (None, 1, 1), (None, 2, 1)], schema)
+    latest = _bag(merge(t, b, ["k"], duplicates="latest", order_by=["seq"]))
+    assert latest == Counter([(1, 7, 2), (2, 0, 0), (3, 1, 1), (None, 2, 1)])
+    assert _bag(merge(t, b, ["k"])) == Counter([(1, 5, 1), (1, 7, 2), (1, 6, 2), (2, 0, 0), (3, 1, 1), (None, 1, 1), (None, 2, 1)])
+    with pytest.raises(DuplicateKeyError):
+        merge(t, b, ["k"], duplicates="fail")
+    with pytest.raises(ValueError):
+        merge(t, b, ["k"], duplicates="latest")
