@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions.conform import conform_trips
 from keyfold.functions.csvtext import strip_edges
 from keyfold.functions.keys import key_hash, key_text
 from keyfold.functions.periods import period_label
@@ -17,7 +16,6 @@ from keyfold.plans.common import (
     DEFAULT_LOAD_TS,
     DEFAULT_PERIOD,
     SQL_CONFORMED_BATCH,
-    SQL_CONFORMED_COLUMNS,
     SQL_TRIP_COLUMNS,
     batch_of,
     conformed_batch,

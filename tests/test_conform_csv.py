@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from keyfold.functions.conform import conform_trips, unfit_columns
 from keyfold.schema import BATCH_SCHEMA, TRIP_COLUMNS
 from keyfold.sources.csv import import_lines_strict, parse_lines_tolerant
