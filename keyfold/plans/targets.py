@@ -104,13 +104,7 @@ class PeriodTarget:
         current = self.read(spark).join(
             touched, F.coalesce(F.col(PERIOD_COLUMN), no_period) == F.col("_touched"), "left_semi"
         )
-        merged = merge_scd1(current, batch)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            write_by_period(merged, self.path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        write_by_period(merge_scd1(current, batch), self.path, only_touched=True)
 
 
 def with_period(df: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Spark settings these loads are planned for on a large cluster.
 
 Pass them when building the session (``SparkSession.builder.config(map=LOAD_SETTINGS)``);
-the library never changes a session's settings by itself, except switching partition
-overwrite to ``dynamic`` for the duration of a month-partitioned upsert.
+the library never changes a session's settings by itself.
 """
 
 LOAD_SETTINGS = {

@@ -65,12 +65,18 @@ def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     remove_work_folder(spark, folder)
 
 
-def write_by_period(df: DataFrame, path: str, column: str = "pickup_period", mode: str = "overwrite") -> None:
+def write_by_period(
+    df: DataFrame, path: str, column: str = "pickup_period", mode: str = "overwrite", only_touched: bool = False
+) -> None:
     """Parquet laid out as one folder per value of ``column`` (null in its own folder),
     so readers of a month touch only its folder.
 
     Rows are rebalanced on ``column`` before the write: each task holds few months (few
     files per task), and adaptive execution splits any partition that grows too large,
     so a month, a key or a group of copies holding a third of all rows is written by
-    many tasks instead of one."""
-    df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
+    many tasks instead of one.  ``only_touched`` replaces just the folders ``df`` has
+    rows for (dynamic partition overwrite) and leaves every other folder as it is."""
+    writer = df.hint("rebalance", column).write.mode(mode).partitionBy(column)
+    if only_touched:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
