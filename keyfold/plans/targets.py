@@ -13,8 +13,8 @@ from keyfold.functions.csvtext import HEADER_LINE
 from keyfold.functions.periods import period_label
 from keyfold.operators.merge import merge_scd1
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from keyfold.sinks.files import read_csv, replace_csv, replace_parquet, write_by_period
-from keyfold.sources.csv import import_csv_target, read_text_lines
+from keyfold.sinks.files import read_csv, replace_csv, replace_parquet, stage, write_by_period
+from keyfold.sources.csv import judge_lines, read_numbered_lines, read_text_lines, split_judged
 from keyfold.sinks.jdbc import create_table_if_absent, replace_contents
 from keyfold.sources.jdbc import JdbcConnection, read_table, table_exists
 from keyfold.sources.parquet import read_target_or_empty
@@ -56,7 +56,10 @@ class CsvTarget:
             return spark.createDataFrame([], TRIP_SCHEMA)
         first = read_text_lines(spark, self.path).limit(1).take(1)
         if first and first[0]["line"].strip() == HEADER_LINE:
-            imported = import_csv_target(spark, self.path)
+            # Parse the older directory once into a staged copy; the quarantine and the
+            # load both read that copy.
+            judged, _ = stage(judge_lines(read_numbered_lines(spark, self.path)), "csv-import")
+            imported = split_judged(judged)
             imported.rejected.write.mode("errorifexists").parquet(
                 self.quarantine or new_work_folder(spark, "rejected-lines")
             )

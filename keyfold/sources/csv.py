@@ -81,30 +81,44 @@ class CsvImport:
     rejected: DataFrame
 
 
-def import_lines_strict(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> CsvImport:
-    """Split numbered CSV lines into typed rows and rejected lines.
-
-    A data line is accepted when it has exactly 20 fields and every non-empty field
-    reads as its column's type.  ``rows`` holds ``keep`` columns then the 20 trip
-    columns; ``rejected`` holds ``keep`` columns and the line's text.
-    """
+def judge_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Data lines (header and blank lines dropped) with ``keep`` columns, the line's
+    text, the 20 trip columns parsed from it and ``readable``: true when the line has
+    exactly 20 fields and every non-empty field reads as its column's type."""
     data = lines.where(~is_skipped_line(F.col("line"))).withColumn(
         "_fields", split_fields(F.col("line"))
     )
     # Trim each field once and parse each trimmed field once.  The parsed row comes out
-    # of a one-row generator, so the validity filter below cannot be pushed back into
+    # of a one-row generator, so a filter on ``readable`` cannot be pushed back into
     # the parsing and re-inline every parse (which makes generated code too large to
     # compile well).
     trimmed = data.select(*keep, "line", F.size("_fields").alias("_n"), *trimmed_fields(F.col("_fields")))
     parsed = trimmed.select("*", F.inline(F.array(F.struct(*parsed_fields()))))
-    judged = parsed.withColumn(
-        "_readable", (F.col("_n") == len(TRIP_COLUMNS)) & all_fields_readable()
+    return parsed.select(
+        *keep,
+        "line",
+        *TRIP_COLUMNS,
+        ((F.col("_n") == len(TRIP_COLUMNS)) & all_fields_readable()).alias("readable"),
     )
-    rows = judged.where("_readable").select(*keep, *TRIP_COLUMNS)
-    rejected = judged.where(~F.col("_readable")).select(*keep, "line")
+
+
+def split_judged(judged: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> "CsvImport":
+    """Accepted rows and rejected lines of :func:`judge_lines`' output."""
+    rows = judged.where(F.col("readable")).select(*keep, *TRIP_COLUMNS)
+    rejected = judged.where(~F.col("readable")).select(*keep, "line")
     return CsvImport(rows, rejected)
 
 
+def import_lines_strict(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> CsvImport:
+    """Split numbered CSV lines into typed rows and rejected lines.
+
+    A data line is accepted when it has exactly 20 fields and every non-empty field
+    reads as its column's type.  ``rows`` holds ``keep`` columns then the 20 trip
+    columns; ``rejected`` holds ``keep`` columns and the line's text.
+    """
+    return split_judged(judge_lines(lines, keep), keep)
+
+
 def import_csv_target(spark: SparkSession, path: str) -> CsvImport:
     """Strict import of a CSV target directory (see :func:`import_lines_strict`)."""
     return import_lines_strict(read_numbered_lines(spark, path))
