@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.broadcast import bounded_broadcast
 from keyfold.schema import TRIP_COLUMNS
-from keyfold.sources.workspace import shared_folder
+from keyfold.sinks.files import stage
 
 
 def manifest_gaps(manifest: DataFrame, first_period: str, last_period: str) -> DataFrame:
@@ -66,10 +66,9 @@ def redelivered_files(
         F.coalesce("_h1", F.lit(0)).alias("_h1"),
         F.coalesce("_h2", F.lit(0)).alias("_h2"),
     )
-    # One row per delivered file, used by every branch below: computed once and kept in
-    # the shared checkpoint folder instead of rescanning the batches per branch.
-    shared_folder(manifest.sparkSession)
-    files = files.checkpoint()
+    # One row per delivered file, used by every branch below: computed once and written
+    # to the shared work folder instead of rescanning the batches per branch.
+    files, _ = stage(files, "file-fingerprints")
     a, b = files.alias("a"), files.alias("b")
     earlier = (F.col("b.delivered_at") < F.col("a.delivered_at")) | (
         (F.col("b.delivered_at") == F.col("a.delivered_at")) & (F.col("b.file_name") < F.col("a.file_name"))

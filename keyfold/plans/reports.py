@@ -355,3 +355,20 @@ count(*) FILTER (WHERE {" OR ".join(f"({c} IS NOT NULL AND TRY_CAST(CAST({c} AS
 count(*) FILTER (WHERE tpep_pickup_datetime < strptime(batch_month || '-01', '%Y-%m-%d') - INTERVAL 31 DAY
   OR tpep_pickup_datetime >= strptime(batch_month || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH + INTERVAL 31 DAY)::BIGINT AS stray_pickups
 FROM trip_batch GROUP BY batch_month"""
+
+
+CONCAT_KEY_SQL = f"""SELECT {_KEYS}, {" || ".join(f"CAST({k} AS VARCHAR)" for k in KEY_COLUMNS)} AS key_text FROM trip_batch"""
+
+REDELIVERED_FILE_CHECK_SQL = f"""WITH bags AS (SELECT source_file, {SQL_TRIP_COLUMNS}, count(*) AS c FROM trip_batch GROUP BY ALL),
+files AS (SELECT f.file_name, f.batch_month, f.delivered_at,
+  (SELECT count(*) FROM trip_batch b WHERE b.source_file = f.file_name)::BIGINT AS rows FROM batch_files f),
+pairs AS (SELECT a.file_name AS a, b.file_name AS b, b.delivered_at AS b_at FROM files a JOIN files b
+  ON a.batch_month = b.batch_month AND a.rows = b.rows
+  AND (b.delivered_at < a.delivered_at OR (b.delivered_at = a.delivered_at AND b.file_name < a.file_name))),
+equal AS (SELECT p.* FROM pairs p
+  WHERE NOT EXISTS (SELECT {SQL_TRIP_COLUMNS}, c FROM bags WHERE source_file = p.a
+                    EXCEPT SELECT {SQL_TRIP_COLUMNS}, c FROM bags WHERE source_file = p.b)
+  AND NOT EXISTS (SELECT {SQL_TRIP_COLUMNS}, c FROM bags WHERE source_file = p.b
+                  EXCEPT SELECT {SQL_TRIP_COLUMNS}, c FROM bags WHERE source_file = p.a))
+SELECT f.file_name, f.rows, (SELECT e.b FROM equal e WHERE e.a = f.file_name ORDER BY e.b_at, e.b LIMIT 1) AS same_as
+FROM files f"""
