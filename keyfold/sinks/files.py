@@ -46,12 +46,30 @@ def stage(df: DataFrame, purpose: str = "staging") -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(folder), folder
 
 
+class StagedCopyError(RuntimeError):
+    """Copying staged contents into the target failed; the complete new contents are
+    still in ``staged_folder``."""
+
+    def __init__(self, target: str, staged_folder: str):
+        super().__init__(
+            f"writing {target} failed; its complete new contents are kept in {staged_folder}"
+        )
+        self.staged_folder = staged_folder
+
+
+def _copy_staged(write, target: str, spark: SparkSession, folder: str) -> None:
+    try:
+        write()
+    except Exception as error:
+        raise StagedCopyError(target, folder) from error
+    remove_work_folder(spark, folder)
+
+
 def replace_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet directory ``path`` with ``df``, staged."""
     spark = df.sparkSession
     staged, folder = stage(df)
-    staged.write.mode("overwrite").parquet(path)
-    remove_work_folder(spark, folder)
+    _copy_staged(lambda: staged.write.mode("overwrite").parquet(path), path, spark, folder)
 
 
 def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -61,8 +79,7 @@ def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     where one file is required)."""
     spark = df.sparkSession
     staged, folder = stage(df)
-    write_csv(staged.repartition(1) if single_file else staged, path)
-    remove_work_folder(spark, folder)
+    _copy_staged(lambda: write_csv(staged.repartition(1) if single_file else staged, path), path, spark, folder)
 
 
 def write_by_period(
