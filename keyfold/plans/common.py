@@ -59,3 +59,60 @@ SQL_CONFORMED_BATCH = (
 
 def sql_key_match(left: str, right: str) -> str:
     return " AND ".join(f"{left}.{k} IS NOT DISTINCT FROM {right}.{k}" for k in KEY_COLUMNS)
+
+
+# Spark's 32-bit Murmur3 (seed 42) in DuckDB, for the statements of fingerprint jobs.
+# Arithmetic runs on UBIGINT modulo 2**32; the text's UTF-8 bytes form little-endian
+# words, and each byte after the last whole word is mixed as a word of its own.
+_MOD = 4294967296
+
+
+def _mulmod(x: str, c: int) -> str:
+    return f"((({x}) * {c}) % {_MOD})"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"(((({x}) << {r}) | (({x}) >> {32 - r})) % {_MOD})"
+
+
+def _mix(h: str, k: str) -> str:
+    k1 = _mulmod(_rotl(_mulmod(k, 0xCC9E2D51), 15), 0x1B873593)
+    return f"(({_rotl(f'xor({h}, {k1})', 13)} * 5 + {0xE6546B64}) % {_MOD})"
+
+
+def sql_with_spark_hash(source: str, text: str, name: str) -> str:
+    """DuckDB statement: every column of ``source`` plus ``name``, Spark's ``hash`` of
+    the text expression ``text`` (42 when it is null)."""
+    cp = "unicode(substr(_txt, i, 1))"
+    utf8 = (
+        f"CASE WHEN {cp} < 128 THEN [{cp}] WHEN {cp} < 2048 THEN [192 + ({cp} >> 6), 128 + ({cp} & 63)] "
+        f"WHEN {cp} < 65536 THEN [224 + ({cp} >> 12), 128 + (({cp} >> 6) & 63), 128 + ({cp} & 63)] "
+        f"ELSE [240 + ({cp} >> 18), 128 + (({cp} >> 12) & 63), 128 + (({cp} >> 6) & 63), 128 + ({cp} & 63)] END"
+    )
+    words = (
+        "list_transform(range(0, len(_b) // 4), lambda j: "
+        "_b[4*j+1] + _b[4*j+2] * 256 + _b[4*j+3] * 65536 + _b[4*j+4] * 16777216)"
+    )
+    tail = (
+        "list_transform(range(len(_b) // 4 * 4 + 1, len(_b) + 1), "
+        "lambda i: CASE WHEN _b[i] > 127 THEN _b[i] + 4294967040 ELSE _b[i] END)"
+    )
+    s0 = f"SELECT *, ({text}) AS _txt FROM ({source})"
+    s1 = f"SELECT *, CAST(flatten(list_transform(range(1, length(_txt) + 1), lambda i: {utf8})) AS UBIGINT[]) AS _b FROM ({s0})"
+    s2 = f"SELECT *, len(_b) AS _n, list_concat(CAST({words} AS UBIGINT[]), CAST({tail} AS UBIGINT[])) AS _k FROM ({s1})"
+    s3 = f"SELECT *, list_reduce(list_prepend(CAST(42 AS UBIGINT), _k), lambda h, k: {_mix('h', 'k')}) AS _h FROM ({s2})"
+    s4 = f"SELECT *, xor(_h, CAST(_n AS UBIGINT)) AS _f1 FROM ({s3})"
+    s5 = f"SELECT *, {_mulmod('xor(_f1, _f1 >> 16)', 0x85EBCA6B)} AS _f2 FROM ({s4})"
+    s6 = f"SELECT *, {_mulmod('xor(_f2, _f2 >> 13)', 0xC2B2AE35)} AS _f3 FROM ({s5})"
+    s7 = f"SELECT *, xor(_f3, _f3 >> 16) AS _f4 FROM ({s6})"
+    signed = (
+        "CASE WHEN _txt IS NULL THEN 42 WHEN _f4 >= 2147483648 THEN CAST(_f4 AS BIGINT) - 4294967296 "
+        "ELSE CAST(_f4 AS BIGINT) END"
+    )
+    return (
+        f"SELECT * EXCLUDE (_txt, _b, _n, _k, _h, _f1, _f2, _f3, _f4), CAST({signed} AS INTEGER) AS {name} "
+        f"FROM ({s7})"
+    )
+
+
+SQL_KEY_TEXT = " || ".join(f"CAST({k} AS VARCHAR)" for k in KEY_COLUMNS)

@@ -20,7 +20,9 @@ from keyfold.plans.common import (
     batch_of,
     conformed_batch,
     load_instant,
+    SQL_KEY_TEXT,
     sql_key_match,
+    sql_with_spark_hash,
     tables,
     target_trips,
 )
@@ -372,3 +374,16 @@ equal AS (SELECT p.* FROM pairs p
                   EXCEPT SELECT {SQL_TRIP_COLUMNS}, c FROM bags WHERE source_file = p.a))
 SELECT f.file_name, f.rows, (SELECT e.b FROM equal e WHERE e.a = f.file_name ORDER BY e.b_at, e.b LIMIT 1) AS same_as
 FROM files f"""
+
+
+HASH_MURMUR3_SQL = (
+    "SELECT file_name, line_no, line_hash FROM ("
+    + sql_with_spark_hash("SELECT file_name, line_no, line FROM target_csv_lines", "line", "line_hash")
+    + ")"
+)
+
+ADD_KEY_HASH_SQL = sql_with_spark_hash("SELECT * FROM trip_batch", SQL_KEY_TEXT, "key_hash")
+
+KEY_COLLISION_REPORT_SQL = f"""SELECT key_hash, count(*)::BIGINT AS distinct_keys
+FROM ({sql_with_spark_hash(_DISTINCT_KEYS, SQL_KEY_TEXT, "key_hash")})
+GROUP BY key_hash HAVING count(*) >= 2"""

@@ -7,13 +7,18 @@ from keyfold.plans import load_jobs, merges, reports
 from tests.oracle import assert_same_bag
 
 
+# Statements named after what they compute rather than after their job.
+_RENAMED = {"MERGE_KEEP_EXISTING_PARITY_SQL": "merge_fingerprint_parity_job"}
+# On the odd tables every key with a null part shares one fingerprint, so the parity
+# merge returns close to a million rows there; it is compared at sf0.01 only.
+_SF_ONLY = {"merge_fingerprint_parity_job"}
+
+
 def _pairs():
     for module in (merges, reports, load_jobs):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
-                job_name = name[: -len("_SQL")].lower() + "_job"
-                if name == "MERGE_KEEP_EXISTING_PARITY_SQL":
-                    continue
+                job_name = _RENAMED.get(name, name[: -len("_SQL")].lower() + "_job")
                 job = getattr(module, job_name, None)
                 if job is not None:
                     yield pytest.param(job, getattr(module, name), id=job_name)
@@ -22,6 +27,8 @@ def _pairs():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", list(_pairs()))
 def test_job_matches_statement(spark, data_dir, scale, job, sql):
+    if scale == "odd" and job.__name__ in _SF_ONLY:
+        pytest.skip("close to a million rows on the odd tables")
     tables_dir = f"{data_dir}/{scale}"
     assert_same_bag(job(spark, tables_dir), tables_dir, sql)
 
