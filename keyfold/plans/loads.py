@@ -22,6 +22,7 @@ from keyfold.operators.joins import rows_without_key
 from keyfold.operators.merge import merge, with_key_hash
 from keyfold.schema import KEY_COLUMNS, LOAD_STAMP_COLUMN, TRIP_COLUMNS
 from keyfold.sources.parquet import read_period
+from keyfold.sources.workspace import transient_scope
 
 log = logging.getLogger(__name__)
 
@@ -114,10 +115,11 @@ def load_period(
         return LoadReport(period, "missing")
     observed = Observation(f"batch_{period}")
     batch = conform_trips(raw).observe(observed, F.count(F.lit(1)).alias("rows"))
-    state = merged_state(
-        target.read(spark), batch, load_ts, on_match, stamp, add_key_hash, duplicates, order_by
-    )
-    target.replace(state)
+    with transient_scope(spark):
+        state = merged_state(
+            target.read(spark), batch, load_ts, on_match, stamp, add_key_hash, duplicates, order_by
+        )
+        target.replace(state)
     rows = int(observed.get["rows"])
     log.info("loaded %s: %d batch rows", period, rows)
     return LoadReport(period, "loaded", rows)

@@ -41,7 +41,7 @@ def stage(df: DataFrame, purpose: str = "staging") -> tuple[DataFrame, str]:
     return the frame read back from it, with the folder.  The returned frame no longer
     depends on ``df``'s inputs, so they may be replaced afterwards."""
     spark = df.sparkSession
-    folder = new_work_folder(spark, purpose)
+    folder = new_work_folder(spark, purpose, transient=True)
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder), folder
 

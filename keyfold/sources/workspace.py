@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _OWN_FOLDERS: set[str] = set()
+_TRANSIENT: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,13 +37,30 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder path under the shared folder; nothing is created yet."""
+def new_work_folder(spark: SparkSession, purpose: str, transient: bool = False) -> str:
+    """A new, unique folder path under the shared folder; nothing is created yet.
+
+    A ``transient`` folder (a staged copy) is removed when the enclosing
+    :func:`transient_scope` completes."""
     path = f"{shared_folder(spark)}/keyfold-work/{purpose}-{uuid.uuid4().hex[:12]}"
     _OWN_FOLDERS.add(path)
+    if transient:
+        _TRANSIENT.append(path)
     return path
 
 
+@contextmanager
+def transient_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the transient folders made inside the block once it completes.  After a
+    failure they stay, so staged contents can still be recovered."""
+    start = len(_TRANSIENT)
+    yield
+    for path in _TRANSIENT[start:]:
+        if path in _OWN_FOLDERS and path_exists(spark, path):
+            remove_work_folder(spark, path)
+    del _TRANSIENT[start:]
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

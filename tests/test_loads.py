@@ -126,3 +126,24 @@ def test_period_target_keeps_rows_without_pickup_time(spark):
     store.upsert(spark.createDataFrame([row(1, None, "50"), row(3, t0, "9")], TARGET_SCHEMA))
     got = Counter((r.VendorID, r.tpep_pickup_datetime, str(r.fare_amount)) for r in store.read(spark).collect())
     assert got == Counter([(1, None, "50.00"), (2, None, "6.00"), (1, t0, "7.00"), (3, t0, "9.00")])
+
+
+def test_load_removes_its_staged_copies(spark, tables):
+    import os
+
+    from keyfold.schema import TRIP_COLUMNS as COLUMNS
+    from keyfold.sources.workspace import list_children, shared_folder
+
+    folder = new_work_folder(spark, "test-csv-clean")
+    os.makedirs(folder.replace("file:", ""))
+    # A made-up older CSV target: header, one trip, one unreadable line.
+    line = "1,2024-10-31T16:04:26.000+05:30,2024-10-31T16:08:40.000+05:30,1,1.59,1,N,39,148,2,10.2,0.0,0.5,0.0,0.0,1.0,14.2,2.5,0.0,"
+    with open(folder.replace("file:", "") + "/part-00000.csv", "w") as fh:
+        fh.write(",".join(COLUMNS) + "\n" + line + "\n" + "abc\n")
+    work = f"{shared_folder(spark)}/keyfold-work"
+    before = set(list_children(spark, work))
+    load_period(tables.batches(), "2025-01", CsvTarget(folder), None, stamp="none", add_key_hash=True)
+    made = set(list_children(spark, work)) - before
+    assert [n for n in made if n.startswith("rejected-lines-")]
+    assert not [n for n in made if n.startswith(("staging-", "csv-import-"))]
+    assert CsvTarget(folder).read_written(spark).count() == tables.batches().where("batch_month = '2025-01'").count() + 1
