@@ -1,5 +1,6 @@
 """Where a target lives: a Parquet directory, a Parquet directory stored by pickup month,
-or a CSV directory.  Each store reads the current state and replaces it safely."""
+a CSV directory or a database table.  Each store reads the current state and replaces it
+safely (staged, so a failed load never leaves a half-written target behind)."""
 
 from __future__ import annotations
 
@@ -14,8 +15,8 @@ from keyfold.functions.periods import period_label
 from keyfold.operators.merge import merge_scd1
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from keyfold.sinks.files import read_csv, replace_csv, replace_parquet, stage, write_by_period
-from keyfold.sources.csv import judge_lines, read_numbered_lines, read_text_lines, split_judged
 from keyfold.sinks.jdbc import create_table_if_absent, replace_contents
+from keyfold.sources.csv import judge_lines, read_numbered_lines, read_text_lines, split_judged
 from keyfold.sources.jdbc import JdbcConnection, read_table, table_exists
 from keyfold.sources.parquet import read_target_or_empty
 from keyfold.sources.workspace import new_work_folder, path_exists
