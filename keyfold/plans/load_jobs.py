@@ -6,7 +6,6 @@ import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyfold.operators.changes import change_summary, classify_changes
 from keyfold.operators.merge import merge_scd1
@@ -19,7 +18,13 @@ from keyfold.plans.common import (
     sql_key_match,
     tables,
 )
-from keyfold.plans.loads import load_period, load_periods, merge_keep_first_stamp, rebuild_from_history
+from keyfold.plans.loads import (
+    load_period,
+    load_period_by_month,
+    load_periods,
+    merge_keep_first_stamp,
+    rebuild_from_history,
+)
 from keyfold.plans.targets import CsvTarget, ParquetTarget, PeriodTarget
 from keyfold.schema import (
     DECIMAL_COLUMNS,
@@ -149,10 +154,7 @@ def load_changed_months_only_job(
 ) -> DataFrame:
     """Type 1 load into a target stored by pickup month, rewriting only touched months."""
     store = PeriodTarget(target_dir)
-    batch = conformed_batch(tables(spark, root), period).withColumn(
-        "CREATE_TS", F.lit(load_ts).cast("timestamp")
-    )
-    store.upsert(batch)
+    load_period_by_month(tables(spark, root).batches(), period, store, load_ts)
     return store.read(spark).drop("CREATE_TS")
 
 

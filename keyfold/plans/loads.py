@@ -125,6 +125,32 @@ def load_period(
     return LoadReport(period, "loaded", rows)
 
 
+def load_period_by_month(
+    batches: DataFrame,
+    period: str,
+    target,
+    load_ts: datetime,
+    duplicates: str = "keep",
+    order_by: Sequence[str] = (),
+) -> LoadReport:
+    """Type 1 load of ``period`` into a target stored by pickup month
+    (``keyfold.plans.targets.PeriodTarget``): only the months the batch touches are read
+    and rewritten.  Batch rows are stamped with ``load_ts``; rows of untouched keys keep
+    their stamp.  A period with no delivered rows leaves the target as it was."""
+    raw = read_period(batches, period)
+    if raw is None:
+        log.warning("no batch delivered for %s: load skipped, target unchanged", period)
+        return LoadReport(period, "missing")
+    observed = Observation(f"batch_{period}")
+    batch = conform_trips(raw).observe(observed, F.count(F.lit(1)).alias("rows"))
+    if duplicates != "keep":
+        batch = merge(batch.limit(0), batch, duplicates=duplicates, order_by=order_by)
+    target.upsert(stamp_all(batch, load_ts))
+    rows = int(observed.get["rows"])
+    log.info("loaded %s by month: %d batch rows", period, rows)
+    return LoadReport(period, "loaded", rows)
+
+
 def load_periods(
     batches: DataFrame,
     periods: Sequence[str],

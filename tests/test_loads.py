@@ -147,3 +147,15 @@ def test_load_removes_its_staged_copies(spark, tables):
     assert [n for n in made if n.startswith("rejected-lines-")]
     assert not [n for n in made if n.startswith(("staging-", "csv-import-"))]
     assert CsvTarget(folder).read_written(spark).count() == tables.batches().where("batch_month = '2025-01'").count() + 1
+
+
+def test_month_load_skips_missing_and_counts_rows(spark, tables):
+    from keyfold.plans.loads import load_period_by_month
+
+    store = PeriodTarget(new_work_folder(spark, "test-month-load"))
+    store.write_all(tables.target())
+    assert load_period_by_month(tables.batches(), "2031-07", store, L).status == "missing"
+    report = load_period_by_month(tables.batches(), "2025-01", store, L)
+    assert report.batch_rows == tables.batches().where("batch_month = '2025-01'").count()
+    expected = _bag(merge_scd1(tables.target().select(*TRIP_COLUMNS), conformed_batch(tables, "2025-01")))
+    assert _bag(store.read(spark)) == expected
