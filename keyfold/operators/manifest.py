@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.operators.broadcast import bounded_broadcast
 from keyfold.schema import TRIP_COLUMNS
 from keyfold.sinks.files import stage
 
@@ -73,7 +72,9 @@ def redelivered_files(
     earlier = (F.col("b.delivered_at") < F.col("a.delivered_at")) | (
         (F.col("b.delivered_at") == F.col("a.delivered_at")) & (F.col("b.file_name") < F.col("a.file_name"))
     )
-    pairs = bounded_broadcast(
+    # Pairs and candidate files are small derived tables: adaptive execution broadcasts
+    # them when their measured size is under its threshold, else it shuffles.
+    pairs = (
         a.join(
             b,
             (F.col("a.batch_month") == F.col("b.batch_month"))
@@ -88,9 +89,7 @@ def redelivered_files(
             F.col("b.delivered_at").alias("_b_at"),
         )
     )
-    candidates = bounded_broadcast(
-        pairs.select(F.col("_a").alias("_f")).union(pairs.select(F.col("_b").alias("_f"))).distinct()
-    )
+    candidates = pairs.select(F.col("_a").alias("_f")).union(pairs.select(F.col("_b").alias("_f"))).distinct()
     bags = (
         batches.join(candidates, F.col("source_file") == F.col("_f"), "left_semi")
         .groupBy("source_file", *row_columns)
