@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyfold.functions.keys import null_safe_equal
 from keyfold.operators.joins import rows_with_key
 from keyfold.schema import KEY_COLUMNS, TRIP_COLUMNS
 
@@ -78,3 +79,79 @@ def snapshot_diff(
         F.when(F.col("_net") > 0, "added").otherwise("removed").alias("change"),
         F.abs(F.col("_net")).cast("bigint").alias("copies"),
     )
+
+
+def change_summary_by_month(
+    target: DataFrame,
+    batches: DataFrame,
+    by: str = "batch_month",
+    keys: Sequence[str] = KEY_COLUMNS,
+    row_columns: Sequence[str] = TRIP_COLUMNS,
+) -> DataFrame:
+    """:func:`change_summary` of every delivery month against the same target, at once.
+
+    The target is never copied per month.  Batch rows and target rows are reduced to
+    copy counts per distinct row; each month's distinct rows are matched with the
+    target's on the full row, which tells per (month, key) whether the two bags agree.
+    Keys the target holds but a month lacks (``retain``) follow from the target's totals
+    minus the keys that month matched."""
+    renamed = [f"_t_{c}" for c in row_columns]
+    t_rows = target.groupBy(*row_columns).agg(F.count(F.lit(1)).alias("_tc"))
+    t_keys = t_rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_t_distinct"), F.sum("_tc").alias("_t_rows")
+    )
+    b_rows = batches.groupBy(by, *row_columns).agg(F.count(F.lit(1)).alias("_bc"))
+    matched_rows = b_rows.join(
+        t_rows.select(*[F.col(c).alias(r) for c, r in zip(row_columns, renamed)], "_tc"),
+        null_safe_equal(row_columns, renamed),
+        "left",
+    )
+    per_key = matched_rows.groupBy(by, *keys).agg(
+        F.sum("_bc").alias("_b_rows"),
+        F.count(F.lit(1)).alias("_b_distinct"),
+        F.count_if(F.col("_tc") == F.col("_bc")).alias("_same"),
+    )
+    key_renamed = [f"_k_{k}" for k in keys]
+    per_key = per_key.join(
+        t_keys.select(*[F.col(k).alias(r) for k, r in zip(keys, key_renamed)], "_t_distinct", "_t_rows"),
+        null_safe_equal(keys, key_renamed),
+        "left",
+    )
+    change = (
+        F.when(F.col("_t_rows").isNull(), "insert")
+        .when(
+            (F.col("_b_distinct") == F.col("_same")) & (F.col("_same") == F.col("_t_distinct")), "unchanged"
+        )
+        .otherwise("update")
+    )
+    classes = per_key.groupBy(by, change.alias("change")).agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.coalesce(F.sum("_t_rows"), F.lit(0)).alias("target_rows"),
+        F.sum("_b_rows").alias("batch_rows"),
+    )
+    totals = t_keys.agg(
+        F.count(F.lit(1)).alias("_all_keys"), F.coalesce(F.sum("_t_rows"), F.lit(0)).alias("_all_rows")
+    ).withColumn("_one", F.lit(1))
+    held = per_key.where(F.col("_t_rows").isNotNull()).groupBy(by).agg(
+        F.count(F.lit(1)).alias("_held_keys"), F.sum("_t_rows").alias("_held_rows")
+    )
+    months = batches.select(by).distinct().withColumn("_one", F.lit(1))
+    retain = (
+        months.join(held, by, "left")
+        .join(totals, "_one")
+        .select(
+            by,
+            F.lit("retain").alias("change"),
+            (F.col("_all_keys") - F.coalesce(F.col("_held_keys"), F.lit(0))).alias("keys"),
+            (F.col("_all_rows") - F.coalesce(F.col("_held_rows"), F.lit(0))).alias("target_rows"),
+            F.lit(0).alias("batch_rows"),
+        )
+        .where(F.col("keys") > 0)
+    )
+    return classes.unionByName(retain).select(
+        by,
+        "change",
+        F.col("keys").cast("bigint").alias("keys"),
+        F.col("target_rows").cast("bigint").alias("target_rows"),
+        F.col("batch_rows").cast("bigint").alias("batch_rows"),
+    )

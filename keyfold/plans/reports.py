@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.conform import conform_trips
 from keyfold.functions.csvtext import strip_edges
 from keyfold.functions.keys import key_hash, key_text
 from keyfold.functions.periods import period_label
@@ -16,6 +17,7 @@ from keyfold.plans.common import (
     DEFAULT_LOAD_TS,
     DEFAULT_PERIOD,
     SQL_CONFORMED_BATCH,
+    SQL_CONFORMED_COLUMNS,
     SQL_TRIP_COLUMNS,
     batch_of,
     conformed_batch,
@@ -387,3 +389,25 @@ ADD_KEY_HASH_SQL = sql_with_spark_hash("SELECT * FROM trip_batch", SQL_KEY_TEXT,
 KEY_COLLISION_REPORT_SQL = f"""SELECT key_hash, count(*)::BIGINT AS distinct_keys
 FROM ({sql_with_spark_hash(_DISTINCT_KEYS, SQL_KEY_TEXT, "key_hash")})
 GROUP BY key_hash HAVING count(*) >= 2"""
+
+
+def monthly_change_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and rows per change class for every delivery month against the target."""
+    t = tables(spark, root)
+    batches = conform_trips(t.batches(), extra=["batch_month"])
+    return changes.change_summary_by_month(target_trips(t), batches)
+
+
+MONTHLY_CHANGE_SUMMARY_SQL = f"""WITH b AS (SELECT {SQL_CONFORMED_COLUMNS}, batch_month FROM trip_batch),
+months AS (SELECT DISTINCT batch_month FROM b),
+t AS (SELECT {SQL_TRIP_COLUMNS} FROM trip_target),
+tagged AS (SELECT m.batch_month, t.*, 1 AS tc, 0 AS bc FROM months m CROSS JOIN t
+           UNION ALL SELECT batch_month, {SQL_TRIP_COLUMNS}, 0, 1 FROM b),
+per_row AS (SELECT batch_month, {SQL_TRIP_COLUMNS}, sum(tc) AS tc, sum(bc) AS bc FROM tagged GROUP BY ALL),
+per_key AS (SELECT batch_month, {_KEYS}, sum(tc) AS target_rows, sum(bc) AS batch_rows,
+            max(CASE WHEN tc <> bc THEN 1 ELSE 0 END) AS differs FROM per_row GROUP BY ALL)
+SELECT batch_month, change, count(*)::BIGINT AS keys, sum(target_rows)::BIGINT AS target_rows,
+       sum(batch_rows)::BIGINT AS batch_rows
+FROM (SELECT *, CASE WHEN target_rows = 0 THEN 'insert' WHEN batch_rows = 0 THEN 'retain'
+                     WHEN differs = 0 THEN 'unchanged' ELSE 'update' END AS change FROM per_key)
+GROUP BY batch_month, change"""

@@ -36,3 +36,14 @@ def test_job_matches_statement(spark, data_dir, scale, job, sql):
 def test_every_statement_has_a_job():
     names = [p.id for p in _pairs()]
     assert len(names) >= 40
+
+
+def test_monthly_summary_equals_single_month_summaries(spark, data_dir):
+    root = f"{data_dir}/odd"
+    by_month = {}
+    for r in reports.monthly_change_summary_job(spark, root).collect():
+        by_month.setdefault(r.batch_month, set()).add((r.change, r.keys, r.target_rows, r.batch_rows))
+    assert len(by_month) == 4
+    for month, rows in by_month.items():
+        single = {tuple(r) for r in reports.change_summary_counts_job(spark, root, month).collect()}
+        assert rows == single
