@@ -129,21 +129,20 @@ def change_summary_by_month(
         F.coalesce(F.sum("_t_rows"), F.lit(0)).alias("target_rows"),
         F.sum("_b_rows").alias("batch_rows"),
     )
-    totals = t_keys.agg(
-        F.count(F.lit(1)).alias("_all_keys"), F.coalesce(F.sum("_t_rows"), F.lit(0)).alias("_all_rows")
-    ).withColumn("_one", F.lit(1))
-    held = per_key.where(F.col("_t_rows").isNotNull()).groupBy(by).agg(
-        F.count(F.lit(1)).alias("_held_keys"), F.sum("_t_rows").alias("_held_rows")
+    # The target's key and row totals, as scalar subqueries (one value each).
+    all_keys = t_keys.agg(F.count(F.lit(1))).scalar()
+    all_rows = t_keys.agg(F.coalesce(F.sum("_t_rows"), F.lit(0))).scalar()
+    held = classes.where(F.col("change") != "insert").groupBy(by).agg(
+        F.sum("keys").alias("_held_keys"), F.sum("target_rows").alias("_held_rows")
     )
-    months = batches.select(by).distinct().withColumn("_one", F.lit(1))
     retain = (
-        months.join(held, by, "left")
-        .join(totals, "_one")
+        batches.select(by).distinct()
+        .join(held, by, "left")
         .select(
             by,
             F.lit("retain").alias("change"),
-            (F.col("_all_keys") - F.coalesce(F.col("_held_keys"), F.lit(0))).alias("keys"),
-            (F.col("_all_rows") - F.coalesce(F.col("_held_rows"), F.lit(0))).alias("target_rows"),
+            (all_keys - F.coalesce(F.col("_held_keys"), F.lit(0))).alias("keys"),
+            (all_rows - F.coalesce(F.col("_held_rows"), F.lit(0))).alias("target_rows"),
             F.lit(0).alias("batch_rows"),
         )
         .where(F.col("keys") > 0)
