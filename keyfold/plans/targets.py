@@ -128,9 +128,12 @@ class JdbcTarget:
     conn: JdbcConnection
     table: str = "TAXI_TRIPDATA"
     num_partitions: int = 64
+    catalog_view: str = "all_tables"
+    name_column: str = "table_name"
 
     def exists(self, spark: SparkSession) -> bool:
-        return bool(table_exists(spark, self.conn, [self.table]).first()["present"])
+        found = table_exists(spark, self.conn, [self.table], self.catalog_view, self.name_column)
+        return bool(found.first()["present"])
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.exists(spark):
