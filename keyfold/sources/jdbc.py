@@ -20,13 +20,14 @@ from keyfold.schema import DATABASE_SCHEMA
 
 @dataclass(frozen=True)
 class JdbcConnection:
-    """Where and how to connect.  ``extra`` holds any further JDBC options."""
+    """Where and how to connect.  ``extra`` holds any further JDBC options.  The
+    password and extra options never appear in the printed form."""
 
     url: str
     user: str | None = None
-    password: str | None = None
+    password: str | None = field(default=None, repr=False)
     driver: str | None = None
-    extra: dict[str, str] = field(default_factory=dict)
+    extra: dict[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
         opts = {"url": self.url, **self.extra}

@@ -18,6 +18,8 @@ def test_connection_options_come_from_the_caller():
     conn = JdbcConnection("jdbc:test://db/x", user="u", password="p", driver="d.Driver", extra={"fetchsize": "5"})
     assert conn.options() == {"url": "jdbc:test://db/x", "user": "u", "password": "p", "driver": "d.Driver", "fetchsize": "5"}
     assert JdbcConnection("jdbc:test://db/x").options() == {"url": "jdbc:test://db/x"}
+    hidden = JdbcConnection("jdbc:test://db/x", user="u", password="made-up-secret", extra={"token": "made-up-token"})
+    assert "made-up" not in repr(hidden)
 
 
 def test_custom_schema_parses_as_spark_ddl(spark):
