@@ -34,8 +34,8 @@ from keyfold.schema import (
     TIMESTAMP_COLUMNS,
     TRIP_COLUMNS,
 )
-from keyfold.sources.csv import import_lines_strict
-from keyfold.sinks.files import read_csv, replace_csv, write_csv
+from keyfold.sources.csv import judge_lines, split_judged
+from keyfold.sinks.files import read_csv, replace_csv, stage, write_csv
 from keyfold.sources.parquet import read_target_or_empty
 from keyfold.sources.snapshot import snapshot
 from keyfold.sources.workspace import new_work_folder
@@ -174,7 +174,9 @@ def import_csv_target_job(spark: SparkSession, root: str, quarantine: str | None
     parse completely, with file name and line number.  Every other data line is written
     with its file, line number and text to ``quarantine`` (a new folder under the shared
     work folder by default)."""
-    imported = import_lines_strict(tables(spark, root).csv_lines())
+    # Parse once into a staged copy; the quarantine and the returned rows read it.
+    judged, _ = stage(judge_lines(tables(spark, root).csv_lines()), "csv-import")
+    imported = split_judged(judged)
     imported.rejected.write.mode("errorifexists").parquet(
         quarantine or new_work_folder(spark, "rejected-lines")
     )
