@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.conform import conform_trips
 from keyfold.functions.keys import null_safe_equal
-from keyfold.operators.joins import rows_without_key
+from keyfold.operators.joins import rows_with_key, rows_without_key
 from keyfold.operators.merge import merge, with_key_hash
 from keyfold.schema import KEY_COLUMNS, LOAD_STAMP_COLUMN, TRIP_COLUMNS
 from keyfold.sources.parquet import read_period
@@ -48,10 +48,13 @@ def merge_keep_first_stamp(
 
     Unmatched target rows keep their stamp; batch rows of a key the target held take
     the earliest stamp of that key's target rows; batch rows of new keys take
-    ``load_ts``.  The target is reduced to one stamp per key before the join."""
+    ``load_ts``.  The target rows of the batch's keys are reduced to one stamp per key
+    before the join."""
     renamed = [f"_f_{k}" for k in keys]
+    # Only target rows of keys the batch holds can lend their stamp.
     first = (
-        target.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], LOAD_STAMP_COLUMN)
+        rows_with_key(target, batch, keys)
+        .select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], LOAD_STAMP_COLUMN)
         .groupBy(*renamed)
         .agg(F.min(LOAD_STAMP_COLUMN).alias("_first"))
     )
