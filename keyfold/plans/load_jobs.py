@@ -34,7 +34,7 @@ from keyfold.schema import (
     TIMESTAMP_COLUMNS,
     TRIP_COLUMNS,
 )
-from keyfold.sources.csv import judge_lines, split_judged
+from keyfold.sources.csv import check_lines, split_checked
 from keyfold.sinks.files import read_csv, replace_csv, stage, write_csv
 from keyfold.sources.parquet import read_target_or_empty
 from keyfold.sources.snapshot import snapshot
@@ -175,8 +175,8 @@ def import_csv_target_job(spark: SparkSession, root: str, quarantine: str | None
     with its file, line number and text to ``quarantine`` (a new folder under the shared
     work folder by default)."""
     # Parse once into a staged copy; the quarantine and the returned rows read it.
-    judged, _ = stage(judge_lines(tables(spark, root).csv_lines()), "csv-import")
-    imported = split_judged(judged)
+    checked, _ = stage(check_lines(tables(spark, root).csv_lines()), "csv-import")
+    imported = split_checked(checked)
     imported.rejected.write.mode("errorifexists").parquet(
         quarantine or new_work_folder(spark, "rejected-lines")
     )

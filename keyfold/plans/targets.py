@@ -16,7 +16,7 @@ from keyfold.operators.merge import merge_scd1
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from keyfold.sinks.files import read_csv, replace_csv, replace_parquet, stage, write_by_period
 from keyfold.sinks.jdbc import create_table_if_absent, replace_contents
-from keyfold.sources.csv import judge_lines, read_numbered_lines, read_text_lines, split_judged
+from keyfold.sources.csv import check_lines, read_numbered_lines, read_text_lines, split_checked
 from keyfold.sources.jdbc import JdbcConnection, read_table, table_exists
 from keyfold.sources.parquet import read_target_or_empty
 from keyfold.sources.workspace import new_work_folder, path_exists
@@ -59,8 +59,8 @@ class CsvTarget:
         if first and first[0]["line"].strip() == HEADER_LINE:
             # Parse the older directory once into a staged copy; the quarantine and the
             # load both read that copy.
-            judged, _ = stage(judge_lines(read_numbered_lines(spark, self.path)), "csv-import")
-            imported = split_judged(judged)
+            checked, _ = stage(check_lines(read_numbered_lines(spark, self.path)), "csv-import")
+            imported = split_checked(checked)
             imported.rejected.write.mode("errorifexists").parquet(
                 self.quarantine or new_work_folder(spark, "rejected-lines")
             )

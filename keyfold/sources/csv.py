@@ -81,7 +81,7 @@ class CsvImport:
     rejected: DataFrame
 
 
-def judge_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+def check_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Data lines (header and blank lines dropped) with ``keep`` columns, the line's
     text, the 20 trip columns parsed from it and ``readable``: true when the line has
     exactly 20 fields and every non-empty field reads as its column's type."""
@@ -102,10 +102,10 @@ def judge_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no
     )
 
 
-def split_judged(judged: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> "CsvImport":
-    """Accepted rows and rejected lines of :func:`judge_lines`' output."""
-    rows = judged.where(F.col("readable")).select(*keep, *TRIP_COLUMNS)
-    rejected = judged.where(~F.col("readable")).select(*keep, "line")
+def split_checked(checked: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> "CsvImport":
+    """Accepted rows and rejected lines of :func:`check_lines`' output."""
+    rows = checked.where(F.col("readable")).select(*keep, *TRIP_COLUMNS)
+    rejected = checked.where(~F.col("readable")).select(*keep, "line")
     return CsvImport(rows, rejected)
 
 
@@ -116,7 +116,7 @@ def import_lines_strict(lines: DataFrame, keep: tuple[str, ...] = ("file_name",
     reads as its column's type.  ``rows`` holds ``keep`` columns then the 20 trip
     columns; ``rejected`` holds ``keep`` columns and the line's text.
     """
-    return split_judged(judge_lines(lines, keep), keep)
+    return split_checked(check_lines(lines, keep), keep)
 
 
 def import_csv_target(spark: SparkSession, path: str) -> CsvImport:
