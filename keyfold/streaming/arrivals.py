@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.functions.conform import conform_trips
 from keyfold.functions.keys import null_safe_equal
-from keyfold.operators.broadcast import bounded_broadcast
 from keyfold.plans.targets import PeriodTarget
 from keyfold.schema import BATCH_SCHEMA, KEY_COLUMNS, LOAD_STAMP_COLUMN
 from keyfold.sources.workspace import list_children, path_exists
@@ -42,9 +41,9 @@ def latest_file_rows(
     Files are ordered by ``manifest.delivered_at`` then by name (a file missing from the
     manifest sorts first).  A no-op when the rows come from one file."""
     if manifest is not None:
-        order = bounded_broadcast(
-            manifest.select(F.col("file_name").alias("_file"), F.col("delivered_at").alias("_at"))
-        )
+        # One row per delivered file; adaptive execution broadcasts it when its
+        # measured size is under the threshold, with no extra job per micro-batch.
+        order = manifest.select(F.col("file_name").alias("_file"), F.col("delivered_at").alias("_at"))
         rows = rows.join(order, F.col("source_file") == F.col("_file"), "left").drop("_file")
     else:
         rows = rows.withColumn("_at", F.lit(None).cast("timestamp"))
