@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,10 @@ class Encoder:
         )
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
         self.most_pieces = most_pieces
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():  # byte-level tokens have a character a byte
+            self.token_bytes[number] = len(token)
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
 
@@ -69,8 +74,26 @@ class Encoder:
         self.ids = np.empty(0, self.id_type)
         self.ends = np.zeros(1, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and each text's count."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), self.id_type, int(sizes.sum())), sizes
+
+    def _learn(self, keys: list) -> None:
+        """Remember new pieces.  Those that start with a space and a word are encoded many
+        at a time; the lengths of the tokens tell where each piece ends."""
+        words = [k for k in keys if isinstance(k, str) and k and not k[0].isspace()]
+        others = [k for k in keys if not isinstance(k, str) or not k or k[0].isspace()]
+        lines = ["".join([" " + w for w in words[at : at + 500]]) for at in range(0, len(words), 500)]
+        ids, _ = self._encode(lines)
+        ends = np.cumsum(np.fromiter((len(w.encode()) + 1 for w in words), np.int64, len(words)))
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 1
+        more, sizes = self._encode([k[0] if isinstance(k, tuple) else " " + k for k in others])
+        ends = np.concatenate([ends, len(ids) + np.cumsum(sizes)])
+        self.known.update(zip(words + others, range(len(self.ends) - 1, len(self.ends) - 1 + len(keys))))
+        self.ends = np.append(self.ends, self.ends[-1] + ends)
+        self.ids = np.concatenate([self.ids, ids, more])
 
     def _pieces(self, text: str) -> list:
         """Keys of a text's pieces: a string stands for itself after a space, a tuple
@@ -92,15 +115,12 @@ class Encoder:
             pieces = self._pieces(text)
             keys += pieces
             counts.append(len(pieces))
-        new = [k for k in dict.fromkeys(keys) if k not in self.known]
-        if new:
-            found = self._encode([k[0] if isinstance(k, tuple) else " " + k for k in new])
-            self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), self.id_type, int(sizes.sum()))
-            self.ids = np.append(self.ids, flat)
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
-        places = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        places = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new = [keys[i] for i in missing]
+            self._learn(list(dict.fromkeys(new)))
+            places[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
         starts = self.ends[places]
         sizes = self.ends[places + 1] - starts
         upto = np.append(0, np.cumsum(sizes))
