@@ -165,8 +165,8 @@ def copied_factors(
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _BLOCK_BYTES + 1)
-    indexed = _keyed(docs, id_column, text_column).mapInArrow(_index_rows(window, seed, 8 * parts), _BLOCK_ROW)
-    return indexed.repartition(parts, "block").mapInArrow(_block_factors, _FACTOR_ROW)
+    indexed = _keyed(docs, id_column, text_column).mapInArrow(_index_rows(window, seed, parts), _BLOCK_ROW)
+    return indexed.repartitionById(parts, "block").mapInArrow(_block_factors, _FACTOR_ROW)
 
 
 def parse(n_words: int, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
