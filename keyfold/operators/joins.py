@@ -51,11 +51,17 @@ def rows_with_key(rows: DataFrame, other: DataFrame, keys: Sequence[str] = KEY_C
     return rows.join(other_keys, null_safe_equal(keys, _renamed(keys, "_k_")), "left_semi")
 
 
-def repeat_rows(df: DataFrame, times: str) -> DataFrame:
-    """Each row repeated ``times`` times (a positive integer column, then dropped)."""
-    return df.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).drop(
-        "_rep", times
-    )
+def repeat_rows(df: DataFrame, times: str, step: int = 1 << 12) -> DataFrame:
+    """Each row repeated ``times`` times (a positive integer column, then dropped).
+
+    Rows are repeated in three steps of at most ``step`` times each (the first one grows
+    beyond that only past ``step`` ** 3 copies), so the arrays behind it stay short."""
+    last = f"(cast({times} as bigint) - 1) div {step}"
+    blocks = df.withColumn("_block", F.explode(F.expr(f"sequence(0L, {last} div {step})")))
+    rest = f"least({last} - _block * {step}L, {step - 1}L)"
+    groups = blocks.withColumn("_rep", F.explode(F.expr(f"sequence(_block * {step}L, _block * {step}L + {rest})")))
+    copies = f"least(cast({times} as bigint) - _rep * {step}L, {step}L)"
+    return groups.withColumn("_rep", F.explode(F.expr(f"sequence(1L, {copies})"))).drop("_block", "_rep", times)
 
 
 def rows_per_match(
@@ -106,7 +112,12 @@ def full_outer_pairs(
         .groupBy(*b_keys, *batch_values)
         .agg(F.count(F.lit(1)).alias("_bn"))
     )
-    joined = t.join(b, null_safe_equal(t_keys, b_keys), "full_outer")
+    # A left join and the batch rows it leaves out: unlike a full outer join, both can be
+    # split where one key holds many rows.
+    with_target = t.join(b, null_safe_equal(t_keys, b_keys), "left")
+    seen = t.select(*[F.col(k).alias(f"_s{k}") for k in t_keys]).distinct()
+    batch_only = b.join(seen, null_safe_equal([f"_s{k}" for k in t_keys], b_keys), "left_anti")
+    joined = with_target.unionByName(batch_only, allowMissingColumns=True)
     # A key part comes from the target when a target row exists, else from the batch.
     has_target = F.col("_tn").isNotNull()
     out = joined.select(

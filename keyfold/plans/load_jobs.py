@@ -37,7 +37,6 @@ from keyfold.schema import (
 from keyfold.sources.csv import check_lines, split_checked
 from keyfold.sinks.files import read_csv, replace_csv, stage, write_csv
 from keyfold.sources.parquet import read_target_or_empty
-from keyfold.sources.snapshot import snapshot
 from keyfold.sources.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
@@ -67,18 +66,16 @@ def month_partitioned_export_job(spark: SparkSession, root: str, out: str | None
 
 
 def cache_target_job(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Count, preview and merge report of a load, all over one snapshot of the target,
-    released when the load ends.  Returns the target rows."""
+    """Count, preview, change report and merge of a load, all over one snapshot of the
+    target, which stays the same if the target is replaced meanwhile.  Returns the
+    snapshot's rows."""
     t = tables(spark, root)
-    target = t.target()
-    with snapshot(target) as held:
-        rows = held.count()
-        preview = held.limit(5).collect()
-        summary = change_summary(
-            classify_changes(held.select(*TRIP_COLUMNS), conformed_batch(t, period))
-        ).collect()
-        log.info("target snapshot: %d rows, preview %s, changes %s", rows, preview, summary)
-    return target
+    held, _ = stage(t.target(), "target-snapshot")
+    trips, batch = held.select(*TRIP_COLUMNS), conformed_batch(t, period)
+    summary = change_summary(classify_changes(trips, batch)).collect()
+    merged = merge_scd1(trips, batch).count()
+    log.info("target snapshot: %d rows, preview %s, changes %s, merged %d", held.count(), held.take(5), summary, merged)
+    return held
 
 
 def scan_target_or_empty_job(spark: SparkSession, target_dir: str) -> DataFrame:

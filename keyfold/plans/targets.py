@@ -10,21 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.functions.csvtext import HEADER_LINE
+from keyfold.functions.keys import key_hash
 from keyfold.functions.periods import period_label
 from keyfold.operators.merge import merge_scd1
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from keyfold.sinks.files import read_csv, replace_csv, replace_parquet, stage, write_by_period
+from keyfold.sinks.files import csv_schema, read_csv, replace_csv, replace_parquet, stage, write_by_period
 from keyfold.sinks.jdbc import create_table_if_absent, replace_contents
-from keyfold.sources.csv import check_lines, read_numbered_lines, read_text_lines, split_checked
+from keyfold.sources.csv import check_lines, read_numbered_lines, split_checked
 from keyfold.sources.jdbc import JdbcConnection, read_table, table_exists
 from keyfold.sources.parquet import read_target_or_empty
-from keyfold.sources.workspace import new_work_folder, path_exists
+from keyfold.sources.workspace import (
+    finish_swap,
+    make_folder,
+    new_work_folder,
+    path_exists,
+    read_note,
+    remove_work_folder,
+    write_note,
+)
 
 # A CSV target as the file load writes it: the trip columns and the 32-bit fingerprint.
 CSV_TARGET_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField(KEY_HASH_COLUMN, T.IntegerType())])
 
 PERIOD_COLUMN = "pickup_period"
+# In the target: the staged folder that is being copied into it, or nothing.
+PENDING_FILE = "_pending"
 PERIOD_TARGET_SCHEMA = T.StructType([*TARGET_SCHEMA.fields, T.StructField(PERIOD_COLUMN, T.StringType())])
 
 
@@ -36,6 +46,7 @@ class ParquetTarget:
     schema: T.StructType = TARGET_SCHEMA
 
     def read(self, spark: SparkSession) -> DataFrame:
+        finish_swap(spark, self.path)
         return read_target_or_empty(spark, self.path, self.schema)
 
     def replace(self, df: DataFrame) -> None:
@@ -44,32 +55,33 @@ class ParquetTarget:
 
 @dataclass(frozen=True)
 class CsvTarget:
-    """A CSV directory.  An older directory with the bare 20-column header is imported
-    strictly, its unreadable lines set aside in ``quarantine``; a directory this library
-    wrote (20 columns and ``key_hash``) is read with its schema."""
+    """A CSV directory.  One that this library wrote names its columns and types itself.
+    Any other is an older directory with the bare 20-column header: it is imported
+    strictly, its unreadable lines set aside in ``quarantine``."""
 
     path: str
     single_file: bool = False
     quarantine: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        finish_swap(spark, self.path)
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], TRIP_SCHEMA)
-        first = read_text_lines(spark, self.path).limit(1).take(1)
-        if first and first[0]["line"].strip() == HEADER_LINE:
-            # Parse the older directory once into a staged copy; the quarantine and the
-            # load both read that copy.
-            checked, _ = stage(check_lines(read_numbered_lines(spark, self.path)), "csv-import")
-            imported = split_checked(checked)
-            imported.rejected.write.mode("errorifexists").parquet(
-                self.quarantine or new_work_folder(spark, "rejected-lines")
-            )
-            return imported.rows.select(*TRIP_COLUMNS)
-        return read_csv(spark, self.path, CSV_TARGET_SCHEMA).select(*TRIP_COLUMNS)
+        schema = csv_schema(spark, self.path)
+        if schema is not None:
+            return read_csv(spark, self.path, schema).select(*TRIP_COLUMNS)
+        # Parse the older directory once into a staged copy; the quarantine and the
+        # load both read that copy.
+        checked, _ = stage(check_lines(read_numbered_lines(spark, self.path)), "csv-import")
+        imported = split_checked(checked)
+        imported.rejected.write.mode("errorifexists").parquet(
+            self.quarantine or new_work_folder(spark, "rejected-lines")
+        )
+        return imported.rows.select(*TRIP_COLUMNS)
 
     def read_written(self, spark: SparkSession) -> DataFrame:
-        """The directory as this library writes it, ``key_hash`` included."""
-        return read_csv(spark, self.path, CSV_TARGET_SCHEMA)
+        """The trip columns and ``key_hash``, whichever way the directory was written."""
+        return self.read(spark).withColumn(KEY_HASH_COLUMN, key_hash())
 
     def replace(self, df: DataFrame) -> None:
         replace_csv(df.select(*CSV_TARGET_SCHEMA.fieldNames()), self.path, self.single_file)
@@ -81,14 +93,18 @@ class PeriodTarget:
 
     Matching keys share a pickup time and so a month: an upsert reads and rewrites only
     the months its batch touches (dynamic partition overwrite), and every other month
-    keeps its files.  Re-applying the same batch is harmless, so a load that stopped
-    half-way is simply run again."""
+    keeps its files.  The touched months are staged first and the target notes where; a
+    load that stopped while it replaced folders is completed from there by the next
+    read."""
 
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], PERIOD_TARGET_SCHEMA)
+        pending = read_note(spark, f"{self.path}/{PENDING_FILE}")
+        if pending:
+            self._replace_months(spark, pending)
         return spark.read.schema(PERIOD_TARGET_SCHEMA).parquet(self.path)
 
     def write_all(self, df: DataFrame) -> None:
@@ -99,16 +115,23 @@ class PeriodTarget:
         """Type 1 upsert of ``batch`` (target columns) into the months it touches."""
         spark = batch.sparkSession
         batch = with_period(batch).select(*PERIOD_TARGET_SCHEMA.fieldNames())
-        # The semi-join on the partition column lets dynamic partition pruning skip
-        # every month folder the batch does not touch.  Trips without a pickup time share
-        # one folder, which must be read whenever it is rewritten: both sides map a null
-        # period to the same text, which no real period equals.
-        no_period = F.lit("<none>")
-        touched = batch.select(F.coalesce(F.col(PERIOD_COLUMN), no_period).alias("_touched")).distinct()
-        current = self.read(spark).join(
-            touched, F.coalesce(F.col(PERIOD_COLUMN), no_period) == F.col("_touched"), "left_semi"
-        )
-        write_by_period(merge_scd1(current, batch), self.path, only_touched=True)
+        # One short text per month; as a literal list it prunes the folders to read in
+        # every plan, also in a stream's micro-batches.
+        months = [row[0] for row in batch.select(PERIOD_COLUMN).distinct().collect()]
+        touched = F.col(PERIOD_COLUMN).isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | F.col(PERIOD_COLUMN).isNull()
+        _, staged = stage(merge_scd1(self.read(spark).where(touched), batch), "months")
+        if not path_exists(spark, self.path):
+            make_folder(spark, self.path)
+        write_note(spark, f"{self.path}/{PENDING_FILE}", staged)
+        self._replace_months(spark, staged)
+        remove_work_folder(spark, staged)
+
+    def _replace_months(self, spark: SparkSession, staged: str) -> None:
+        rows = spark.read.schema(PERIOD_TARGET_SCHEMA).parquet(staged)
+        write_by_period(rows, self.path, only_touched=True)
+        write_note(spark, f"{self.path}/{PENDING_FILE}", "")
 
 
 def with_period(df: DataFrame) -> DataFrame:

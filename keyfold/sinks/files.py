@@ -1,28 +1,35 @@
-"""File sinks with staging.
+"""File sinks that replace a folder safely.
 
-Overwriting a directory that the plan still reads would destroy the input half-way, so
-a replacement first writes the new contents, complete, as Parquet under the shared work
-folder, then rewrites the target from that copy.  If the final write fails, the staged
-copy stays in place (its path is in the error) and nothing is lost.
+Overwriting a directory in place would destroy it half-way if the write fails, or if the
+plan still reads it.  A replacement is therefore written completely, in its final format,
+beside the target and then renamed into its place.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from keyfold.sources.workspace import new_work_folder, remove_work_folder
+from keyfold.sources.workspace import new_work_folder, read_note, swap_in, write_note
 
 # CSV text that round-trips exactly: header, nulls as \N (so null and empty text stay
 # apart), wall-clock times with microseconds and no zone, instants with their offset.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
+# Spark's readers pass over files whose names start with an underscore.
+CSV_SCHEMA_FILE = "_schema.json"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int | None = None) -> None:
     """A CSV directory with a header in every part, one part per task."""
     writer = df.write.mode(mode).options(**CSV_OPTIONS)
@@ -46,40 +53,29 @@ def stage(df: DataFrame, purpose: str = "staging") -> tuple[DataFrame, str]:
     return spark.read.schema(df.schema).parquet(folder), folder
 
 
-class StagedCopyError(RuntimeError):
-    """Copying staged contents into the target failed; the complete new contents are
-    still in ``staged_folder``."""
-
-    def __init__(self, target: str, staged_folder: str):
-        super().__init__(
-            f"writing {target} failed; its complete new contents are kept in {staged_folder}"
-        )
-        self.staged_folder = staged_folder
-
-
-def _copy_staged(write, target: str, spark: SparkSession, folder: str) -> None:
-    try:
-        write()
-    except Exception as error:
-        raise StagedCopyError(target, folder) from error
-    remove_work_folder(spark, folder)
-
-
 def replace_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet directory ``path`` with ``df``, staged."""
-    spark = df.sparkSession
-    staged, folder = stage(df)
-    _copy_staged(lambda: staged.write.mode("overwrite").parquet(path), path, spark, folder)
+    """Replace the Parquet directory ``path`` with ``df``, which may read from it."""
+    swap_in(df.sparkSession, df.write.parquet, path)
 
 
 def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the CSV directory ``path`` with ``df``, staged.
+    """Replace the CSV directory ``path`` with ``df``, which may read from it.  The
+    columns' names and types are kept in the directory, for :func:`csv_schema`.
 
     ``single_file`` writes exactly one data file (one task writes it all: use it only
     where one file is required)."""
-    spark = df.sparkSession
-    staged, folder = stage(df)
-    _copy_staged(lambda: write_csv(staged.repartition(1) if single_file else staged, path), path, spark, folder)
+
+    def write(folder: str) -> None:
+        write_csv(df.repartition(1) if single_file else df, folder, "errorifexists")
+        write_note(df.sparkSession, f"{folder}/{CSV_SCHEMA_FILE}", df.schema.json())
+
+    swap_in(df.sparkSession, write, path)
+
+
+def csv_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema of a directory that :func:`replace_csv` wrote; null for any other."""
+    noted = read_note(spark, f"{path}/{CSV_SCHEMA_FILE}")
+    return T.StructType.fromJson(json.loads(noted)) if noted else None
 
 
 def write_by_period(

@@ -10,13 +10,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _OWN_FOLDERS: set[str] = set()
-_TRANSIENT: list[str] = []
+_SWAPPED_IN: set[str] = set()
+# The staged copies of the load that runs in this thread; loads in other threads have
+# their own list.
+_TRANSIENT: ContextVar[list[str] | None] = ContextVar("transient", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,8 +48,9 @@ def new_work_folder(spark: SparkSession, purpose: str, transient: bool = False)
     :func:`transient_scope` completes."""
     path = f"{shared_folder(spark)}/keyfold-work/{purpose}-{uuid.uuid4().hex[:12]}"
     _OWN_FOLDERS.add(path)
-    if transient:
-        _TRANSIENT.append(path)
+    current = _TRANSIENT.get()
+    if transient and current is not None:
+        current.append(path)
     return path
 
 
@@ -53,12 +58,15 @@ def new_work_folder(spark: SparkSession, purpose: str, transient: bool = False)
 def transient_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the transient folders made inside the block once it completes.  After a
     failure they stay, so staged contents can still be recovered."""
-    start = len(_TRANSIENT)
-    yield
-    for path in _TRANSIENT[start:]:
+    own: list[str] = []
+    token = _TRANSIENT.set(own)
+    try:
+        yield
+    finally:
+        _TRANSIENT.reset(token)
+    for path in own:
         if path in _OWN_FOLDERS and path_exists(spark, path):
             remove_work_folder(spark, path)
-    del _TRANSIENT[start:]
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -92,6 +100,61 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file; empty when there is none."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return ""
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, replacing its contents."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Complete a :func:`swap_in` that stopped between its two renames: the target is
+    gone, and its old and its complete new contents lie beside it."""
+    if path_exists(spark, path):
+        return
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    beside = set(list_children(spark, parent))
+    for old in beside:
+        new = old.replace(".replaced-", ".new-")
+        if old.startswith(f"{name}.replaced-") and new in beside:
+            rename(spark, f"{parent}/{new}", path)
+            return
+
+
+def swap_in(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
+    """Replace the folder ``path`` by what ``write`` writes to the folder it is given.
+
+    The new contents are written completely beside the target; then the old folder is
+    renamed and the new one takes its place.  The old one is kept beside the target
+    (``<name>.replaced-<id>``), except where this run had written it itself."""
+    finish_swap(spark, path)
+    path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
+    new, old = f"{path}.new-{mark}", f"{path}.replaced-{mark}"
+    write(new)
+    if path_exists(spark, path):
+        rename(spark, path, old)
+    rename(spark, new, path)
+    if path in _SWAPPED_IN and path_exists(spark, old):
+        _OWN_FOLDERS.add(old)
+        remove_work_folder(spark, old)
+    _SWAPPED_IN.add(path)
+
+
 def remove_work_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that :func:`new_work_folder` handed out in this run.
 

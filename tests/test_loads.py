@@ -159,3 +159,100 @@ def test_month_load_skips_missing_and_counts_rows(spark, tables):
     assert report.batch_rows == tables.batches().where("batch_month = '2025-01'").count()
     expected = _bag(merge_scd1(tables.target().select(*TRIP_COLUMNS), conformed_batch(tables, "2025-01")))
     assert _bag(store.read(spark)) == expected
+
+
+def test_single_file_target_keeps_nulls_over_two_loads(spark, data_dir, tables):
+    from keyfold.plans.load_jobs import load_to_files_job, sink_csv_single_job
+
+    folder = new_work_folder(spark, "test-csv-twice")
+    want = conformed_batch(tables, "2025-01")
+    for period in ("2025-01", "2025-02"):
+        got = sink_csv_single_job(spark, tables.root, folder, period)
+    assert _bag(got) == _bag(merge_scd1(want, conformed_batch(tables, "2025-02")))
+    # A month without a delivery leaves the rows, their types and their fingerprints.
+    again = load_to_files_job(spark, tables.root, folder, "2031-07")
+    assert _bag(again) == _bag(got)
+    assert again.where("key_hash IS NULL").count() == 0
+
+
+def test_a_failed_final_write_leaves_the_old_target(spark):
+    from keyfold.sources.workspace import swap_in
+
+    store = ParquetTarget(new_work_folder(spark, "test-swap"), spark.range(0).schema)
+    spark.range(5).write.parquet(store.path)
+
+    def broken(folder):
+        spark.range(3).write.parquet(folder)
+        raise OSError("disk gone")
+
+    with pytest.raises(OSError):
+        swap_in(spark, broken, store.path)
+    assert store.read(spark).count() == 5
+
+
+def test_a_swap_that_stopped_half_way_is_completed(spark):
+    from keyfold.sources.workspace import rename
+
+    store = ParquetTarget(new_work_folder(spark, "test-half-swap"), spark.range(0).schema)
+    spark.range(5).write.parquet(store.path)
+    spark.range(7).write.parquet(f"{store.path}.new-1")
+    rename(spark, store.path, f"{store.path}.replaced-1")
+    assert store.read(spark).count() == 7
+
+
+def test_months_are_completed_after_a_stopped_replacement(spark, tables, monkeypatch):
+    import shutil
+
+    store = PeriodTarget(new_work_folder(spark, "test-stopped"))
+    store.write_all(tables.target())
+    batch = conformed_batch(tables, "2025-01").withColumn("CREATE_TS", F.lit(L).cast("timestamp"))
+
+    def stopped(self, session, staged):
+        shutil.rmtree(store.path.replace("file:", "") + "/pickup_period=2024-12")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(PeriodTarget, "_replace_months", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.upsert(batch)
+    expected = _bag(merge_scd1(tables.target().select(*TRIP_COLUMNS), conformed_batch(tables, "2025-01")))
+    assert _bag(store.read(spark)) == expected
+
+
+def test_overlapping_loads_keep_their_own_staged_copies(spark):
+    from keyfold.sinks.files import stage
+    from keyfold.sources.workspace import path_exists, transient_scope
+    from threading import Thread
+
+    with transient_scope(spark):
+        _, folder = stage(spark.range(3))
+
+        def other():
+            with transient_scope(spark):
+                stage(spark.range(1))
+
+        thread = Thread(target=other)
+        thread.start()
+        thread.join()
+        assert path_exists(spark, folder)
+    assert not path_exists(spark, folder)
+
+
+def test_csv_text_survives_exactly(spark):
+    from keyfold.sinks.files import read_csv, replace_csv
+
+    folder = new_work_folder(spark, "test-csv-text")
+    rows = [(" N ",), ("",), (None,), ('a "quoted", text',), ("\\",)]
+    replace_csv(spark.createDataFrame(rows, "flag string"), folder)
+    assert sorted(map(str, read_csv(spark, folder, spark.createDataFrame(rows, "flag string").schema).collect())) == sorted(
+        map(str, spark.createDataFrame(rows, "flag string").collect())
+    )
+
+
+def test_rows_repeat_by_large_counts(spark):
+    from keyfold.operators.joins import repeat_rows
+
+    rows = spark.createDataFrame([("a", 1), ("b", 7), ("c", 100), ("d", 64)], "k string, n bigint")
+    assert {r.k: r["count"] for r in repeat_rows(rows, "n", step=4).groupBy("k").count().collect()} == {"a": 1, "b": 7, "c": 100, "d": 64}
+    huge = spark.createDataFrame([("a", 2**33)], "k string, n bigint")
+    assert repeat_rows(huge, "n").limit(5).count() == 5
