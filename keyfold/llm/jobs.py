@@ -80,16 +80,17 @@ def top_inner_products_job(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_shards_job(spark: SparkSession, root: str) -> DataFrame:
     """Eight shards with equal row counts and the same mixture of sources."""
-    docs = table(spark, root, "documents").select("doc_id", "text", "source")
-    return assign_shards(docs).select(
+    docs = table(spark, root, "documents").select(
         "doc_id",
+        "text",
+        "source",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
         F.lit("rows").alias("law"),
-        "shard",
-        "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+    # The text is not among the results, so it isn't shuffled.
+    return assign_shards(docs).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def identify_language_job(spark: SparkSession, root: str) -> DataFrame:
