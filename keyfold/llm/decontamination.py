@@ -128,7 +128,7 @@ def _matcher(sought: Passages, text: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             earlier = "matches" in batch.schema.names
-            for part in slices(batch, batch.schema.names[text]):
+            for part in slices(batch, batch.schema.names[text], 4 << 20):
                 sizes, (d, s, i, o, n), first = _shard_matches(part.column(text), sought)
                 ids = pa.array([sought.item_ids[k] for k in i], pa.string())
                 columns, names = part.columns, part.schema.names

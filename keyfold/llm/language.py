@@ -162,7 +162,7 @@ def _predictor(net: ByteNetwork):
         chunk = 128 * WINDOW
         for batch in batches:
             language, score = [], []
-            for part in slices(batch, batch.schema.names[-1]):
+            for part in slices(batch, batch.schema.names[-1], 2 << 20):
                 groups, windows = cut_windows(*text_bytes(part.column(part.num_columns - 1)))
                 peaks = [
                     _responses(groups[at:], tables, min(chunk, len(groups) - 3 - at)).reshape(-1, WINDOW, len(net.bias)).max(1)

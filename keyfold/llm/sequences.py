@@ -47,7 +47,7 @@ class Encoder:
     _WIDE = re.compile(r"\s \s")
     _BEFORE_WORD = re.compile(r"(?= \S)")
 
-    def __init__(self, definition: bytes, most_pieces: int = 1_000_000):
+    def __init__(self, definition: bytes, most_pieces: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -67,12 +67,28 @@ class Encoder:
         for token, number in vocabulary.items():  # byte-level tokens have a character a byte
             self.token_bytes[number] = len(token)
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict = {}
         self.ids = np.empty(0, self.id_type)
         self.ends = np.zeros(1, np.int64)
+        self.uses = np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep at most half as many pieces as allowed: those used most, and twice at least."""
+        most = self.most_pieces // 2
+        limit = max(1, int(np.partition(self.uses, -most)[-most])) if most and len(self.uses) > most else 1
+        kept = np.flatnonzero(self.uses > limit)
+        place = np.full(len(self.uses), -1)
+        place[kept] = np.arange(len(kept))
+        self.known = {k: int(place[i]) for k, i in self.known.items() if place[i] >= 0}
+        self.ids, sizes = self._gather(kept)
+        self.ends, self.uses = np.append(0, np.cumsum(sizes)), self.uses[kept]
+
+    def _gather(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pieces one after another, and each piece's count."""
+        starts = self.ends[places]
+        sizes = self.ends[places + 1] - starts
+        before = np.cumsum(sizes) - sizes
+        return self.ids[np.arange(sizes.sum()) + np.repeat(starts - before, sizes)], sizes
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's count."""
@@ -94,6 +110,7 @@ class Encoder:
         self.known.update(zip(words + others, range(len(self.ends) - 1, len(self.ends) - 1 + len(keys))))
         self.ends = np.append(self.ends, self.ends[-1] + ends)
         self.ids = np.concatenate([self.ids, ids, more])
+        self.uses = np.append(self.uses, np.zeros(len(keys), np.int64))
 
     def _pieces(self, text: str) -> list:
         """Keys of a text's pieces: a string stands for itself after a space, a tuple
@@ -121,10 +138,9 @@ class Encoder:
             new = [keys[i] for i in missing]
             self._learn(list(dict.fromkeys(new)))
             places[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
-        starts = self.ends[places]
-        sizes = self.ends[places + 1] - starts
+        self.uses += np.bincount(places, minlength=len(self.uses))
+        ids, sizes = self._gather(places)
         upto = np.append(0, np.cumsum(sizes))
-        ids = self.ids[np.arange(upto[-1]) + np.repeat(starts - upto[:-1], sizes)]
         text_ends = upto[np.cumsum(counts, dtype=np.int64)] if counts else np.empty(0, np.int64)
         return np.insert(ids, text_ends, end_id), np.diff(np.append(0, text_ends)) + 1
 
@@ -170,7 +186,7 @@ def _writer(folder: str, definition: bytes, length: int, end_id: int):
         store, path = fs.FileSystem.from_uri(folder)
         names = [f"part-{part:06d}-{uuid.uuid4().hex}.{kind}.arrow" for kind in ("tokens", "documents")]
         for batch in batches:
-            for piece in slices(batch, "text", 4 << 20):
+            for piece in slices(batch, "text", 2 << 20):
                 if tokens is None:
                     sink = store.open_output_stream(f"{path}/{names[0]}")
                     tokens = _SequenceFile(sink, length, encoder.id_type)
