@@ -131,7 +131,8 @@ def train_on(
     labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 500
 ) -> ByteNetwork | None:
     """Train on up to four windows from each of about ``per_language`` documents of every
-    language, picked by a hash of the text; null if there are none.
+    language, picked by a hash of the text; null if there are none.  Copies of a picked
+    text count once, so that a text found very often can't fill the sample.
 
     This bound keeps the sample small enough for the driver, however large the corpus is.
     """
@@ -147,7 +148,7 @@ def train_on(
     cuts = F.transform(at, lambda i: F.substring("text", F.floor(i * F.length("text") / 4).cast("int") + 1, F.lit(WINDOW + 3)))
     sample = rows.where(draw < share[F.col("language")])
     sample = sample.select("language", F.xxhash64("text").alias("order"), F.explode(F.array_distinct(cuts)).alias("cut"))
-    sample = sample.where("cut <> ''").orderBy("order", "cut", "language").limit(8 * per_language * len(languages)).collect()
+    sample = sample.where("cut <> ''").distinct().orderBy("order", "cut", "language").limit(8 * per_language * len(languages)).collect()
     windows = np.zeros((len(sample), WINDOW + 3), np.int64)
     for row, line in zip(windows, sample):
         data = np.frombuffer(line["cut"].encode()[: WINDOW + 3], np.uint8)
