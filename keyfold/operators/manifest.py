@@ -45,10 +45,10 @@ def redelivered_files(
     of the same month, delivered before it, whose rows are an equal bag; else null.
 
     Equal bags have equal row counts and equal sums of row hashes (copies counted), so
-    one aggregate per file (two hash sums, no grouping by row) yields the candidate
-    pairs.  Only the rows of candidate files are then grouped by content, and each pair
-    is confirmed by comparing copy counts of every distinct row: a hash coincidence can
-    never pair two files, and a real redelivery is never missed.
+    one aggregate per file groups the files that may be equal.  Each file of a group is
+    then compared with the group's earliest, by the copy counts of every distinct row.
+    Files that differ in spite of equal hashes form a group of their own and are compared
+    again, so a hash coincidence can neither pair two files nor hide a redelivery.
     """
     per_file = batches.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -59,58 +59,43 @@ def redelivered_files(
         per_file, F.col("file_name") == F.col("source_file"), "left"
     ).select(
         "file_name",
-        "batch_month",
-        "delivered_at",
         F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("_h1", F.lit(0)).alias("_h1"),
-        F.coalesce("_h2", F.lit(0)).alias("_h2"),
+        F.struct("batch_month", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_rows", "_h1", "_h2")]).alias("_group"),
+        F.struct("delivered_at", "file_name").alias("_place"),
     )
-    # One row per delivered file, used by every branch below: computed once and written
-    # to the shared work folder instead of rescanning the batches per branch.
+    # One row per delivered file, used by every step below: computed once and written
+    # to the shared work folder instead of rescanning the batches per step.
     files, _ = stage(files, "file-fingerprints")
-    a, b = files.alias("a"), files.alias("b")
-    earlier = (F.col("b.delivered_at") < F.col("a.delivered_at")) | (
-        (F.col("b.delivered_at") == F.col("a.delivered_at")) & (F.col("b.file_name") < F.col("a.file_name"))
-    )
-    # Pairs and candidate files are small derived tables: adaptive execution broadcasts
-    # them when their measured size is under its threshold, else it shuffles.
-    pairs = (
-        a.join(
-            b,
-            (F.col("a.batch_month") == F.col("b.batch_month"))
-            & (F.col("a.rows") == F.col("b.rows"))
-            & (F.col("a._h1") == F.col("b._h1"))
-            & (F.col("a._h2") == F.col("b._h2"))
-            & earlier,
-            "inner",
-        ).select(
-            F.col("a.file_name").alias("_a"),
-            F.col("b.file_name").alias("_b"),
-            F.col("b.delivered_at").alias("_b_at"),
+    open_files = files.where("_group.batch_month IS NOT NULL AND _place.delivered_at IS NOT NULL")
+    same = None
+    while True:
+        first = open_files.groupBy("_group").agg(F.min("_place").alias("_first"))
+        pairs = open_files.join(first, "_group").where("_place > _first").select(
+            F.col("file_name").alias("_a"), F.col("_first.file_name").alias("_b")
         )
+        pairs, _ = stage(pairs, "possible-redeliveries")
+        differing, _ = stage(_differing_files(batches, pairs, row_columns), "differing-files")
+        equal = pairs.join(differing, "_a", "left_anti")
+        same = equal if same is None else same.union(equal)
+        if differing.isEmpty():
+            break
+        open_files = open_files.join(differing, F.col("file_name") == F.col("_a"), "left_semi")
+    return files.join(same, F.col("file_name") == F.col("_a"), "left").select(
+        "file_name", "rows", F.col("_b").alias("same_as")
     )
-    candidates = pairs.select(F.col("_a").alias("_f")).union(pairs.select(F.col("_b").alias("_f"))).distinct()
+
+
+def _differing_files(batches: DataFrame, pairs: DataFrame, row_columns: Sequence[str]) -> DataFrame:
+    """The files ``_a`` of ``pairs`` whose rows are not the same bag as those of ``_b``."""
+    names = pairs.select(F.explode(F.array("_a", "_b")).alias("_f")).distinct()
     bags = (
-        batches.join(candidates, F.col("source_file") == F.col("_f"), "left_semi")
+        batches.join(names, F.col("source_file") == F.col("_f"), "left_semi")
         .groupBy("source_file", *row_columns)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    side_a = bags.join(pairs, F.col("source_file") == F.col("_a")).select(
-        "_a", "_b", *row_columns, F.col("_c").alias("_d")
-    )
-    side_b = bags.join(pairs, F.col("source_file") == F.col("_b")).select(
-        "_a", "_b", *row_columns, (-F.col("_c")).alias("_d")
-    )
-    mismatched = (
-        side_a.unionByName(side_b)
-        .groupBy("_a", "_b", *row_columns)
-        .agg(F.sum("_d").alias("_net"))
-        .where(F.col("_net") != 0)
-        .select("_a", "_b")
-        .distinct()
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    confirmed = pairs.join(mismatched, ["_a", "_b"], "left_anti")
-    earliest = confirmed.groupBy("_a").agg(F.min_by("_b", F.struct("_b_at", "_b")).alias("same_as"))
-    return files.join(earliest, F.col("file_name") == F.col("_a"), "left").select(
-        "file_name", "rows", "same_as"
+    own = bags.join(pairs, F.col("source_file") == F.col("_a")).select("_a", *row_columns, "_copies")
+    other = bags.join(pairs, F.col("source_file") == F.col("_b")).select(
+        "_a", *row_columns, (-F.col("_copies")).alias("_copies")
     )
+    left_over = own.unionByName(other).groupBy("_a", *row_columns).agg(F.sum("_copies").alias("_net"))
+    return left_over.where("_net <> 0").select("_a").distinct()

@@ -17,11 +17,13 @@ repeated rows and several rows per key are kept unless a policy below says other
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.keys import key_hash
+from keyfold.functions.keys import key_hash, null_safe_equal
 from keyfold.operators.joins import repeat_rows, rows_without_key
 from keyfold.schema import KEY_COLUMNS, KEY_HASH_COLUMN, TRIP_COLUMNS
 
@@ -31,6 +33,23 @@ def merge_scd1(target: DataFrame, batch: DataFrame, keys: Sequence[str] = KEY_CO
     return rows_without_key(target, batch, keys).unionByName(batch)
 
 
+def without_outdated(
+    batch: DataFrame, target: DataFrame, versions: Sequence[str], keys: Sequence[str] = KEY_COLUMNS
+) -> DataFrame:
+    """Batch rows except those whose key the target holds in a newer version.  Versions
+    compare by the columns ``versions`` in turn; null is older than any value."""
+    held = [f"_held_{k}" for k in keys]
+    versioned = reduce(or_, [F.col(v).isNotNull() for v in versions])
+    newest = (
+        target.where(versioned)
+        .select(*[F.col(k).alias(h) for k, h in zip(keys, held)], F.struct(*versions).alias("_version"))
+        .groupBy(*held)
+        .agg(F.max("_version").alias("_newest"))
+    )
+    outdated = null_safe_equal(keys, held) & (F.col("_newest") > F.struct(*versions))
+    return batch.join(newest, outdated, "left_anti")
+
+
 def merge_keep_existing(
     target: DataFrame, batch: DataFrame, keys: Sequence[str] = KEY_COLUMNS
 ) -> DataFrame:

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.operators.broadcast import bounded_broadcast
-
 
 def enrich_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips with ``pickup_borough``, ``pickup_zone``, ``dropoff_borough``,
     ``dropoff_zone``.  Left joins on a lookup with unique ids: rows are never dropped
-    or multiplied, and an unknown or null id gives nulls.  The lookup is broadcast only
-    when its size is within the bound."""
-    lookup = bounded_broadcast(zones.select("LocationID", "Borough", "Zone"))
+    or multiplied, and an unknown or null id gives nulls.  Spark broadcasts the
+    lookup while its size is under ``spark.sql.autoBroadcastJoinThreshold``."""
+    lookup = zones.select("LocationID", "Borough", "Zone")
     pu = lookup.select(
         F.col("LocationID").alias("_pu_id"),
         F.col("Borough").alias("pickup_borough"),
@@ -35,8 +33,6 @@ def zone_trip_counts(trips: DataFrame, zones: DataFrame, amount: str = "fare_amo
     per_zone = trips.groupBy(F.col("PULocationID").cast("bigint").alias("PULocationID")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum(amount).alias("fare_total")
     )
-    lookup = bounded_broadcast(
-        zones.select(F.col("LocationID").cast("bigint").alias("_id"), "Borough", "Zone")
-    )
+    lookup = zones.select(F.col("LocationID").cast("bigint").alias("_id"), "Borough", "Zone")
     joined = per_zone.join(lookup, F.col("PULocationID") == F.col("_id"), "left")
     return joined.select("PULocationID", "Borough", "Zone", "trips", "fare_total")

@@ -35,7 +35,7 @@ from keyfold.schema import (
     TRIP_COLUMNS,
 )
 from keyfold.sources.csv import check_lines, split_checked
-from keyfold.sinks.files import read_csv, replace_csv, stage, write_csv
+from keyfold.sinks.files import read_csv, replace_csv, stage
 from keyfold.sources.parquet import read_target_or_empty
 from keyfold.sources.workspace import new_work_folder
 
@@ -87,7 +87,7 @@ def sink_csv_job(spark: SparkSession, root: str, target_dir: str) -> DataFrame:
     """The target written as a CSV directory (header in every part), replacing what was
     there, then read back with the target's schema."""
     target = tables(spark, root).target()
-    write_csv(target, target_dir)
+    replace_csv(target, target_dir)
     return read_csv(spark, target_dir, TARGET_SCHEMA)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from keyfold.functions.keys import key_hash
 from keyfold.functions.periods import period_label
-from keyfold.operators.merge import merge_scd1
+from keyfold.operators.merge import merge_scd1, without_outdated
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from keyfold.sinks.files import csv_schema, read_csv, replace_csv, replace_parquet, stage, write_by_period
 from keyfold.sinks.jdbc import create_table_if_absent, replace_contents
@@ -21,11 +21,15 @@ from keyfold.sources.jdbc import JdbcConnection, read_table, table_exists
 from keyfold.sources.parquet import read_target_or_empty
 from keyfold.sources.workspace import (
     finish_swap,
+    list_children,
     make_folder,
+    new_folder_beside,
     new_work_folder,
     path_exists,
+    put_in_place,
     read_note,
     remove_work_folder,
+    swap_in,
     write_note,
 )
 
@@ -33,9 +37,9 @@ from keyfold.sources.workspace import (
 CSV_TARGET_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField(KEY_HASH_COLUMN, T.IntegerType())])
 
 PERIOD_COLUMN = "pickup_period"
-# In the target: the staged folder that is being copied into it, or nothing.
+# In the target: the folder whose months are being moved into it, or nothing.
 PENDING_FILE = "_pending"
-PERIOD_TARGET_SCHEMA = T.StructType([*TARGET_SCHEMA.fields, T.StructField(PERIOD_COLUMN, T.StringType())])
+PERIOD_FIELD = T.StructField(PERIOD_COLUMN, T.StringType())
 
 
 @dataclass(frozen=True)
@@ -92,36 +96,51 @@ class PeriodTarget:
     """The target stored by pickup month (``pickup_period=yyyy-MM`` folders).
 
     Matching keys share a pickup time and so a month: an upsert reads and rewrites only
-    the months its batch touches (dynamic partition overwrite), and every other month
-    keeps its files.  The touched months are staged first and the target notes where; a
-    load that stopped while it replaced folders is completed from there by the next
-    read."""
+    the months its batch touches, and every other month keeps its files.  The touched
+    months are written completely beside the target, which notes where, and then renamed
+    into it; a load that stopped in between is completed by the next read.
+
+    ``versions`` are further columns to store, the first being the most important, that
+    tell how new a row is.  With them an upsert leaves out batch rows whose key the target
+    holds in a newer version, so batches may come in any order.  Rows stored without
+    versions are older than all others."""
 
     path: str
+    versions: tuple[T.StructField, ...] = ()
+
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType([*TARGET_SCHEMA.fields, *self.versions, PERIOD_FIELD])
 
     def read(self, spark: SparkSession) -> DataFrame:
+        finish_swap(spark, self.path)
         if not path_exists(spark, self.path):
-            return spark.createDataFrame([], PERIOD_TARGET_SCHEMA)
+            return spark.createDataFrame([], self.schema)
         pending = read_note(spark, f"{self.path}/{PENDING_FILE}")
         if pending:
             self._replace_months(spark, pending)
-        return spark.read.schema(PERIOD_TARGET_SCHEMA).parquet(self.path)
+        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def write_all(self, df: DataFrame) -> None:
         """Lay out a whole table by pickup month (first load or export)."""
-        write_by_period(with_period(df).select(*PERIOD_TARGET_SCHEMA.fieldNames()), self.path)
+        rows = with_period(df).select(*self.schema.names)
+        swap_in(df.sparkSession, lambda folder: write_by_period(rows, folder), self.path)
 
     def upsert(self, batch: DataFrame) -> None:
         """Type 1 upsert of ``batch`` (target columns) into the months it touches."""
         spark = batch.sparkSession
-        batch = with_period(batch).select(*PERIOD_TARGET_SCHEMA.fieldNames())
+        batch = with_period(batch).select(*self.schema.names)
         # One short text per month; as a literal list it prunes the folders to read in
         # every plan, also in a stream's micro-batches.
         months = [row[0] for row in batch.select(PERIOD_COLUMN).distinct().collect()]
         touched = F.col(PERIOD_COLUMN).isin([m for m in months if m is not None])
         if None in months:
             touched = touched | F.col(PERIOD_COLUMN).isNull()
-        _, staged = stage(merge_scd1(self.read(spark).where(touched), batch), "months")
+        current = self.read(spark).where(touched)
+        if self.versions:
+            batch = without_outdated(batch, current, [v.name for v in self.versions])
+        staged = new_folder_beside(self.path, "months")
+        write_by_period(merge_scd1(current, batch), staged)
         if not path_exists(spark, self.path):
             make_folder(spark, self.path)
         write_note(spark, f"{self.path}/{PENDING_FILE}", staged)
@@ -129,8 +148,13 @@ class PeriodTarget:
         remove_work_folder(spark, staged)
 
     def _replace_months(self, spark: SparkSession, staged: str) -> None:
-        rows = spark.read.schema(PERIOD_TARGET_SCHEMA).parquet(staged)
-        write_by_period(rows, self.path, only_touched=True)
+        """Move the months still in ``staged`` into the target."""
+        old = staged.replace(".months-", ".replaced-months-")
+        months = [name for name in list_children(spark, staged) if name.startswith(f"{PERIOD_COLUMN}=")]
+        if months:
+            make_folder(spark, old)
+        for month in months:
+            put_in_place(spark, f"{staged}/{month}", f"{self.path}/{month}", f"{old}/{month}")
         write_note(spark, f"{self.path}/{PENDING_FILE}", "")
 
 

@@ -30,12 +30,9 @@ CSV_OPTIONS = {
 CSV_SCHEMA_FILE = "_schema.json"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int | None = None) -> None:
-    """A CSV directory with a header in every part, one part per task."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """A new CSV directory with a header in every part, one part per task."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -66,7 +63,7 @@ def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     where one file is required)."""
 
     def write(folder: str) -> None:
-        write_csv(df.repartition(1) if single_file else df, folder, "errorifexists")
+        write_csv(df.repartition(1) if single_file else df, folder)
         write_note(df.sparkSession, f"{folder}/{CSV_SCHEMA_FILE}", df.schema.json())
 
     swap_in(df.sparkSession, write, path)
@@ -78,18 +75,12 @@ def csv_schema(spark: SparkSession, path: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(noted)) if noted else None
 
 
-def write_by_period(
-    df: DataFrame, path: str, column: str = "pickup_period", mode: str = "overwrite", only_touched: bool = False
-) -> None:
-    """Parquet laid out as one folder per value of ``column`` (null in its own folder),
-    so readers of a month touch only its folder.
+def write_by_period(df: DataFrame, path: str, column: str = "pickup_period") -> None:
+    """Parquet in a new folder, laid out as one folder per value of ``column`` (null in its
+    own folder), so readers of a month touch only its folder.
 
     Rows are rebalanced on ``column`` before the write: each task holds few months (few
     files per task), and adaptive execution splits any partition that grows too large,
     so a month, a key or a group of copies holding a third of all rows is written by
-    many tasks instead of one.  ``only_touched`` replaces just the folders ``df`` has
-    rows for (dynamic partition overwrite) and leaves every other folder as it is."""
-    writer = df.hint("rebalance", column).write.mode(mode).partitionBy(column)
-    if only_touched:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    many tasks instead of one."""
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)

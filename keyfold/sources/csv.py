@@ -19,8 +19,8 @@ from keyfold.functions.csvtext import (
     split_fields,
     trimmed_fields,
 )
-from keyfold.operators.broadcast import bounded_broadcast
 from keyfold.schema import TRIP_COLUMNS
+from keyfold.sinks.files import stage
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,14 +29,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, max_broadcast_blocks: int = 200_000) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` for every line of every file under ``path``.
 
     Files are read split by split, like any text read.  Each line belongs to exactly
     one split of its file, and within a split rows arrive in file order, so a line's
     number is the lines of the file's earlier splits plus its position in its split.
-    The per-split line counts are one small row per split; their running sums join back
-    to the lines (broadcast when the number of splits is within the bound).
+    The text is read once, into a staged copy that keeps each line's split: a second read
+    could be split differently.  The line counts are one small row per split; their
+    running sums join back to the lines.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -45,6 +46,7 @@ def read_numbered_lines(spark: SparkSession, path: str, max_broadcast_blocks: in
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
+    lines, _ = stage(lines, "csv-lines")
     splits = lines.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
@@ -52,7 +54,7 @@ def read_numbered_lines(spark: SparkSession, path: str, max_broadcast_blocks: in
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = lines.join(bounded_broadcast(offsets, max_broadcast_blocks), ["_path", "_block"])
+    numbered = lines.join(offsets, ["_path", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),

@@ -54,6 +54,13 @@ def new_work_folder(spark: SparkSession, purpose: str, transient: bool = False)
     return path
 
 
+def new_folder_beside(path: str, purpose: str) -> str:
+    """A new, unique folder path beside ``path``, from where a rename into it is cheap."""
+    folder = f"{path.rstrip('/')}.{purpose}-{uuid.uuid4().hex[:12]}"
+    _OWN_FOLDERS.add(folder)
+    return folder
+
+
 @contextmanager
 def transient_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the transient folders made inside the block once it completes.  After a
@@ -144,8 +151,14 @@ def swap_in(spark: SparkSession, write: Callable[[str], None], path: str) -> Non
     (``<name>.replaced-<id>``), except where this run had written it itself."""
     finish_swap(spark, path)
     path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
-    new, old = f"{path}.new-{mark}", f"{path}.replaced-{mark}"
+    new = f"{path}.new-{mark}"
     write(new)
+    put_in_place(spark, new, path, f"{path}.replaced-{mark}")
+
+
+def put_in_place(spark: SparkSession, new: str, path: str, old: str) -> None:
+    """Rename the complete folder ``new`` to ``path``.  What was there is renamed to
+    ``old``, and deleted if this run had put it there."""
     if path_exists(spark, path):
         rename(spark, path, old)
     rename(spark, new, path)

@@ -1,27 +1,34 @@
 """Loading delivered trip files as they arrive.
 
 The landing folder is read as a file stream.  Each micro-batch is folded into a target
-stored by pickup month with ``foreachBatch``: for each key the rows of the last-applied
-file win (files ordered by the delivery manifest, then by name), and only the months the
-micro-batch touches are rewritten.  A Type 1 upsert of the same rows is idempotent, so a
-micro-batch replayed after a failure (same batch id, same files, recorded in the
-checkpoint's offset log) leaves the same table: each file takes effect exactly once.
+stored by pickup month with ``foreachBatch``: for each key the rows of the file delivered
+last win (files ordered by the delivery manifest, then by name), in whatever order the
+files land, and only the months the micro-batch touches are rewritten.  A Type 1 upsert
+of the same rows is idempotent, so a micro-batch replayed after a failure (same batch id,
+same files, recorded in the checkpoint's offset log) leaves the same table: each file
+takes effect exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.functions.conform import conform_trips
-from keyfold.functions.keys import null_safe_equal
+from keyfold.operators.merge import without_outdated
 from keyfold.plans.targets import PeriodTarget
 from keyfold.schema import BATCH_SCHEMA, KEY_COLUMNS, LOAD_STAMP_COLUMN
 from keyfold.sources.workspace import list_children, path_exists
 
+# What orders the files: when they were delivered, then their names.
+DELIVERY = (T.StructField("delivered_at", T.TimestampType()), T.StructField("source_file", T.StringType()))
+
 
 def arriving_files(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1
@@ -33,43 +40,35 @@ def arriving_files(
     return reader.parquet(landing)
 
 
-def latest_file_rows(
-    rows: DataFrame, manifest: DataFrame | None, keys: Sequence[str] = KEY_COLUMNS
-) -> DataFrame:
-    """For each key, only the rows of the file applied last among ``rows``' files.
-
-    Files are ordered by ``manifest.delivered_at`` then by name (a file missing from the
-    manifest sorts first).  A no-op when the rows come from one file."""
-    if manifest is not None:
-        # One row per delivered file; adaptive execution broadcasts it when its
-        # measured size is under the threshold, with no extra job per micro-batch.
-        order = manifest.select(F.col("file_name").alias("_file"), F.col("delivered_at").alias("_at"))
-        rows = rows.join(order, F.col("source_file") == F.col("_file"), "left").drop("_file")
-    else:
-        rows = rows.withColumn("_at", F.lit(None).cast("timestamp"))
-    rows = rows.withColumn("_order", F.struct("_at", "source_file"))
-    renamed = [f"_l_{k}" for k in keys]
-    last = (
-        rows.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_order")
-        .groupBy(*renamed)
-        .agg(F.max("_order").alias("_last"))
-    )
-    kept = rows.join(last, null_safe_equal(keys, renamed) & (F.col("_order") == F.col("_last")), "left_semi")
-    return kept.drop("_at", "_order")
+def with_delivery(rows: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """``rows`` with ``delivered_at``, when the manifest says that their file was delivered;
+    null for a file that it lacks."""
+    if manifest is None:
+        return rows.withColumn("delivered_at", F.lit(None).cast("timestamp"))
+    # One row per delivered file; adaptive execution broadcasts it when its
+    # measured size is under the threshold, with no extra job per micro-batch.
+    files = manifest.select(F.col("file_name").alias("_file"), "delivered_at")
+    return rows.join(files, F.col("source_file") == F.col("_file"), "left").drop("_file")
+
+
+def latest_file_rows(rows: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """For each key, only the rows of the file delivered last among ``rows``' files."""
+    return without_outdated(rows, rows, [v.name for v in DELIVERY], keys)
 
 
 class FoldFilesIntoTarget:
     """``foreachBatch`` handler: Type 1 upsert of each micro-batch into a
-    :class:`PeriodTarget`, stamped with the micro-batch's processing instant."""
+    :class:`PeriodTarget`, stamped with the micro-batch's processing instant.  The target
+    also stores each row's delivery."""
 
     def __init__(self, target: PeriodTarget, manifest: DataFrame | None = None):
-        self.target = target
+        self.target = replace(target, versions=DELIVERY)
         self.manifest = manifest
 
     def __call__(self, micro: DataFrame, batch_id: int) -> None:
-        latest = latest_file_rows(micro, self.manifest)
-        batch = conform_trips(latest).withColumn(LOAD_STAMP_COLUMN, F.current_timestamp())
-        self.target.upsert(batch)
+        latest = latest_file_rows(with_delivery(micro, self.manifest))
+        batch = conform_trips(latest, extra=[v.name for v in DELIVERY])
+        self.target.upsert(batch.withColumn(LOAD_STAMP_COLUMN, F.current_timestamp()))
 
 
 def start_file_arrival_load(
@@ -95,13 +94,14 @@ def start_file_arrival_load(
 
 
 class WriteEpoch:
-    """``foreachBatch`` handler writing each complete result under its batch id."""
+    """``foreachBatch`` handler writing each complete result under its batch id.  A batch
+    repeated after a failure gets a folder of its own."""
 
     def __init__(self, out: str):
         self.out = out
 
     def __call__(self, result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(f"{self.out}/epoch={batch_id:012d}")
+        result.write.parquet(f"{self.out}/epoch={batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
 
 def start_rows_per_month_monitor(

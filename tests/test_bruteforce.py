@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from keyfold.plans import merges, reports
 from keyfold.schema import KEY_COLUMNS, TRIP_COLUMNS
@@ -122,3 +123,19 @@ def test_redelivered_files(spark, root):
         )
         want[name] = (sum(bags[name].values()), earlier[0][1] if earlier else None)
     assert got == want
+
+
+def test_redelivered_files_with_equal_hash_sums(spark, monkeypatch):
+    from keyfold.operators import manifest
+
+    # Made-up deliveries.  A constant in place of the row hash lets every file of one size
+    # look alike, so that only the comparison of rows can tell them apart.
+    constant = F.lit(7)
+    monkeypatch.setattr(manifest.F, "xxhash64", lambda *columns: constant)
+    monkeypatch.setattr(manifest.F, "hash", lambda *columns: constant)
+    contents = {"a": [1, 1, 2], "b": [1, 2, 2], "c": [2, 1, 1], "d": [2, 2, 1], "e": [3, 3, 3], "f": [1, 2], "g": [], "h": []}
+    rows = spark.createDataFrame([(name, v) for name, values in contents.items() for v in values], "source_file string, v int")
+    times = spark.createDataFrame([(name, "2025-01", i) for i, name in enumerate(contents)], "file_name string, batch_month string, at int")
+    files = times.select("file_name", "batch_month", F.timestamp_seconds("at").alias("delivered_at"))
+    got = {r.file_name: r.same_as for r in manifest.redelivered_files(rows, files, ["v"]).collect()}
+    assert got == {"a": None, "b": None, "c": "a", "d": "b", "e": None, "f": None, "g": None, "h": "g"}

@@ -55,9 +55,14 @@ def test_restart_equals_uninterrupted_run(spark, inputs):
     assert resent.count() > 0
 
 
+def test_files_may_land_in_any_order(spark, inputs):
+    t, names = inputs
+    assert _bag(_run(spark, t, names[::-1], [2])) == _bag(_run(spark, t, names, []))
+
+
 def test_latest_file_rows_within_one_micro_batch(spark, inputs):
     t, names = inputs
-    rows = arrivals.latest_file_rows(t.batches(), t.manifest())
+    rows = arrivals.latest_file_rows(arrivals.with_delivery(t.batches(), t.manifest()))
     # Every key keeps rows of exactly one file.
     keys = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
     per_key = rows.groupBy(*keys).agg(F.count_distinct("source_file").alias("files"))
