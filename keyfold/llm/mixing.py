@@ -52,7 +52,7 @@ def mix_sources(
     id_column: str = "doc_id",
     most_epochs: float = 3.0,
     seed: int = 42,
-    buckets: int = 1024,
+    bucket_words: int = 1 << 24,
 ) -> DataFrame:
     """``docs`` with ``size`` (words), ``source_size``, ``target`` (the source's budget in
     words) and ``taken``: the words the mix takes of the row, repeats counted.
@@ -63,11 +63,16 @@ def mix_sources(
     budget, rounded.  Null texts have size 0 and nothing is taken of them.  Rows that agree
     in id and text are neighbours in the order, and which of them is cut is left open.
     Columns of the result names are replaced.
+
+    The order is sorted in buckets of about ``bucket_words`` words, so a task's share stays
+    the same however large a source is; the result doesn't depend on it.
     """
     docs = docs.drop("size", "source_size", "target", "taken")
     key, bucket, stratum, before = free_names(docs, "mix_key", "mix_bucket", "mix_stratum", "mix_before")
     sized = docs.withColumn("size", word_count(text_column))
-    sizes = {s: n for s, n in sized.groupBy(source_column).agg(F.sum("size")).collect()}
+    found = sized.groupBy(source_column).agg(F.sum("size"), F.count("*")).collect()
+    sizes = {s: n for s, n, _ in found}
+    buckets = max(1024, sum(n + rows for _, n, rows in found) // bucket_words)
     given = weights(list(sizes)) if callable(weights) else {s: weights.get(s, 0) for s in sizes}
     budget = targets(sizes, given, most_epochs)
     plan = docs.sparkSession.createDataFrame(

@@ -112,9 +112,9 @@ def top_inner_products(
     ``rank`` (from 1), ``vec_id``, ``score``; all candidates where there are fewer.
 
     Both tables have ``vec_id`` and ``vector``, an array of long.  Only vectors of one
-    length are compared with each other.  Candidates with the query's own id are left out.  Ties go to the smaller id, with null
-    last.  Repeated query rows are answered once; different vectors under one query id are
-    answered each on its own.
+    length are compared with each other.  Candidates with the query's own id are left out.
+    Ties go to the smaller id, with null last.  Repeated query rows are answered once;
+    different vectors under one query id are answered each on its own.
     """
     queries = queries.select("vec_id", "vector", F.xxhash64("vec_id", "vector").alias("query_key")).dropDuplicates(["vec_id", "query_key"])
     down = max(1, -(-queries.count() // query_block))

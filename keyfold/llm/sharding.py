@@ -20,15 +20,20 @@ def assign_shards(
     id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 42,
-    buckets: int = 1024,
+    bucket_rows: int = 1 << 15,
 ) -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, the row's place in it.
 
     Row counts of shards differ by one at most, and slots have no gaps.  Rows without a
     source are a source of their own.  Rows that agree in id and text are neighbours in
     the order, in any sequence.  Columns of the result names are replaced.
+
+    Both orders are sorted in buckets of about ``bucket_rows`` rows, so a task's share stays
+    the same however large the corpus is; the result doesn't depend on it.
     """
     docs = docs.drop("shard", "slot")
+    total = docs.count()
+    buckets = max(1024, total // bucket_rows)
     names = free_names(docs, "stratum", "key", "bucket", "rank", "rows", "fraction", "slice", "everything", "place")
     stratum, key, bucket, rank, rows, fraction, cut, everything, place = names
     keyed = (
@@ -44,7 +49,6 @@ def assign_shards(
         .withColumn(everything, F.lit(0))
     )
     placed = with_running_total(spread, [everything], cut, [fraction, stratum, key], F.lit(1), place)
-    total = docs.count()
     return (
         placed.withColumn("shard", F.expr(f"cast(`{place}` * {shards} div {max(total, 1)} as int)"))
         .withColumn("slot", F.expr(f"`{place}` - (shard * {total}L + {shards - 1}) div {shards}"))

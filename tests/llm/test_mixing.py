@@ -36,7 +36,7 @@ def test_every_source_is_taken_to_its_budget(spark):
     assert all(r.source_size == size[r.source] for r in rows)
     assert sum(target.values()) == pytest.approx(sum(size.values()))
     assert all(taken[s] == round(target[s]) for s in size)
-    assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
+    assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7), bucket_words=1).collect()))
 
 
 def test_the_mix_holds_the_words_taken(spark):
