@@ -55,12 +55,14 @@ def repeat_rows(df: DataFrame, times: str, step: int = 1 << 12) -> DataFrame:
     """Each row repeated ``times`` times (a positive integer column, then dropped).
 
     Rows are repeated in three steps of at most ``step`` times each (the first one grows
-    beyond that only past ``step`` ** 3 copies), so the arrays behind it stay short."""
+    beyond that only past ``step`` ** 3 copies), so the arrays behind it stay short.  The
+    ``transform`` in the first two keeps them out of generated code, which would put all
+    copies of a row in memory; this way they are passed on one by one."""
     last = f"(cast({times} as bigint) - 1) div {step}"
-    blocks = df.withColumn("_block", F.explode(F.expr(f"sequence(0L, {last} div {step})")))
-    rest = f"least({last} - _block * {step}L, {step - 1}L)"
-    groups = blocks.withColumn("_rep", F.explode(F.expr(f"sequence(_block * {step}L, _block * {step}L + {rest})")))
-    copies = f"least(cast({times} as bigint) - _rep * {step}L, {step}L)"
+    blocks = df.withColumn("_block", F.explode(F.expr(f"transform(sequence(0L, {last} div {step}), i -> i * {step}L)")))
+    rest = f"least({last} - _block, {step - 1}L)"
+    groups = blocks.withColumn("_rep", F.explode(F.expr(f"transform(sequence(0L, {rest}), i -> (_block + i) * {step}L)")))
+    copies = f"least(cast({times} as bigint) - _rep, {step}L)"
     return groups.withColumn("_rep", F.explode(F.expr(f"sequence(1L, {copies})"))).drop("_block", "_rep", times)
 
 

@@ -64,6 +64,31 @@ def test_failed_write_leaves_target_intact(spark, tables, parquet_target):
     assert _bag(parquet_target.read(spark)) == before
 
 
+def test_refused_load_leaves_target_intact(spark, tables, parquet_target):
+    from keyfold.operators.merge import DuplicateKeyError
+
+    before = _bag(parquet_target.read(spark))
+    month = tables.batches().where("batch_month = '2025-01'")
+    with pytest.raises(DuplicateKeyError):
+        load_period(month.union(month), "2025-01", parquet_target, L, duplicates="fail")
+    assert _bag(parquet_target.read(spark)) == before
+
+
+def test_rows_that_do_not_fit_are_set_aside(spark, data_dir):
+    from keyfold.plans.reports import validate_batch_rows_job
+
+    root, aside = new_work_folder(spark, "test-unfit"), new_work_folder(spark, "test-quarantine")
+    # Made-up fares that are too large, for one vendor's trips.
+    unfit = F.when(F.col("VendorID") == 1, F.lit(1e12)).otherwise(F.col("fare_amount"))
+    TripTables(spark, f"{data_dir}/odd").batches().withColumn("fare_amount", unfit).write.parquet(f"{root}/trip_batch.parquet")
+    valid = validate_batch_rows_job(spark, root, quarantine=aside)
+    rejected = spark.read.parquet(aside).collect()
+    batch = TripTables(spark, root).batches().where("batch_month = '2025-01'")
+    assert valid.count() + len(rejected) == batch.count()
+    assert len(rejected) == batch.where("VendorID = 1").count() > 0
+    assert {(r.VendorID, *r.failed_columns) for r in rejected} == {(1, "fare_amount")}
+
+
 def test_sequence_equals_latest_month_per_key(spark, tables, parquet_target):
     months = ["2024-12", "2025-01", "2025-02", "2025-03"]
     load_periods(tables.batches(), list(reversed(months)), parquet_target, L)  # sorted by the load
@@ -255,4 +280,4 @@ def test_rows_repeat_by_large_counts(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 7), ("c", 100), ("d", 64)], "k string, n bigint")
     assert {r.k: r["count"] for r in repeat_rows(rows, "n", step=4).groupBy("k").count().collect()} == {"a": 1, "b": 7, "c": 100, "d": 64}
     huge = spark.createDataFrame([("a", 2**33)], "k string, n bigint")
-    assert repeat_rows(huge, "n").limit(5).count() == 5
+    assert repeat_rows(huge, "n").take(5) == [("a",)] * 5
