@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.frames import set_aside, staged
+from keyfold.llm.memory import released_after
 from keyfold.llm.words import ALPHANUMERIC, LOWER, hash_words, slices
 
 _MATCH = "array<struct<item_id:string,start:int,item_start:int,n_words:int>>"
@@ -199,7 +200,7 @@ def benchmark_matches(
     for number, block in enumerate(_blocks(benchmark, item_column, item_text_column, window, block_characters)):
         if number:
             found = staged(found, "benchmark-matches")
-        found = found.mapInArrow(_matcher(block, text), schema)
+        found = found.mapInArrow(released_after(_matcher(block, text)), schema)
     return found
 
 

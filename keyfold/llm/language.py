@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.frames import free_names, set_aside
+from keyfold.llm.memory import released_after
 from keyfold.llm.words import slices, text_bytes
 
 WINDOW = 256
@@ -192,7 +193,7 @@ def identify_language(docs: DataFrame, net: ByteNetwork | None, text_column: str
     (letters, body) = free_names(docs, "has_letters", "body")
     given = docs.withColumn(letters, F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))).withColumn(body, F.col(text_column))
     schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in given.drop(body).schema)
-    judged = given.mapInArrow(_predictor(net), f"{schema}, lang_pred string, score double")
+    judged = given.mapInArrow(released_after(_predictor(net)), f"{schema}, lang_pred string, score double")
     return judged.select(
         *docs.columns,
         F.when(F.col(letters), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),

@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyfold.llm.memory import released_after
 from keyfold.llm.vocabulary import read_vocabulary
 from keyfold.llm.words import slices
 
@@ -239,7 +240,7 @@ def write_sequences(
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     definition = read_vocabulary(vocabulary, tokenizer_dir)
-    written = ordered.mapInArrow(_writer(folder, definition, length, end_id), _MANIFEST)
+    written = ordered.mapInArrow(released_after(_writer(folder, definition, length, end_id)), _MANIFEST)
     written.write.parquet(f"{folder}/manifest")
 
 
@@ -285,4 +286,4 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.withColumn("before", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
     spread = files.repartition(max(1, manifest.count()), "part")
-    return spread.mapInArrow(_documents(folder), "id long, start long, n_tokens long, ids_crc32 long")
+    return spread.mapInArrow(released_after(_documents(folder)), "id long, start long, n_tokens long, ids_crc32 long")

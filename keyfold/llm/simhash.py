@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from keyfold.llm.components import components
 from keyfold.llm.frames import free_names, staged
+from keyfold.llm.memory import give_back_memory
 from keyfold.llm.words import LOWER
 
 _LOWER = LOWER.tobytes()
@@ -47,8 +48,12 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 def fingerprint_column(text_column: str, shingle: int = 4) -> F.Column:
     @F.pandas_udf("long")
-    def of(text: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in text], dtype="int64")
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        text = None
+        for text in batches:
+            yield pd.Series([fingerprint(t, shingle) for t in text], dtype="int64")
+        del text
+        give_back_memory()
 
     return of(F.col(text_column))
 
