@@ -199,6 +199,9 @@ def remove_copied_passages(
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``: the words outside every
     ``window``-word run that also starts earlier in the corpus, joined by single spaces.
 
+    Runs count as equal if their 64-bit hashes are; the words themselves aren't compared.
+    Among five billion runs about one false repeat is to be expected.
+
     All runs are judged on the texts as given.  A null text has no words and an empty
     ``kept_text``.  Rows that agree in id and text get the same result.  Columns of the
     three result names are replaced.
