@@ -2,13 +2,17 @@
 
 Three patterns find assignments to secret names, cloud access keys and long hexadecimal
 strings.  A token-efficiency test finds the rest: ordinary words need few tokens for their
-length, random strings nearly one for every character or two.  Digests and identifiers of
-known form are random but no secrets, so the test leaves them out.
+length, random strings nearly one for every character or two.  Words joined to a random
+string, as in a path or an assignment, would hide it in the average, so the parts of a
+long string are judged as well.  Digests and identifiers of known form are random but no
+secrets, so the test leaves them out.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from itertools import islice, takewhile
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,11 +28,46 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: UUIDs, digests of 128 to 512 bits, and numbers.
-_KNOWN = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|([0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}"
-    r"|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})|[0-9_+/=-]+"
+#: UUIDs and digests of 128 to 512 bits.
+_IDENTIFIER = (
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}"
+    r"|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
 )
+_KNOWN = re.compile(rf"{_IDENTIFIER}|[0-9_+/=-]+")
+#: What stands between signs in a run: an identifier, a number, or anything else.
+_PART = re.compile(rf"(?P<known>(?:{_IDENTIFIER})(?![A-Za-z0-9]))|(?P<number>[0-9]+(?![A-Za-z0-9]))|[A-Za-z0-9]+")
+_SHORTEST = 20
+
+
+def _random_parts(text: str, start: int, end: int, encoding, most_characters_per_token: float) -> list[tuple[int, int, int]]:
+    """The stretches of whole parts of ``text[start:end]`` that need most tokens for their
+    length.  A part counts for a stretch by the tokens it has too many and against it by
+    those it saves; signs don't count, as random strings and joined words both hold them."""
+    parts = []
+    for m in _PART.finditer(text, start, end):
+        size = m.end() - m.start()
+        if m["known"]:
+            excess = -math.inf
+        elif m["number"]:
+            excess = -size
+        else:
+            excess = most_characters_per_token * len(encoding.encode_ordinary(m.group())) - size
+        parts.append((m.start(), m.end(), excess))
+    found, at = [], 0
+    while at < len(parts):
+        total = most = 0.0
+        last = at
+        for i in range(at, len(parts)):
+            total += parts[i][2]
+            if total <= 0:
+                break
+            if total > most:
+                most, last = total, i
+        first, behind = parts[at][0], end if last == len(parts) - 1 else parts[last][1]  # with any padding
+        if most and behind - first >= _SHORTEST:
+            found.append((first, 3, behind))
+        at = last + 1
+    return found
 
 
 def secret_spans(text: str | None, encoding, most_characters_per_token: float) -> list[tuple[int, int, int]]:
@@ -39,18 +78,33 @@ def secret_spans(text: str | None, encoding, most_characters_per_token: float) -
     low = text.lower()
     if any(name in low for name in _NAMES):
         spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-    random = []
+    runs = []
     # Access keys and hexadecimal strings always lie within a long run of such characters.
     for run in _RUN.finditer(text):
-        start, end = run.span()
-        inner = [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text, start, end)]
-        inner += [(m.start(), 2, m.end()) for m in _HEX.finditer(text, start, end)]
-        spans += inner
-        string = run.group()
-        if not inner and not _KNOWN.fullmatch(string):
+        runs.append(run.span())
+        spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text, *run.span())]
+        spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text, *run.span())]
+    taken: list[list[int]] = []  # what these secrets cover, in disjoint stretches
+    for start, _, end in sorted(spans):
+        if taken and start <= taken[-1][1]:
+            taken[-1][1] = max(end, taken[-1][1])
+        else:
+            taken.append([start, end])
+    at = 0
+    for start, end in runs:
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if at == len(taken) or taken[at][0] >= end:
+            string = text[start:end]
+            if _KNOWN.fullmatch(string):
+                continue
             if len(string) < most_characters_per_token * len(encoding.encode_ordinary(string)):
-                random.append((start, 3, end))
-    spans += [r for r in random if not any(s < r[2] and r[0] < e for s, _, e in spans)]
+                spans.append((start, 3, end))
+                continue
+        for first, last in [*takewhile(lambda t: t[0] < end, islice(taken, at, None)), (end, end)]:
+            if first - start >= _SHORTEST:
+                spans += _random_parts(text, start, first, encoding, most_characters_per_token)
+            start = last
     return sorted(spans)
 
 
@@ -65,7 +119,8 @@ def find_secrets(
     by start and then by kind; empty for a null text.
 
     ``random`` marks strings of 20 or more characters with fewer than
-    ``most_characters_per_token`` characters a token, unless they overlap another secret.
+    ``most_characters_per_token`` characters a token, also where ``+ / = _`` or ``-`` join
+    them to words or other secrets.  It never overlaps another secret.
     A column named ``secrets`` is replaced.
     """
     ranks = read_vocabulary(vocabulary, tokenizer_dir)

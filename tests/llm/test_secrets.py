@@ -34,6 +34,27 @@ def test_each_kind_and_what_is_none(spark):
     assert [k for k, _ in found[6]] == ["assign", "hex"]
 
 
+def test_random_strings_joined_to_other_text(spark):
+    slashed = "wJ4lrXUtnF/K7MDvNG+bPxRf1CYz8Qk3LmT2pW=="
+    identifier = "123E4567-E89B-12D3-A456-426614174000"
+    found = spans(
+        spark,
+        f"client_authorization_value_for_the_production_account={RANDOM}",
+        f"/account/password/reset/confirm/{RANDOM}/continue-with-the-next-step",
+        f"storage_connection_credential_for_the_production_account={slashed}",
+        f"/user/{'0a' * 12}/{RANDOM}",
+        f"{RANDOM}/{ACCESS}",
+        f"/session/{RANDOM}/token={'abc' * 3}",
+        f"/account/history/download/{DIGEST}/revision/{identifier}/2024-01-02/123456789012345678901",
+        f"/user/{'0a' * 12}/{identifier}/{DIGEST}",
+    )
+    assert found[:3] == [[("random", RANDOM)], [("random", RANDOM)], [("random", slashed)]]
+    assert found[3] == [("hex", "0a" * 12), ("random", RANDOM)]
+    assert found[4] == [("random", f"{RANDOM}/"), ("access", ACCESS)]  # a sign behind may be its own
+    assert found[5] == [("random", f"{RANDOM}/"), ("assign", "token=abcabcabc")]
+    assert found[6] == [] and found[7] == [("hex", "0a" * 12)]
+
+
 def test_patterns_match_a_plain_search(spark):
     """The quick search inside long runs finds what searching the whole text finds."""
     import random
