@@ -1,13 +1,12 @@
 """Removing passages that already occurred earlier in the corpus.
 
-Relative Lempel-Ziv parsing against an index spread over the cluster.  The reference is
-the corpus itself, cut into index blocks by content: every run of ``window`` words goes
-to the block of its smallest ``seed``-word phrase, so equal runs always meet in one
-block.  A block knows where each of its runs starts first and answers every later run
-with that source.  Consecutive answers with one source are a factor: words copied from
-elsewhere.  Each document is then parsed from left to right; where one factor ends and
-the next begins, the runs across the boundary have been looked up like all others, so no
-repeated run is missed.
+Every run of ``window`` words is looked up by its hash in an index spread over the
+cluster.  The index is the corpus itself, cut into blocks by content: a run goes to the
+block of its smallest ``seed``-word phrase, so equal runs always meet in one block.  A
+block knows where each of its runs starts first and answers every later run with that
+source.  Consecutive answers with one source are joined to a factor: words copied from
+elsewhere.  The words that a document's factors cover are removed.  Runs across the
+boundary of two factors have been looked up like all others, so no repeated run is missed.
 
 Only hashes (64 bits a run), never texts or pairs of documents, travel to the blocks, and
 each task first answers repeats among its own documents, so a line found in a third of all
@@ -170,7 +169,7 @@ def copied_factors(
 
 
 def parse(n_words: int, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """Greedy left-to-right parse: the disjoint word spans that the factors cover."""
+    """The disjoint word spans that the factors cover, from left to right."""
     spans: list[tuple[int, int]] = []
     for start, end in sorted(zip(starts, ends)):
         if spans and start <= spans[-1][1]:
