@@ -202,6 +202,9 @@ def identify_language(docs: DataFrame, net: ByteNetwork | None, text_column: str
 
 
 def keep_known_languages(docs: DataFrame, net: ByteNetwork | None, text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text is ``und``."""
+    """``docs`` without the rows whose text is null or has no letter: those that are ``und``
+    whatever the network.  Without a trained network all other rows stay, too."""
+    if net is None:
+        return docs.where(F.col(text_column).rlike(r"\p{L}"))
     docs, own = set_aside(docs, "lang_pred", "score")
     return identify_language(docs, net, text_column).where(F.col("lang_pred") != UNKNOWN).select(*own)

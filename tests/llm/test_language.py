@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from keyfold.llm.language import identify_language, keep_known_languages, train_on
 
 WORDS = {
@@ -33,3 +34,11 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([("some text", None)], "text string, lang string")
     assert train_on(docs) is None
     assert identify_language(docs, None).first().lang_pred == "und"
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some text", None), (2, "日本", None), (3, "12 34 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
