@@ -45,7 +45,7 @@ class Encoder:
     """
 
     _UNSURE = re.compile("[\x1c-\x1f\x85]")
-    _WIDE = re.compile(r"\s \s")
+    _WIDE = re.compile(r"\s (?:\s|\Z)")
     _BEFORE_WORD = re.compile(r"(?= \S)")
 
     def __init__(self, definition: bytes, most_pieces: int = 300_000):

@@ -1,5 +1,6 @@
 """Token files against encoding every text by itself."""
 
+import json
 import random
 import zlib
 
@@ -28,6 +29,29 @@ def test_pieces_give_the_same_ids_as_whole_texts(texts):
     assert counts.tolist() == [len(line) for line in want]
 
 
+def merging_blanks() -> bytes:
+    """The byte-level vocabulary with tokens of two blanks and of a line end and a blank."""
+    parts = json.loads(DEFINITION)
+    model = parts["model"]
+    as_pair = isinstance(model["merges"][0], list)
+    for left, right in (("Ġ", "Ġ"), ("Ċ", "Ġ")):
+        if left + right not in model["vocab"]:
+            model["vocab"][left + right] = max(model["vocab"].values()) + 1
+            model["merges"].append([left, right] if as_pair else f"{left} {right}")
+    return json.dumps(parts).encode()
+
+
+def test_vocabularies_that_merge_blanks():
+    definition = merging_blanks()
+    plain, encoder = Tokenizer.from_str(definition.decode()), Encoder(definition)
+    parts = ["a", " ", "  ", "\n", "\t", "12", "."]
+    pick = random.Random(3)
+    texts = ["a  ", "  ", "a\n ", *["".join(pick.choices(parts, k=pick.randint(1, 7))) for _ in range(3000)]]
+    assert len(plain.encode("a  ", add_special_tokens=False).ids) == 2
+    for text in texts:
+        assert encoder.encode([text], 2)[0].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json"])
 def test_other_tokenizers_encode_whole_texts(name):
     definition = read_vocabulary(name)
