@@ -37,7 +37,8 @@ from keyfold.schema import (
 from keyfold.sources.csv import check_lines, split_checked
 from keyfold.sinks.files import read_csv, replace_csv, stage
 from keyfold.sources.parquet import read_target_or_empty
-from keyfold.sources.workspace import new_work_folder
+from keyfold.sources.snapshot import snapshot
+from keyfold.sources.workspace import new_work_folder, transient_scope
 
 log = logging.getLogger(__name__)
 
@@ -67,15 +68,15 @@ def month_partitioned_export_job(spark: SparkSession, root: str, out: str | None
 
 def cache_target_job(spark: SparkSession, root: str, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Count, preview, change report and merge of a load, all over one snapshot of the
-    target, which stays the same if the target is replaced meanwhile.  Returns the
-    snapshot's rows."""
+    target, which stays the same if the target is replaced meanwhile and is removed when
+    the load is done.  Returns the target's rows."""
     t = tables(spark, root)
-    held, _ = stage(t.target(), "target-snapshot")
-    trips, batch = held.select(*TRIP_COLUMNS), conformed_batch(t, period)
-    summary = change_summary(classify_changes(trips, batch)).collect()
-    merged = merge_scd1(trips, batch).count()
-    log.info("target snapshot: %d rows, preview %s, changes %s, merged %d", held.count(), held.take(5), summary, merged)
-    return held
+    with snapshot(t.target(), "reliable") as held:
+        trips, batch = held.select(*TRIP_COLUMNS), conformed_batch(t, period)
+        summary = change_summary(classify_changes(trips, batch)).collect()
+        merged = merge_scd1(trips, batch).count()
+        log.info("target snapshot: %d rows, preview %s, changes %s, merged %d", held.count(), held.take(5), summary, merged)
+    return t.target()
 
 
 def scan_target_or_empty_job(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -95,11 +96,12 @@ def sink_csv_single_job(
     spark: SparkSession, root: str, target_dir: str, period: str = DEFAULT_PERIOD
 ) -> DataFrame:
     """Type 1 merge of the period into the CSV target it was read from, written back as
-    one CSV file; the old files are replaced only after the new contents are complete."""
+    one CSV file; it takes the place of the old files only once it is complete."""
     t = tables(spark, root)
     store = CsvTarget(target_dir, single_file=True)
-    merged = merge_scd1(store.read(spark), conformed_batch(t, period))
-    replace_csv(merged, target_dir, single_file=True)
+    with transient_scope(spark):
+        merged = merge_scd1(store.read(spark), conformed_batch(t, period))
+        replace_csv(merged, target_dir, single_file=True)
     return read_csv(spark, target_dir, merged.schema)
 
 

@@ -14,44 +14,31 @@ from keyfold.functions.keys import key_hash
 from keyfold.functions.periods import period_label
 from keyfold.operators.merge import merge_scd1, without_outdated
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
-from keyfold.sinks.files import csv_schema, read_csv, replace_csv, replace_parquet, stage, write_by_period
+from keyfold.sinks.files import csv_schema, read_csv, replace_csv, replace_parquet, stage
 from keyfold.sinks.jdbc import create_table_if_absent, replace_contents
+from keyfold.sinks.partitioned import PartitionedTable, is_one_of, values_of
 from keyfold.sources.csv import check_lines, read_numbered_lines, split_checked
 from keyfold.sources.jdbc import JdbcConnection, read_table, table_exists
 from keyfold.sources.parquet import read_target_or_empty
-from keyfold.sources.workspace import (
-    finish_swap,
-    list_children,
-    make_folder,
-    new_folder_beside,
-    new_work_folder,
-    path_exists,
-    put_in_place,
-    read_note,
-    remove_work_folder,
-    swap_in,
-    write_note,
-)
+from keyfold.sources.versions import current_folder, read_version
+from keyfold.sources.workspace import list_children, new_work_folder
 
 # A CSV target as the file load writes it: the trip columns and the 32-bit fingerprint.
 CSV_TARGET_SCHEMA = T.StructType([*TRIP_SCHEMA.fields, T.StructField(KEY_HASH_COLUMN, T.IntegerType())])
 
 PERIOD_COLUMN = "pickup_period"
-# In the target: the folder whose months are being moved into it, or nothing.
-PENDING_FILE = "_pending"
 PERIOD_FIELD = T.StructField(PERIOD_COLUMN, T.StringType())
 
 
 @dataclass(frozen=True)
 class ParquetTarget:
-    """The whole target as one Parquet directory, rewritten by every load."""
+    """The whole target as Parquet files, rewritten by every load."""
 
     path: str
     schema: T.StructType = TARGET_SCHEMA
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        finish_swap(spark, self.path)
-        return read_target_or_empty(spark, self.path, self.schema)
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        return read_target_or_empty(spark, current_folder(spark, self.path, version), self.schema)
 
     def replace(self, df: DataFrame) -> None:
         replace_parquet(df.select(*self.schema.fieldNames()), self.path)
@@ -68,12 +55,12 @@ class CsvTarget:
     quarantine: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        finish_swap(spark, self.path)
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], TRIP_SCHEMA)
-        schema = csv_schema(spark, self.path)
+        folder = current_folder(spark, self.path)
+        schema = csv_schema(spark, folder)
         if schema is not None:
-            return read_csv(spark, self.path, schema).select(*TRIP_COLUMNS)
+            return read_csv(spark, folder, schema).select(*TRIP_COLUMNS)
+        if not [name for name in list_children(spark, folder) if not name.startswith(("_", "."))]:
+            return spark.createDataFrame([], TRIP_SCHEMA)
         # Parse the older directory once into a staged copy; the quarantine and the
         # load both read that copy.
         checked, _ = stage(check_lines(read_numbered_lines(spark, self.path)), "csv-import")
@@ -96,9 +83,9 @@ class PeriodTarget:
     """The target stored by pickup month (``pickup_period=yyyy-MM`` folders).
 
     Matching keys share a pickup time and so a month: an upsert reads and rewrites only
-    the months its batch touches, and every other month keeps its files.  The touched
-    months are written completely beside the target, which notes where, and then renamed
-    into it; a load that stopped in between is completed by the next read.
+    the months its batch touches, and every other month keeps its files.  The new months
+    take the place of the old ones all at once, and earlier states of the table stay
+    readable by their version number.
 
     ``versions`` are further columns to store, the first being the most important, that
     tell how new a row is.  With them an upsert leaves out batch rows whose key the target
@@ -112,50 +99,28 @@ class PeriodTarget:
     def schema(self) -> T.StructType:
         return T.StructType([*TARGET_SCHEMA.fields, *self.versions, PERIOD_FIELD])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        finish_swap(spark, self.path)
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        pending = read_note(spark, f"{self.path}/{PENDING_FILE}")
-        if pending:
-            self._replace_months(spark, pending)
-        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+    @property
+    def table(self) -> PartitionedTable:
+        return PartitionedTable(self.path, self.schema)
+
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        return self.table.read(spark, version)
 
     def write_all(self, df: DataFrame) -> None:
         """Lay out a whole table by pickup month (first load or export)."""
-        rows = with_period(df).select(*self.schema.names)
-        swap_in(df.sparkSession, lambda folder: write_by_period(rows, folder), self.path)
+        self.table.replace(with_period(df))
 
     def upsert(self, batch: DataFrame) -> None:
         """Type 1 upsert of ``batch`` (target columns) into the months it touches."""
         spark = batch.sparkSession
         batch = with_period(batch).select(*self.schema.names)
-        # One short text per month; as a literal list it prunes the folders to read in
-        # every plan, also in a stream's micro-batches.
-        months = [row[0] for row in batch.select(PERIOD_COLUMN).distinct().collect()]
-        touched = F.col(PERIOD_COLUMN).isin([m for m in months if m is not None])
-        if None in months:
-            touched = touched | F.col(PERIOD_COLUMN).isNull()
-        current = self.read(spark).where(touched)
+        before = read_version(spark, self.path)
+        current = self.table.rows_of(spark, before)
+        if before:
+            current = current.where(is_one_of(PERIOD_COLUMN, values_of(batch, PERIOD_COLUMN)))
         if self.versions:
             batch = without_outdated(batch, current, [v.name for v in self.versions])
-        staged = new_folder_beside(self.path, "months")
-        write_by_period(merge_scd1(current, batch), staged)
-        if not path_exists(spark, self.path):
-            make_folder(spark, self.path)
-        write_note(spark, f"{self.path}/{PENDING_FILE}", staged)
-        self._replace_months(spark, staged)
-        remove_work_folder(spark, staged)
-
-    def _replace_months(self, spark: SparkSession, staged: str) -> None:
-        """Move the months still in ``staged`` into the target."""
-        old = staged.replace(".months-", ".replaced-months-")
-        months = [name for name in list_children(spark, staged) if name.startswith(f"{PERIOD_COLUMN}=")]
-        if months:
-            make_folder(spark, old)
-        for month in months:
-            put_in_place(spark, f"{staged}/{month}", f"{self.path}/{month}", f"{old}/{month}")
-        write_note(spark, f"{self.path}/{PENDING_FILE}", "")
+        self.table.renew(merge_scd1(current, batch), before)
 
 
 def with_period(df: DataFrame) -> DataFrame:
@@ -163,7 +128,6 @@ def with_period(df: DataFrame) -> DataFrame:
     return df.withColumn(PERIOD_COLUMN, period_label("tpep_pickup_datetime"))
 
 
-
 @dataclass(frozen=True)
 class JdbcTarget:
     """The target as a database table (trip columns, ``key_hash``, ``CREATE_TS``).

@@ -1,8 +1,8 @@
 """File sinks that replace a folder safely.
 
 Overwriting a directory in place would destroy it half-way if the write fails, or if the
-plan still reads it.  A replacement is therefore written completely, in its final format,
-beside the target and then renamed into its place.
+plan or another reader still reads it.  A replacement is therefore written completely, in
+its final format, as a new version of the table (see :mod:`keyfold.sources.versions`).
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from keyfold.sources.workspace import new_work_folder, read_note, swap_in, write_note
+from keyfold.sources.versions import current_folder, replace_whole
+from keyfold.sources.workspace import new_work_folder, read_note, write_note
 
 # CSV text that round-trips exactly: header, nulls as \N (so null and empty text stay
 # apart), wall-clock times with microseconds and no zone, instants with their offset.
@@ -36,8 +37,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A directory written by :func:`write_csv`, read with the schema it was written with."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """A CSV table written by :func:`write_csv` or :func:`replace_csv`, read with the schema
+    it was written with."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(current_folder(spark, path))
 
 
 def stage(df: DataFrame, purpose: str = "staging") -> tuple[DataFrame, str]:
@@ -51,13 +53,13 @@ def stage(df: DataFrame, purpose: str = "staging") -> tuple[DataFrame, str]:
 
 
 def replace_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet directory ``path`` with ``df``, which may read from it."""
-    swap_in(df.sparkSession, df.write.parquet, path)
+    """Replace the Parquet table ``path`` with ``df``, which may read from it."""
+    replace_whole(df.sparkSession, path, df.write.parquet)
 
 
 def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace the CSV directory ``path`` with ``df``, which may read from it.  The
-    columns' names and types are kept in the directory, for :func:`csv_schema`.
+    """Replace the CSV table ``path`` with ``df``, which may read from it.  The columns'
+    names and types are kept beside the data, for :func:`csv_schema`.
 
     ``single_file`` writes exactly one data file (one task writes it all: use it only
     where one file is required)."""
@@ -66,12 +68,12 @@ def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         write_csv(df.repartition(1) if single_file else df, folder)
         write_note(df.sparkSession, f"{folder}/{CSV_SCHEMA_FILE}", df.schema.json())
 
-    swap_in(df.sparkSession, write, path)
+    replace_whole(df.sparkSession, path, write)
 
 
-def csv_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The schema of a directory that :func:`replace_csv` wrote; null for any other."""
-    noted = read_note(spark, f"{path}/{CSV_SCHEMA_FILE}")
+def csv_schema(spark: SparkSession, folder: str) -> T.StructType | None:
+    """The schema of a folder that :func:`replace_csv` wrote; null for any other."""
+    noted = read_note(spark, f"{folder}/{CSV_SCHEMA_FILE}")
     return T.StructType.fromJson(json.loads(noted)) if noted else None
 
 

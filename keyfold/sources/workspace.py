@@ -1,6 +1,6 @@
 """The shared work folder and the few file-system steps a safe load needs.
 
-Staging output, versioned tables and stream checkpoints must live where every executor
+Staging output and stream checkpoints must live where every executor
 and a restarted driver can reach them.  The folder is the one the cluster names in
 ``spark.checkpoint.dir``.  Only a local-mode session without that setting gets a fresh
 temporary folder of its own.
@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 _OWN_FOLDERS: set[str] = set()
-_SWAPPED_IN: set[str] = set()
 # The staged copies of the load that runs in this thread; loads in other threads have
 # their own list.
 _TRANSIENT: ContextVar[list[str] | None] = ContextVar("transient", default=None)
@@ -54,13 +53,6 @@ def new_work_folder(spark: SparkSession, purpose: str, transient: bool = False)
     return path
 
 
-def new_folder_beside(path: str, purpose: str) -> str:
-    """A new, unique folder path beside ``path``, from where a rename into it is cheap."""
-    folder = f"{path.rstrip('/')}.{purpose}-{uuid.uuid4().hex[:12]}"
-    _OWN_FOLDERS.add(folder)
-    return folder
-
-
 @contextmanager
 def transient_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the transient folders made inside the block once it completes.  After a
@@ -129,45 +121,6 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def finish_swap(spark: SparkSession, path: str) -> None:
-    """Complete a :func:`swap_in` that stopped between its two renames: the target is
-    gone, and its old and its complete new contents lie beside it."""
-    if path_exists(spark, path):
-        return
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    beside = set(list_children(spark, parent))
-    for old in beside:
-        new = old.replace(".replaced-", ".new-")
-        if old.startswith(f"{name}.replaced-") and new in beside:
-            rename(spark, f"{parent}/{new}", path)
-            return
-
-
-def swap_in(spark: SparkSession, write: Callable[[str], None], path: str) -> None:
-    """Replace the folder ``path`` by what ``write`` writes to the folder it is given.
-
-    The new contents are written completely beside the target; then the old folder is
-    renamed and the new one takes its place.  The old one is kept beside the target
-    (``<name>.replaced-<id>``), except where this run had written it itself."""
-    finish_swap(spark, path)
-    path, mark = path.rstrip("/"), uuid.uuid4().hex[:12]
-    new = f"{path}.new-{mark}"
-    write(new)
-    put_in_place(spark, new, path, f"{path}.replaced-{mark}")
-
-
-def put_in_place(spark: SparkSession, new: str, path: str, old: str) -> None:
-    """Rename the complete folder ``new`` to ``path``.  What was there is renamed to
-    ``old``, and deleted if this run had put it there."""
-    if path_exists(spark, path):
-        rename(spark, path, old)
-    rename(spark, new, path)
-    if path in _SWAPPED_IN and path_exists(spark, old):
-        _OWN_FOLDERS.add(old)
-        remove_work_folder(spark, old)
-    _SWAPPED_IN.add(path)
-
-
 def remove_work_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that :func:`new_work_folder` handed out in this run.
 

@@ -105,11 +105,10 @@ def test_sequence_equals_latest_month_per_key(spark, tables, parquet_target):
 def test_period_target_rewrites_only_touched_months(spark, tables):
     store = PeriodTarget(new_work_folder(spark, "test-by-month"))
     store.write_all(tables.target())
-    import os
 
     def files(period):
-        folder = store.path.replace("file:", "") + f"/pickup_period={period}"
-        return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+        month = store.read(spark).where(F.col("pickup_period") == period)
+        return {r[0] for r in month.select(F.input_file_name()).distinct().collect()}
 
     october = files("2024-10")
     batch = conformed_batch(tables, "2025-01").withColumn("CREATE_TS", F.lit(L).cast("timestamp"))
@@ -200,50 +199,6 @@ def test_single_file_target_keeps_nulls_over_two_loads(spark, data_dir, tables):
     assert again.where("key_hash IS NULL").count() == 0
 
 
-def test_a_failed_final_write_leaves_the_old_target(spark):
-    from keyfold.sources.workspace import swap_in
-
-    store = ParquetTarget(new_work_folder(spark, "test-swap"), spark.range(0).schema)
-    spark.range(5).write.parquet(store.path)
-
-    def broken(folder):
-        spark.range(3).write.parquet(folder)
-        raise OSError("disk gone")
-
-    with pytest.raises(OSError):
-        swap_in(spark, broken, store.path)
-    assert store.read(spark).count() == 5
-
-
-def test_a_swap_that_stopped_half_way_is_completed(spark):
-    from keyfold.sources.workspace import rename
-
-    store = ParquetTarget(new_work_folder(spark, "test-half-swap"), spark.range(0).schema)
-    spark.range(5).write.parquet(store.path)
-    spark.range(7).write.parquet(f"{store.path}.new-1")
-    rename(spark, store.path, f"{store.path}.replaced-1")
-    assert store.read(spark).count() == 7
-
-
-def test_months_are_completed_after_a_stopped_replacement(spark, tables, monkeypatch):
-    import shutil
-
-    store = PeriodTarget(new_work_folder(spark, "test-stopped"))
-    store.write_all(tables.target())
-    batch = conformed_batch(tables, "2025-01").withColumn("CREATE_TS", F.lit(L).cast("timestamp"))
-
-    def stopped(self, session, staged):
-        shutil.rmtree(store.path.replace("file:", "") + "/pickup_period=2024-12")
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patched:
-        patched.setattr(PeriodTarget, "_replace_months", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            store.upsert(batch)
-    expected = _bag(merge_scd1(tables.target().select(*TRIP_COLUMNS), conformed_batch(tables, "2025-01")))
-    assert _bag(store.read(spark)) == expected
-
-
 def test_overlapping_loads_keep_their_own_staged_copies(spark):
     from keyfold.sinks.files import stage
     from keyfold.sources.workspace import path_exists, transient_scope
