@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyfold.functions.keys import null_safe_equal, tagged_key_text
 from keyfold.functions.periods import period_end, period_label, period_start
@@ -81,3 +82,45 @@ def amount_quantiles(
         .agg(q.alias("_q"))
         .select(by, F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))
     )
+
+
+def column_profile(batches: DataFrame, columns: Sequence[str], by: str = "batch_month") -> DataFrame:
+    """Per ``by`` value and column: rows, nulls, exact number of distinct values, the range
+    of numbers and of times, and whether the column ``appeared`` (it has values now but had
+    none in the delivery before) or ``vanished``.  NaN counts as null.
+
+    All columns are counted in one pass: each row gives one (column, value) entry per
+    column, and equal entries are combined before the shuffle."""
+    types = {c: batches.schema[c].dataType for c in columns}
+    kinds = {"whole": "bigint", "number": "double", "time": "timestamp_ntz", "text": "string"}
+
+    def kind(column: str) -> str:
+        if isinstance(types[column], T.IntegralType):
+            return "whole"
+        if isinstance(types[column], T.NumericType):
+            return "number"
+        return "time" if isinstance(types[column], T.TimestampNTZType) else "text"
+
+    def entry(column: str) -> Column:
+        value = F.col(column)
+        if kind(column) == "number":
+            value = F.when(~F.isnan(column), value.cast("double") + F.lit(0.0))  # -0 becomes 0
+        values = [(value if k == kind(column) else F.lit(None)).cast(t).alias(k) for k, t in kinds.items()]
+        return F.struct(F.lit(column).alias("column_name"), *values)
+
+    entries = batches.select(by, F.inline(F.array(*[entry(c) for c in columns])))
+    counted = entries.groupBy(by, "column_name", *kinds).agg(F.count(F.lit(1)).alias("n"))
+    filled = F.coalesce(*[F.col(k).cast("string") for k in kinds]).isNotNull()
+    number = F.coalesce(F.col("whole").cast("double"), "number")
+    profile = counted.groupBy(by, "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("null_count"),
+        F.count_if(filled).alias("distinct_values"),
+        F.min(number).alias("lowest"),
+        F.max(number).alias("highest"),
+        F.min("time").alias("earliest"),
+        F.max("time").alias("latest"),
+    )
+    before = F.lag(F.col("distinct_values") > 0).over(Window.partitionBy("column_name").orderBy(by))
+    now = F.col("distinct_values") > 0
+    return profile.withColumn("change", F.when(now & ~before, "appeared").when(~now & before, "vanished"))
