@@ -18,6 +18,7 @@ from keyfold.llm.secrets import find_secrets
 from keyfold.llm.sequences import read_documents, write_sequences
 from keyfold.llm.sharding import assign_shards
 from keyfold.llm.simhash import with_near_duplicates
+from keyfold.llm.similarity import with_similar_documents
 from keyfold.llm.urls import judge_urls
 from keyfold.sources.workspace import new_work_folder
 
@@ -128,3 +129,8 @@ def remove_copied_passages_job(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     cleaned = remove_copied_passages(docs)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word sequences."""
+    return with_similar_documents(table(spark, root, "documents"))
