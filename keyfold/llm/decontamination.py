@@ -71,28 +71,42 @@ class SuffixArray:
         found[found == len(distinct)] = 0
         return ranks[:-1], np.where(distinct[found] == pairs, found, 0)
 
-    def places(self, length: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All places where the ``length`` words at ``starts`` of the sought sequence
-        occur: the index into ``starts`` and the position here."""
+    def by_first(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of all suffixes by their first ``length`` words, here and in the sought
+        sequence; equal words have equal ranks, and 0 stands for none."""
         level = length.bit_length() - 1
         while len(self.ranks) <= level:
             ranks, sought = self._rank(len(self.ranks) - 1, 1 << (len(self.ranks) - 1))
             self.ranks.append(ranks)
             self.sought.append(sought)
-        ranks, sought = self.ranks[level], self.sought[level]
         if length > 1 << level:
-            ranks, sought = self._rank(level, length - (1 << level))
-        suffixes = np.flatnonzero(ranks)
-        suffixes = suffixes[np.argsort(ranks[suffixes], kind="stable")]
-        low, high = (np.searchsorted(ranks[suffixes], sought[starts], side) for side in ("left", "right"))
-        n = np.where(sought[starts] > 0, high - low, 0)
-        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
-        return np.repeat(np.arange(len(starts)), n), suffixes[at]
+            return self._rank(level, length - (1 << level))
+        return self.ranks[level], self.sought[level]
+
+
+def _found(ranks: np.ndarray, document: np.ndarray, sought: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places whose words are sought, and pairs of a place and a sought passage.
+
+    Of places in one document, or passages in one text, that have the same words only the
+    first is paired, so the pairs don't multiply where a text repeats itself."""
+    held = np.zeros(max(ranks.max(initial=0), sought.max(initial=0)) + 1, bool)
+    held[sought] = True
+    held[0] = False
+    places = np.flatnonzero(held[ranks])
+    _, once = np.unique(document[places] * len(held) + ranks[places], return_index=True)
+    own = places[once]
+    known = np.flatnonzero(sought)
+    _, once = np.unique(sought[known] * (item.max(initial=0) + 1) + item[known], return_index=True)
+    passages = known[once]  # in the order of their ranks
+    low, high = (np.searchsorted(sought[passages], ranks[own], side) for side in ("left", "right"))
+    n = high - low
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+    return places, np.repeat(own, n), passages[at]
 
 
 def _shard_matches(column: pa.Array, sought: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word counts of a shard's documents, and its matches as rows of document, first
-    word, text, first word there, length; and for each document its number of hit words."""
+    """Where each document's words start, which words of the shard are hit, and the matches
+    as rows of document, first word, text, first word there, length."""
     hashes, first = hash_words(column, ALPHANUMERIC, LOWER)
     sizes = np.diff(first)
     codes = np.searchsorted(sought.words, hashes)
@@ -110,19 +124,22 @@ def _shard_matches(column: pa.Array, sought: Passages) -> tuple[np.ndarray, np.n
     word_at = np.zeros(len(sequence), np.int64)
     word_at[place] = kept
     suffixes = SuffixArray(sequence, sought.codes)
-    found = []
+    found, change = [], np.zeros(len(hashes) + 1, np.int64)
     for length in np.unique(sought.lengths):
         windows = np.flatnonzero(sought.lengths == length)
-        which, where = suffixes.places(int(length), sought.starts[windows])
-        word = word_at[where]
-        found.append(np.stack([document[word], word - first[document[word]], sought.item[windows[which]], sought.offset[windows[which]], np.full(len(word), length)]))
+        ranks, ranks_sought = suffixes.by_first(int(length))
+        places, where, which = _found(ranks, document[word_at] if len(hashes) else word_at, ranks_sought[sought.starts[windows]], sought.item[windows])
+        change[word_at[places]] += 1
+        change[word_at[places] + length] -= 1
+        word, window = word_at[where], windows[which]
+        found.append(np.stack([document[word], word - first[document[word]], sought.item[window], sought.offset[window], np.full(len(word), length)]))
     matches = np.concatenate(found, axis=1) if found else np.empty((5, 0), np.int64)
     d, s, i, o, n = matches[:, np.lexsort((matches[1], matches[1] - matches[3], matches[2], matches[0]))]
     opens = np.ones(len(d), bool)
     opens[1:] = (d[1:] != d[:-1]) | (i[1:] != i[:-1]) | (s[1:] != s[:-1] + 1) | (o[1:] != o[:-1] + 1)
     head = np.flatnonzero(opens)
     length = np.diff(np.append(head, len(d))) - 1 + n[head]
-    return sizes, np.stack([d[head], s[head], i[head], o[head], length]), first
+    return first, np.cumsum(change[:-1]) > 0, np.stack([d[head], s[head], i[head], o[head], length])
 
 
 def _matcher(sought: Passages, text: int):
@@ -130,30 +147,31 @@ def _matcher(sought: Passages, text: int):
         for batch in batches:
             earlier = "matches" in batch.schema.names
             for part in slices(batch, batch.schema.names[text], 4 << 20):
-                sizes, (d, s, i, o, n), first = _shard_matches(part.column(text), sought)
+                first, hit, (d, s, i, o, n) = _shard_matches(part.column(text), sought)
                 ids = pa.array([sought.item_ids[k] for k in i], pa.string())
                 columns, names = part.columns, part.schema.names
                 if earlier:
-                    before = columns[-1]
+                    *columns, _, _, before, known = columns
+                    names = names[:-4]
+                    for start, marks in zip(first, known):
+                        own = np.unpackbits(np.frombuffer(marks.as_buffer(), np.uint8)).astype(bool)
+                        hit[start : start + len(own)] |= own[: len(hit) - start]
                     fields = before.flatten().flatten()
                     d = np.append(np.repeat(np.arange(len(before)), before.value_lengths().to_numpy()), d)
                     ids = pa.concat_arrays([fields[0], ids])
                     s, o, n = (np.append(f.to_numpy(), c) for f, c in zip(fields[1:], (s, o, n)))
-                    columns, names = columns[:-3], names[:-3]
                 order = np.lexsort((o, s, d))
                 d, s, o, n, ids = d[order], s[order], o[order], n[order], ids.take(pa.array(order))
-                change = np.zeros(first[-1] + 1, np.int64)
-                np.add.at(change, first[d] + s, 1)
-                np.add.at(change, first[d] + s + n, -1)
-                hits = np.append(0, np.cumsum(np.cumsum(change[:-1]) > 0))
+                hits = np.append(0, np.cumsum(hit))
                 entries = pa.StructArray.from_arrays(
                     [ids, *(pa.array(c.astype(np.int32)) for c in (s, o, n))],
                     ["item_id", "start", "item_start", "n_words"],
                 )
-                lists = pa.ListArray.from_arrays(np.searchsorted(d, np.arange(len(sizes) + 1)).astype(np.int32), entries)
+                lists = pa.ListArray.from_arrays(np.searchsorted(d, np.arange(len(first))).astype(np.int32), entries)
+                marks = [np.packbits(hit[a:b]).tobytes() if hits[b] > hits[a] else b"" for a, b in zip(first[:-1], first[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(sizes), pa.array(hits[first[1:]] - hits[first[:-1]]), lists],
-                    [*names, "n_words", "n_hit", "matches"],
+                    [*columns, pa.array(np.diff(first)), pa.array(hits[first[1:]] - hits[first[:-1]]), lists, pa.array(marks, pa.binary())],
+                    [*names, "n_words", "n_hit", "matches", "hit_words"],
                 )
 
     return rows
@@ -184,7 +202,7 @@ def benchmark_matches(
     """``docs`` with ``n_words``, ``n_hit`` (words inside a benchmark passage) and
     ``matches``: the longest verbatim matches of at least ``window`` words, or of a whole
     benchmark text that is shorter.  Each has the item, the first word on both sides and
-    its length; where an item holds a passage twice, both places are listed.
+    its length.  Where a document or an item repeats a passage, its first place is listed.
 
     Words are runs of ASCII letters and digits and of all other characters beyond ASCII;
     ASCII capitals count as small letters.  A null text has no words.  Items without an id
@@ -193,15 +211,16 @@ def benchmark_matches(
     rows are written to the shared work folder in between.  Columns of the three result
     names are replaced.
     """
-    found = docs.drop("n_words", "n_hit", "matches")
+    found = docs.drop("n_words", "n_hit", "matches", "hit_words")
+    given = found.columns
     text = found.columns.index(text_column)
     schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in found.schema)
-    schema += f", n_words long, n_hit long, matches {_MATCH}"
+    schema += f", n_words long, n_hit long, matches {_MATCH}, hit_words binary"
     for number, block in enumerate(_blocks(benchmark, item_column, item_text_column, window, block_characters)):
         if number:
             found = staged(found, "benchmark-matches")
         found = found.mapInArrow(released_after(_matcher(block, text)), schema)
-    return found
+    return found.select(*given, "n_words", "n_hit", "matches")
 
 
 def is_contaminated(share: float = 0.05) -> F.Column:
@@ -212,5 +231,5 @@ def is_contaminated(share: float = 0.05) -> F.Column:
 def decontaminate(docs: DataFrame, benchmark: DataFrame, share: float = 0.05, **options) -> DataFrame:
     """``docs`` without those of whose words at least ``share`` lie in passages of the
     benchmark.  Options are those of :func:`benchmark_matches`."""
-    docs, own = set_aside(docs, "n_words", "n_hit", "matches")
+    docs, own = set_aside(docs, "n_words", "n_hit", "matches", "hit_words")
     return benchmark_matches(docs, benchmark, **options).where(~is_contaminated(share)).select(*own)

@@ -63,3 +63,14 @@ def test_longest_match_and_its_places(spark):
     assert [tuple(r) for r in decontaminate(docs, benchmark).collect()] == [(2, "clean text", 8)]
     assert decontaminate(docs, benchmark.limit(0)).count() == 2
     assert decontaminate(docs.limit(0), benchmark).count() == 0
+
+
+def test_texts_of_one_repeated_word(spark):
+    docs = spark.createDataFrame([(1, "7 " * 100_000), (2, "7 " * 12), (3, "8 7 7")], "doc_id int, text string")
+    benchmark = spark.createDataFrame([("grid", "7 " * 1000), ("row", "7 7")], "item_id string, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, [tuple(m) for m in r.matches]) for r in benchmark_matches(docs, benchmark).collect()}
+    assert found == {
+        1: (100_000, 100_000, [("grid", 0, 0, 13), ("row", 0, 0, 2)]),
+        2: (12, 12, [("row", 0, 0, 2)]),
+        3: (3, 2, [("row", 1, 0, 2)]),
+    }
