@@ -2,7 +2,8 @@
 
 Every run of ``window`` words is looked up by its hash in an index spread over the
 cluster.  The index is the corpus itself, cut into blocks by content: a run goes to the
-block of its smallest ``seed``-word phrase, so equal runs always meet in one block.  A
+block of its smallest ``seed``-word phrase, so equal runs always meet in one block.  Runs
+around a phrase that very many documents have are dealt out by their own hash instead.  A
 block knows where each of its runs starts first and answers every later run with that
 source.  Consecutive answers with one source are joined to a factor: words copied from
 elsewhere.  The words that a document's factors cover are removed.  Runs across the
@@ -16,6 +17,7 @@ documents reaches its block about once a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ from keyfold.llm.words import (
 
 _LAST = (1 << 63) - 1
 _BLOCK_BYTES = 32 << 20
+#: Beyond so many partitions, each works through several blocks in turn.
+_MOST_PARTITIONS = 1 << 15
 _BLOCK_ROW = "block int, docs binary, runs binary, hashes binary, answered binary"
 _FACTOR_ROW = "doc long, text_key long, start int, runs int, source_doc long, source_start int"
 
@@ -61,21 +65,48 @@ def _stretches(doc: np.ndarray, start: np.ndarray, *same: np.ndarray) -> tuple[n
     return at, np.diff(np.append(at, len(doc)))
 
 
-def _index_rows(window: int, seed: int, blocks: int):
+def _runs(part: pa.RecordBatch, window: int, seed: int) -> tuple[np.ndarray, ...] | None:
+    """Document, first word, hash and smallest phrase of every run in a batch."""
+    words, first = hash_words(part.column("text"), NOT_BLANK)
+    if len(words) < window:
+        return None
+    of = np.repeat(np.arange(len(part)), np.diff(first))
+    at = np.flatnonzero(of[: len(of) - window + 1] == of[window - 1 :])
+    phrase = window_minimum(hash_phrases(words, seed), window - seed + 1)[at]
+    return of[at], at - first[of[at]], hash_phrases(words, window)[at], phrase
+
+
+def _phrase_counts(window: int, seed: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                if (runs := _runs(part, window, seed)) is not None:
+                    phrase, n = np.unique(runs[3], return_counts=True)
+                    often = n > 2 * window  # a phrase in one place is in fewer runs
+                    yield pa.RecordBatch.from_arrays([pa.array(phrase[often].view(np.int64)), pa.array(n[often])], ["phrase", "n"])
+
+    return rows
+
+
+def common_phrases(keyed: DataFrame, window: int, seed: int, most: int) -> np.ndarray:
+    """Phrases by which more than ``most`` runs would go to one block, in order.  There are
+    fewer of them than runs divided by ``most``."""
+    counted = keyed.mapInArrow(_phrase_counts(window, seed), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    found = [row[0] for row in counted.where(F.col("n") > most).select("phrase").toLocalIterator()]
+    return np.sort(np.array(found, np.int64).view(np.uint64))
+
+
+def _index_rows(window: int, seed: int, blocks: int, common: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("block", pa.int32())] + [(n, pa.binary()) for n in ("docs", "runs", "hashes", "answered")])
         for batch in batches:
             for part in slices(batch, "text"):
-                words, first = hash_words(part.column("text"), NOT_BLANK)
-                if len(words) < window:
+                if (runs := _runs(part, window, seed)) is None:
                     continue
+                doc, start, hashes, phrase = runs
                 ids = part.column("doc").to_numpy(zero_copy_only=False)
                 keys = part.column("text_key").to_numpy(zero_copy_only=False)
-                of = np.repeat(np.arange(len(ids)), np.diff(first))
-                at = np.flatnonzero(of[: len(of) - window + 1] == of[window - 1 :])
-                doc, start = of[at], at - first[of[at]]
-                hashes = hash_phrases(words, window)[at]
-                block = window_minimum(hash_phrases(words, seed), window - seed + 1)[at] % np.uint64(blocks)
+                block = np.where(np.isin(phrase, common), hashes, phrase) % np.uint64(blocks)
                 later, source = _answer(hashes, ids[doc], start)
 
                 out: list[tuple] = []
@@ -105,7 +136,7 @@ def _index_rows(window: int, seed: int, blocks: int):
 
 
 def _block_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answers all runs of the index blocks in one partition."""
+    """Answers all runs of the index blocks in one partition, block after block."""
     schema = pa.schema([
         ("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("runs", pa.int32()),
         ("source_doc", pa.int64()), ("source_start", pa.int32()),
@@ -114,9 +145,10 @@ def _block_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def batch_of(columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, schema.types)], schema=schema)
 
-    docs, keys, of, starts, hashes, known = [], [], [], [], [], 0
-    for batch in batches:
-        for row in batch.to_pylist():
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, block in groupby(rows, lambda row: row["block"]):
+        docs, keys, of, starts, hashes, known = [], [], [], [], [], 0
+        for row in block:
             if row["answered"]:
                 yield batch_of(np.frombuffer(row["answered"], np.int64).reshape(6, -1))
             if not row["hashes"]:
@@ -130,16 +162,16 @@ def _block_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             starts.append((np.repeat(start, length) + offset).astype(np.int32))
             hashes.append(np.frombuffer(row["hashes"], np.uint64))
             known += len(ids)
-    if not hashes:
-        return
-    ids, text_keys, doc, start = map(np.concatenate, (docs, keys, of, starts))
-    later, source = _answer(np.concatenate(hashes), ids[doc], start)
-    if later.any():
-        d, s, o = doc[later], start[later], source[later]
-        order = np.lexsort((s, d))
-        d, s, o = d[order], s[order], o[order]
-        head, length = _stretches(d, s, ids[doc[o]], start[o] - s)
-        yield batch_of([ids[d[head]], text_keys[d[head]], s[head], length, ids[doc[o[head]]], start[o[head]]])
+        if not hashes:
+            continue
+        ids, text_keys, doc, start = map(np.concatenate, (docs, keys, of, starts))
+        later, source = _answer(np.concatenate(hashes), ids[doc], start)
+        if later.any():
+            d, s, o = doc[later], start[later], source[later]
+            order = np.lexsort((s, d))
+            d, s, o = d[order], s[order], o[order]
+            head, length = _stretches(d, s, ids[doc[o]], start[o] - s)
+            yield batch_of([ids[d[head]], text_keys[d[head]], s[head], length, ids[doc[o[head]]], start[o[head]]])
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -163,9 +195,15 @@ def copied_factors(
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _BLOCK_BYTES + 1)
-    indexed = _keyed(docs, id_column, text_column).mapInArrow(_index_rows(window, seed, parts), _BLOCK_ROW)
-    return indexed.repartitionById(parts, "block").mapInArrow(_block_factors, _FACTOR_ROW)
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _BLOCK_BYTES + 1)
+    keyed = _keyed(docs, id_column, text_column)
+    # A word takes about six bytes and starts a run; a phrase may add an eighth to a block.
+    common = common_phrases(keyed, window, seed, max(size // 48 // blocks, 4 * window))
+    indexed = keyed.mapInArrow(_index_rows(window, seed, blocks, common), _BLOCK_ROW)
+    parts = min(blocks, _MOST_PARTITIONS)
+    # Rows of a block must follow each other, as several blocks may share a partition.
+    dealt = indexed.repartitionById(parts, F.col("block") % parts).sortWithinPartitions("block")
+    return dealt.mapInArrow(_block_factors, _FACTOR_ROW)
 
 
 def parse(n_words: int, starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

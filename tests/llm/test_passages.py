@@ -2,7 +2,7 @@
 
 import random
 
-from keyfold.llm.passages import remove_copied_passages
+from keyfold.llm.passages import _BLOCK_ROW, _index_rows, _keyed, common_phrases, remove_copied_passages
 
 
 def kept_words(rows, window):
@@ -47,3 +47,20 @@ def test_other_columns_stay_and_empty_tables_work(spark):
     row = remove_copied_passages(one).first().asDict()
     assert row == {"doc_id": 1, "text": "a b", "doc": "x", "spans": 2, "n_words": 2, "n_removed": 0, "kept_text": "a b"}
     assert remove_copied_passages(one.limit(0)).collect() == []
+
+
+def test_a_line_in_many_documents_fills_no_block(spark):
+    pick = random.Random(8)
+    line = " ".join(f"l{i}" for i in range(10))
+
+    def text(doc):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(60)]
+        return " ".join([*words[:30], line, *words[30:]] if doc % 3 == 0 else words)
+
+    docs = spark.createDataFrame([(d, text(d)) for d in range(6000)], "doc_id long, text string").repartition(3)
+    keyed = _keyed(docs, "doc_id", "text")
+    common = common_phrases(keyed, 20, 8, 800)
+    assert 1 <= len(common) <= 3
+    rows = keyed.mapInArrow(_index_rows(20, 8, 40, common), _BLOCK_ROW).selectExpr("block", "length(hashes) / 8 as n")
+    sizes = sorted(r[1] for r in rows.groupBy("block").agg({"n": "sum"}).collect())
+    assert len(sizes) == 40 and sizes[-1] < 1.5 * sizes[20]
