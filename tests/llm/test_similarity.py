@@ -5,7 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
-from keyfold.llm.similarity import choose_matches, with_similar_documents
+from keyfold.llm.similarity import _may_hold, choose_matches, key_filter, with_similar_documents
 
 
 def _shingles(text):
@@ -78,3 +78,11 @@ def test_frequent_prefixes_ask_for_more_matches():
     crowded = np.array([500] * 100)
     assert choose_matches(crowded, 85) > 1
     assert choose_matches(np.array([9]), 1) == 1
+
+
+def test_key_filter_holds_every_key(spark):
+    keys = [-(1 << 63), -1, 0, 1, (1 << 63) - 1, *[random.Random(i).getrandbits(63) for i in range(3000)]]
+    held = key_filter(spark.createDataFrame([(k,) for k in keys], "key long"))
+    assert all(_may_hold(held, k) for k in keys)
+    others = [random.Random(-i).getrandbits(63) - (1 << 62) for i in range(4000, 6000)]
+    assert sum(_may_hold(held, k) for k in others) < 400
