@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.llm.frames import free_names, set_aside
+from keyfold.llm.frames import free_names
 from keyfold.llm.memory import released_after
 from keyfold.llm.words import slices, text_bytes
 
@@ -201,10 +201,8 @@ def identify_language(docs: DataFrame, net: ByteNetwork | None, text_column: str
     )
 
 
-def keep_known_languages(docs: DataFrame, net: ByteNetwork | None, text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text is null or has no letter: those that are ``und``
-    whatever the network.  Without a trained network all other rows stay, too."""
-    if net is None:
-        return docs.where(F.col(text_column).rlike(r"\p{L}"))
-    docs, own = set_aside(docs, "lang_pred", "score")
-    return identify_language(docs, net, text_column).where(F.col("lang_pred") != UNKNOWN).select(*own)
+def with_known_language(docs: DataFrame, net: ByteNetwork | None, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, without the rows whose text is null or has
+    no letter and so is in no language.  All others stay, whatever their labels are called
+    and also without a trained network."""
+    return identify_language(docs.where(F.col(text_column).rlike(r"\p{L}")), net, text_column)

@@ -31,6 +31,8 @@ from keyfold.llm.vocabulary import read_vocabulary
 from keyfold.llm.words import slices
 
 _FILE_BYTES = 64 << 20
+#: Files grow beyond that rather than in number.
+_MOST_FILES = 1 << 16
 _BATCH = 512
 _MANIFEST = "part int, tokens_file string, index_file string, n_documents long, n_tokens long"
 
@@ -220,23 +222,24 @@ def write_sequences(
     tokenizer_dir: str | None = None,
     length: int = 2048,
     end_id: int = 2,
+    shuffle_seed: int | None = None,
 ) -> None:
     """Encode ``docs`` and write them as token files to the new ``folder``, which all
     executors must reach (a local, HDFS, S3 or GCS address).
 
     Documents follow their ids, those without an id last and equal ids by a hash of the
-    text.  Null and empty texts have the end token alone.  Ids take two bytes where the
-    vocabulary allows.
+    text.  With a ``shuffle_seed`` they are in a random order instead, so that repeats of a
+    document lie far apart.  Null and empty texts have the end token alone.  Ids take two
+    bytes where the vocabulary allows.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    parts = max(4 * spark.sparkContext.defaultParallelism, size // _FILE_BYTES + 1)
+    parts = max(4 * spark.sparkContext.defaultParallelism, min(size // _FILE_BYTES + 1, _MOST_FILES))
+    given = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
-    ordered = (
-        docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-        .repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-    )
+    if shuffle_seed is not None:
+        given, order = given.withColumn("draw", F.rand(shuffle_seed)), [F.col("draw")]
+    ordered = given.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("id", "text")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     definition = read_vocabulary(vocabulary, tokenizer_dir)
