@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.llm.decontamination import decontaminate
 from keyfold.llm.frames import table
-from keyfold.llm.language import keep_known_languages, train_on
+from keyfold.llm.language import train_on, with_known_language
 from keyfold.llm.mixing import mixed_rows
 from keyfold.llm.sequences import read_documents, write_sequences
 from keyfold.llm.simhash import keep_one_of_each
@@ -15,8 +15,8 @@ from keyfold.sources.workspace import new_work_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language; others have no letter in them."""
-    return keep_known_languages(docs, train_on(docs))
+    """Documents with their language and its score; those without a letter have none and go."""
+    return with_known_language(docs, train_on(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token files' own list of documents, with where each one's ids start."""
+    """The token files' own list of documents, with where each one's ids start.  Documents
+    are shuffled, so that those that the mix repeats don't follow themselves."""
     folder = new_work_folder(spark, "token-files")
-    write_sequences(docs, folder)
+    write_sequences(docs, folder, shuffle_seed=0)
     return read_documents(spark, folder).withColumnRenamed("id", "doc_id")
 
 
