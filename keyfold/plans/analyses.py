@@ -1,5 +1,5 @@
-"""Jobs that look across deliveries: the history of trips, corrections, revenue, activity,
-column profiles and expected fares.
+"""Jobs that look across deliveries: the history of trips, corrections, withdrawals, revenue,
+activity, shared rides, published counts, column profiles, expected fares and demand.
 
 Where DuckDB can state a job's result exactly, the statement stands beside the job."""
 
@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from keyfold.functions.conform import conform_trips
 from keyfold.operators.activity import daily_peaks
 from keyfold.operators.corrections import CANCELLED, corrected_keys, mark_reversed
+from keyfold.operators.demand import hourly_forecast, with_pickups
 from keyfold.operators.fares import learn_prices, with_expected_fare
 from keyfold.operators.history import trip_history
 from keyfold.operators.merge import merge_scd1
 from keyfold.operators.profile import column_profile
+from keyfold.operators.publishing import private_counts
 from keyfold.operators.quality import distinct_trip_keys
+from keyfold.operators.sharing import shareable_pairs
 from keyfold.plans.common import (
+    DEFAULT_LOAD_TS,
     DEFAULT_PERIOD,
     SQL_CONFORMED_BATCH,
     SQL_CONFORMED_COLUMNS,
@@ -26,10 +30,14 @@ from keyfold.plans.common import (
     tables,
     target_trips,
 )
-from keyfold.plans.loads import rebuild_from_history
-from keyfold.plans.revenue import DailyRevenue
+from keyfold.plans.loads import load_period_by_month, rebuild_from_history, withdraw_period
+from keyfold.plans.revenue import DailyRevenue, restated_revenue
+from keyfold.plans.targets import PeriodTarget
 from keyfold.schema import DECIMAL_COLUMNS, INTEGER_COLUMNS, KEY_COLUMNS, MONEY_COLUMNS, TIMESTAMP_COLUMNS, TRIP_COLUMNS
 from keyfold.sinks.files import stage
+from keyfold.sinks.partitioned import values_of
+from keyfold.sources.tables import TripTables
+from keyfold.sources.versions import read_version
 from keyfold.sources.workspace import new_work_folder
 
 _KEYS = ", ".join(KEY_COLUMNS)
@@ -149,3 +157,92 @@ def estimate_fares_job(spark: SparkSession, root: str, period: str = "2025-03")
     return with_expected_fare(scored, per_code, overall).select(
         *KEY_COLUMNS, "trip_distance", "fare_amount", "expected_fare", "deviation"
     )
+
+
+def count_shareable_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """For each route, how many pairs of trips could have shared a taxi."""
+    t = tables(spark, root)
+    return shareable_pairs(distinct_trip_keys(t.batches(), t.target()))
+
+
+COUNT_SHAREABLE_TRIPS_SQL = f"""WITH k AS (SELECT {_KEYS} FROM trip_batch UNION SELECT {_KEYS} FROM trip_target),
+t AS (SELECT PULocationID, DOLocationID, tpep_pickup_datetime AS p,
+  lag(p) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY p) AS earlier
+  FROM k WHERE p IS NOT NULL AND PULocationID NOT IN (264, 265) AND DOLocationID NOT IN (264, 265)),
+c AS (SELECT *, sum(CASE WHEN p > earlier + INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+  OVER (PARTITION BY PULocationID, DOLocationID ORDER BY p) AS chain FROM t),
+n AS (SELECT PULocationID, DOLocationID, chain, count(*) AS trips FROM c GROUP BY ALL)
+SELECT PULocationID, DOLocationID, sum(trips) AS trips, sum(trips // 2) AS shared_pairs FROM n GROUP BY ALL"""
+
+
+def publish_private_trip_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Trip counts by place and time in groups of at least five trips."""
+    t = tables(spark, root)
+    return private_counts(distinct_trip_keys(t.batches(), t.target()), t.zones())
+
+
+PUBLISH_PRIVATE_TRIP_COUNTS_SQL = f"""WITH k AS (SELECT {_KEYS} FROM trip_batch UNION SELECT {_KEYS} FROM trip_target),
+t AS (SELECT CAST(tpep_pickup_datetime AS DATE) AS d, hour(tpep_pickup_datetime) AS h, PULocationID AS p, DOLocationID AS q,
+  a.Borough AS pb, b.Borough AS qb FROM k JOIN zones a ON PULocationID = a.LocationID JOIN zones b ON DOLocationID = b.LocationID
+  WHERE d IS NOT NULL),
+one AS (SELECT *, count(*) OVER (PARTITION BY d, h, p, q) AS n1 FROM t),
+two AS (SELECT *, count(*) OVER (PARTITION BY d, p, q) AS n2 FROM one WHERE n1 < 5),
+three AS (SELECT *, count(*) OVER (PARTITION BY d, pb, qb) AS n3 FROM two WHERE n2 < 5)
+SELECT DISTINCT 1 AS level, d, h, p, q, pb, qb, n1 FROM one WHERE n1 >= 5
+UNION ALL SELECT DISTINCT 2, d, NULL, p, q, pb, qb, n2 FROM two WHERE n2 >= 5
+UNION ALL SELECT DISTINCT 3, d, NULL, NULL, NULL, pb, qb, n3 FROM three WHERE n3 >= 5"""
+
+
+def forecast_zone_demand_job(spark: SparkSession, root: str, period: str = "2025-03") -> DataFrame:
+    """Expected pickups of each zone in every hour of one month, learned from what was
+    delivered before, beside those that the month's delivery brought."""
+    t = tables(spark, root)
+    known = distinct_trip_keys(t.batches().where(F.col("batch_month") < period), t.target())
+    came = distinct_trip_keys(t.batches().where(F.col("batch_month") == period))
+    return with_pickups(hourly_forecast(known, t.zones(), period), came)
+
+
+def restate_monthly_revenue_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every delivery loaded in turn into a target in ``store`` (a new folder by default),
+    and how each load restated the trips and revenue of the pickup months."""
+    t = tables(spark, root)
+    target = PeriodTarget(store or new_work_folder(spark, "restated"))
+    return restated_revenue(spark, target, _load_all(t, target))
+
+
+RESTATE_MONTHLY_REVENUE_SQL = f"""WITH loads AS (SELECT DISTINCT batch_month AS loaded_month FROM trip_batch),
+a AS (SELECT {SQL_TRIP_COLUMNS}, '' AS m FROM trip_target UNION SELECT {SQL_CONFORMED_COLUMNS}, batch_month FROM trip_batch),
+s AS (SELECT loaded_month, a.*, max(m) OVER (PARTITION BY loaded_month, {_KEYS}) AS latest
+  FROM (SELECT '' AS loaded_month UNION ALL FROM loads) JOIN a ON m <= loaded_month),
+r AS (SELECT loaded_month, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+  count(DISTINCT CAST(ROW({_KEYS}) AS VARCHAR)) AS trips, sum(total_amount) AS revenue FROM s WHERE m = latest GROUP BY ALL)
+SELECT * FROM (SELECT *, coalesce(revenue, 0) - coalesce(lag(revenue) OVER (PARTITION BY pickup_month ORDER BY loaded_month), 0) FROM r)
+WHERE loaded_month <> ''"""
+
+
+def withdraw_delivery_job(
+    spark: SparkSession, root: str, period: str = DEFAULT_PERIOD, store: str | None = None
+) -> DataFrame:
+    """Every delivery loaded in turn into a target in ``store`` (a new folder by default), and
+    that of ``period`` then taken back out."""
+    t = tables(spark, root)
+    target = PeriodTarget(store or new_work_folder(spark, "withdrawn"))
+    _load_all(t, target)
+    withdraw_period(t.batches(), period, target, DEFAULT_LOAD_TS)
+    return target.read(spark).select(*TRIP_COLUMNS)
+
+
+WITHDRAW_DELIVERY_SQL = f"""WITH b AS (SELECT {SQL_CONFORMED_COLUMNS}, batch_month,
+  max(batch_month) OVER (PARTITION BY {_KEYS}) AS latest FROM trip_batch WHERE batch_month <> '{DEFAULT_PERIOD}')
+SELECT {SQL_TRIP_COLUMNS} FROM b WHERE batch_month = latest
+UNION ALL SELECT {SQL_TRIP_COLUMNS} FROM trip_target t WHERE NOT EXISTS (SELECT 1 FROM b WHERE {sql_key_match('t', 'b')})"""
+
+
+def _load_all(t: TripTables, target: PeriodTarget) -> dict[str, int]:
+    """Load the table and then every delivery into ``target``; the version each load made."""
+    target.write_all(t.target())
+    made = {}
+    for month in sorted(values_of(t.batches(), "batch_month")):
+        load_period_by_month(t.batches(), month, target, DEFAULT_LOAD_TS)
+        made[month] = read_version(t.spark, target.path).number
+    return made

@@ -32,7 +32,7 @@ class LoadReport:
     """Outcome of one monthly load."""
 
     period: str
-    status: str  # "loaded" or "missing"
+    status: str  # "loaded", "withdrawn" or "missing"
     batch_rows: int = 0
 
 
@@ -154,6 +154,24 @@ def load_period_by_month(
     return LoadReport(period, "loaded", rows)
 
 
+def withdraw_period(
+    batches: DataFrame, period: str, target, load_ts: datetime, first_version: int = 1
+) -> LoadReport:
+    """Take the delivery of ``period`` back out of a target stored by pickup month, as if it
+    had never been loaded.  ``batches`` holds all other deliveries that were loaded and not
+    withdrawn, and the withdrawn one; ``first_version`` is the table from before them.
+
+    Rows that come back from another delivery are stamped with ``load_ts``."""
+    raw = read_period(batches, period)
+    if raw is None:
+        log.warning("no batch delivered for %s: target unchanged", period)
+        return LoadReport(period, "missing")
+    delivery = conform_trips(raw)
+    others = rows_with_key(batches.where(F.col("batch_month") != period), delivery)
+    target.withdraw(delivery, stamp_all(rebuild_from_history(others), load_ts), first_version)
+    return LoadReport(period, "withdrawn")
+
+
 def load_periods(
     batches: DataFrame,
     periods: Sequence[str],

@@ -1,4 +1,5 @@
-"""A stored summary of daily revenue that follows the loads day by day."""
+"""Revenue over the loads: a stored daily summary that follows them day by day, and how each
+load restated the months."""
 
 from __future__ import annotations
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyfold.operators.merge import merge_scd1
-from keyfold.schema import KEY_COLUMNS
+from keyfold.plans.targets import PERIOD_COLUMN, PeriodTarget
+from keyfold.schema import KEY_COLUMNS, TRIP_COLUMNS
 from keyfold.sinks.partitioned import PartitionedTable, is_one_of, values_of
 from keyfold.sources.versions import read_version
 
@@ -73,5 +75,33 @@ class DailyRevenue:
         self.table.renew(_with_folder(daily_revenue(merge_scd1(earlier, batch), zones)), before)
 
 
+def restated_revenue(spark: SparkSession, target: PeriodTarget, loads: dict[str, int]) -> DataFrame:
+    """Trips (distinct keys) and revenue of every pickup month after each load, with the
+    change since the table before it.  ``loads`` names the version that each load made.
+
+    Repeated rows count once.  A month that a load left alone has the same files in both
+    versions; every file is read and summed once, for all loads together."""
+    versions = {n: read_version(spark, target.path, n) for number in loads.values() for n in (number - 1, number)}
+    rows = target.table.rows_by_load(spark, list(versions.values())).select(*TRIP_COLUMNS, PERIOD_COLUMN, "load")
+    per_key = rows.distinct().groupBy("load", PERIOD_COLUMN, *KEY_COLUMNS).agg(F.sum("total_amount").alias("revenue"))
+    months = per_key.groupBy("load", PERIOD_COLUMN).agg(F.count(F.lit(1)).alias("trips"), F.sum("revenue").alias("revenue"))
+    # One short row for each month and load: which file set it had before and has now.
+    held = [
+        (label, target.table.value_of(part), load, number == after)
+        for label, after in loads.items()
+        for number in (after - 1, after)
+        for part, load in versions[number].parts.items()
+    ]
+    uses = spark.createDataFrame(held, "loaded_month string, pickup_month string, used_load string, now boolean")
+    same = (F.col("load") == F.col("used_load")) & F.col(PERIOD_COLUMN).eqNullSafe(F.col("pickup_month"))
+    revenue, some = F.col("revenue"), F.coalesce("revenue", F.lit(0))
+    totals = uses.join(months, same).groupBy("loaded_month", "pickup_month").agg(
+        F.sum(F.when(F.col("now"), F.col("trips"))).alias("trips"),
+        F.sum(F.when(F.col("now"), revenue)).cast("decimal(20,2)").alias("revenue"),
+        F.sum(F.when(F.col("now"), some).otherwise(-some)).cast("decimal(20,2)").alias("revenue_change"),
+    )
+    return totals.where("trips IS NOT NULL")
+
+
 def _with_folder(summary: DataFrame) -> DataFrame:
     return summary.withColumn(DAY, F.col("pickup_date").cast("string"))

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from keyfold.functions.keys import key_hash
 from keyfold.functions.periods import period_label
+from keyfold.operators.columns import merge_growing
+from keyfold.operators.joins import rows_with_key, rows_without_key
 from keyfold.operators.merge import merge_scd1, without_outdated
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from keyfold.sinks.files import csv_schema, read_csv, replace_csv, replace_parquet, stage
@@ -44,6 +46,24 @@ class ParquetTarget:
         replace_parquet(df.select(*self.schema.fieldNames()), self.path)
 
 
+@dataclass(frozen=True)
+class GrowingTarget:
+    """The whole target as Parquet files, with every column that a delivery ever had."""
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(current_folder(spark, self.path))
+
+    def upsert(self, batch: DataFrame) -> None:
+        """Type 1 upsert of a delivery as it came.  A table that is not there yet starts with
+        the declared trip columns."""
+        spark = batch.sparkSession
+        exists = list_children(spark, current_folder(spark, self.path))
+        target = self.read(spark) if exists else spark.createDataFrame([], TRIP_SCHEMA)
+        replace_parquet(merge_growing(target, batch), self.path)
+
+
 @dataclass(frozen=True)
 class CsvTarget:
     """A CSV directory.  One that this library wrote names its columns and types itself.
@@ -122,6 +142,23 @@ class PeriodTarget:
             batch = without_outdated(batch, current, [v.name for v in self.versions])
         self.table.renew(merge_scd1(current, batch), before)
 
+    def withdraw(self, delivery: DataFrame, others: DataFrame, first_version: int) -> None:
+        """Take a loaded ``delivery`` back out.  Its keys get their rows in ``others`` (what
+        the other deliveries left of them, target columns), or else those of the table's
+        ``first_version``, from before any delivery.  Other keys stay as they are, and months
+        without rows of the delivery keep their files."""
+        spark = delivery.sparkSession
+        months = values_of(with_period(delivery), PERIOD_COLUMN)
+        if not months:
+            return
+        before = read_version(spark, self.path)
+        touched = is_one_of(PERIOD_COLUMN, months)
+        loaded = self.table.rows_of(spark, before).where(touched)
+        original = self.read(spark, first_version).where(touched)
+        others = with_period(others).select(*self.schema.names)
+        restored = merge_scd1(rows_with_key(original, delivery), rows_with_key(others, delivery))
+        self.table.renew(rows_without_key(loaded, delivery).unionByName(restored), before, months)
+
 
 def with_period(df: DataFrame) -> DataFrame:
     """``df`` with ``pickup_period``, the ``yyyy-MM`` of its pickup time."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from keyfold.sinks.files import write_by_period
 from keyfold.sources.versions import LOADS, Version, folder_of, publish, read_version, write_load
 from keyfold.sources.workspace import list_children
 
+# Spark's name for the folder of rows without a value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -45,10 +49,30 @@ class PartitionedTable:
         """Replace the whole table."""
         return self._publish(rows, read_version(rows.sparkSession, self.path), {})
 
-    def renew(self, rows: DataFrame, before: Version | None) -> Version:
+    def renew(self, rows: DataFrame, before: Version | None, values: Sequence[str | None] = ()) -> Version:
         """Replace the parts that ``rows`` has values of.  ``before`` is the version that
-        ``rows`` was made from."""
-        return self._publish(rows, before, before.parts if before else {})
+        ``rows`` was made from.  Parts of ``values`` that ``rows`` has nothing for are left
+        out of the new version."""
+        emptied = {f"{self.column}={_NO_VALUE if v is None else v}" for v in values}
+        kept = {part: load for part, load in before.parts.items() if part not in emptied} if before else {}
+        return self._publish(rows, before, kept)
+
+    def value_of(self, part: str) -> str | None:
+        """The column's value in a partition folder of this name."""
+        value = part.removeprefix(f"{self.column}=")
+        return None if value == _NO_VALUE else value
+
+    def rows_by_load(self, spark: SparkSession, versions: Sequence[Version]) -> DataFrame:
+        """The rows of all ``versions`` with the ``load`` that wrote them, named as the versions
+        name it.  A part that several versions share is read once."""
+        parts = {(load, part) for version in versions for part, load in version.parts.items()}
+        schema = T.StructType([*self.schema, T.StructField("load", T.StringType())])
+        if not parts:
+            return spark.createDataFrame([], schema)
+        folders = [folder_of(self.path, load, part) for load, part in sorted(parts)]
+        reader = spark.read.schema(schema).option("basePath", f"{self.path}/{LOADS}")
+        rows = reader.parquet(*folders).select(*schema.names)
+        return rows.withColumn("load", F.concat(F.lit("load="), "load"))
 
     def _parts(self, spark: SparkSession, folder: str) -> list[str]:
         return [name for name in list_children(spark, folder) if name.startswith(f"{self.column}=")]

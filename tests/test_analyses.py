@@ -28,6 +28,10 @@ STATED = {
     "corrected keys": (analyses.find_corrected_keys_job, analyses.FIND_CORRECTED_KEYS_SQL),
     "settled": (analyses.settle_reversed_charges_job, analyses.SETTLE_REVERSED_CHARGES_SQL),
     "profile": (analyses.profile_deliveries_job, analyses.PROFILE_DELIVERIES_SQL),
+    "shareable": (analyses.count_shareable_trips_job, analyses.COUNT_SHAREABLE_TRIPS_SQL),
+    "published": (analyses.publish_private_trip_counts_job, analyses.PUBLISH_PRIVATE_TRIP_COUNTS_SQL),
+    "restated": (analyses.restate_monthly_revenue_job, analyses.RESTATE_MONTHLY_REVENUE_SQL),
+    "withdrawn": (analyses.withdraw_delivery_job, analyses.WITHDRAW_DELIVERY_SQL),
 }
 
 
