@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 class ImpactIndex:
     """Posting segments of a block of integer vectors."""
 
-    def __init__(self, vectors: np.ndarray, levels: int = 16):
+    def __init__(self, vectors: np.ndarray, levels: int = 64):
         self.vectors = vectors
         rows, dimensions = [], []
         lows, highs = [], []
@@ -41,7 +41,7 @@ class ImpactIndex:
         self.rows, self.dimensions = rows, np.array(dimensions)
         self.lows, self.highs = np.array(lows, np.int64), np.array(highs, np.int64)
 
-    def possible_best(self, query: np.ndarray, k: int, check_every: int = 64) -> np.ndarray:
+    def possible_best(self, query: np.ndarray, k: int, check_every: int = 256) -> np.ndarray:
         """Rows that include the ``k`` best and all ties with them."""
         weight = query[self.dimensions]
         least = np.where(weight >= 0, weight * self.lows, weight * self.highs)
@@ -61,17 +61,18 @@ class ImpactIndex:
         for own in by_dimension:
             nexts[own[:-1]] = most[own[1:]]
         everything = np.arange(len(scores))
-        for done, segment in enumerate(order, 1):
-            scores[self.rows[segment]] += least[segment]
-            d = self.dimensions[segment]
-            slack[d] = max(slack[d], most[segment] - least[segment])
-            ahead[d] = nexts[segment]
-            if done % check_every == 0 or done == len(order):
-                bound = int(np.maximum(slack, ahead).sum())
-                kth = np.partition(scores, -k)[-k] if k < len(scores) else scores.min()
-                possible = np.flatnonzero(scores + bound >= kth)
-                if len(possible) <= max(8 * k, len(scores) // 64):
-                    return possible
+        for start in range(0, len(order), check_every):
+            segments = order[start : start + check_every]
+            for segment, impact in zip(segments.tolist(), least[segments].tolist()):
+                scores[self.rows[segment]] += impact
+            done = self.dimensions[segments]
+            np.maximum.at(slack, done, most[segments] - least[segments])
+            np.minimum.at(ahead, done, nexts[segments])
+            bound = int(np.maximum(slack, ahead).sum())
+            kth = np.partition(scores, -k)[-k] if k < len(scores) else scores.min()
+            possible = np.flatnonzero(scores + bound >= kth)
+            if len(possible) <= max(8 * k, len(scores) // 64):
+                return possible
         return possible if len(order) else everything
 
 
