@@ -6,18 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.llm.frames import staged
+from keyfold.sources.workspace import new_work_folder, remove_work_folder, transient_scope
+
+
+def _smallest(links: DataFrame, node: str, other: str) -> DataFrame:
+    """``node`` with the smallest of its ``other`` nodes.
+
+    Written out, so that its size is known to the join that follows: a small table is
+    broadcast, and beside a large one Spark can split a node with very many links."""
+    return staged(links.groupBy(node).agg(F.min(other).alias("low")), "smallest-neighbours")
 
 
 def _to_smallest_neighbour(links: DataFrame) -> DataFrame:
     """Each node's larger neighbours are linked to its smallest neighbour (or itself)."""
     both = links.union(links.select("b", "a")).toDF("node", "other")
-    least = both.groupBy("node").agg(F.min("other").alias("low")).withColumn("low", F.least("node", "low"))
-    return both.where("other > node").join(least, "node").select(F.col("low").alias("a"), F.col("other").alias("b"))
+    low = F.least("node", "low").alias("a")
+    return both.where("other > node").join(_smallest(both, "node", "other"), "node").select(low, F.col("other").alias("b"))
 
 
 def _to_smallest_parent(links: DataFrame) -> DataFrame:
     """Each node and its smaller neighbours are linked to the smallest of them."""
-    least = links.groupBy("b").agg(F.min("a").alias("low"))
+    least = _smallest(links, "b", "a")
     parents = links.join(least, "b").where("a > low").select(F.col("low").alias("a"), F.col("a").alias("b"))
     return parents.union(least.select("low", "b")).distinct()
 
@@ -27,11 +36,19 @@ def components(links: DataFrame) -> DataFrame:
     (``a`` < ``b``), by alternating the two star steps until the links no longer change.
 
     Only minima are gathered per node, so a node with very many links needs no room in
-    one task.  Each round's links are written to the shared work folder.
+    one task.  Each round's links are written to the shared work folder and replace those
+    of the round before.
     """
-    state = None
+    spark, state, earlier = links.sparkSession, None, None
     while True:
-        links = staged(_to_smallest_parent(_to_smallest_neighbour(links)), "component-links")
+        path = new_work_folder(spark, "component-links", transient=True)
+        with transient_scope(spark):
+            nearer = staged(_to_smallest_neighbour(links), "nearer-links")
+            _to_smallest_parent(nearer).write.parquet(path)
+        links = spark.read.schema(nearer.schema).parquet(path)
+        if earlier:
+            remove_work_folder(spark, earlier)
+        earlier = path
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:
             break

@@ -33,8 +33,9 @@ def set_aside(df: DataFrame, *results: str) -> tuple[DataFrame, list[F.Column]]:
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back, so that a lost
-    executor costs a re-read instead of a recomputation."""
-    path = new_work_folder(df.sparkSession, purpose)
+    executor costs a re-read instead of a recomputation.  An enclosing
+    :func:`~keyfold.sources.workspace.transient_scope` removes the copy at its end."""
+    path = new_work_folder(df.sparkSession, purpose, transient=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -17,7 +17,7 @@ from keyfold.llm.search import quantised, top_inner_products
 from keyfold.llm.secrets import find_secrets
 from keyfold.llm.sequences import read_documents, write_sequences
 from keyfold.llm.sharding import assign_shards
-from keyfold.llm.simhash import with_near_duplicates
+from keyfold.llm.simhash import fingerprint_column, with_groups
 from keyfold.llm.similarity import with_similar_documents
 from keyfold.llm.urls import judge_urls
 from keyfold.sources.workspace import new_work_folder
@@ -106,8 +106,8 @@ def identify_language_job(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    docs = table(spark, root, "documents").select("doc_id", "text")
-    groups = with_near_duplicates(docs)
+    prints = table(spark, root, "documents").select("doc_id", fingerprint_column("text").alias("fingerprint"))
+    groups = with_groups(prints)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -209,14 +209,22 @@ def with_near_duplicates(
     the two result names are replaced.
     """
     docs = docs.drop("fingerprint", "component_id")
-    found = staged(docs.withColumn("fingerprint", fingerprint_column(text_column, shingle)), "fingerprinted")
+    return with_groups(docs.withColumn("fingerprint", fingerprint_column(text_column, shingle)), id_column, distance)
+
+
+def with_groups(prints: DataFrame, id_column: str = "doc_id", distance: int = 4) -> DataFrame:
+    """``prints``, rows with a ``fingerprint``, and their ``component_id`` as in
+    :func:`with_near_duplicates`.  Leave the texts out where the result needn't have them:
+    all columns are written once."""
+    prints = prints.drop("component_id")
+    found = staged(prints, "fingerprinted")
     root, own = free_names(found, "root", "own")
     groups = near_duplicate_groups(found.select("fingerprint"), distance).toDF("fingerprint", root)
     smallest = found.groupBy("fingerprint").agg(F.min(id_column).alias(own)).join(groups, "fingerprint", "left")
     smallest = smallest.withColumn(root, F.coalesce(root, "fingerprint"))
     names = smallest.groupBy(root).agg(F.min(own).alias("component_id"))
     of_print = smallest.join(names, root).select("fingerprint", "component_id")
-    return found.join(of_print, "fingerprint").select(*docs.columns, "fingerprint", "component_id")
+    return found.join(of_print, "fingerprint").select(*prints.columns, "component_id")
 
 
 def keep_one_of_each(
