@@ -11,7 +11,7 @@ from keyfold.llm.language import train_on, with_known_language
 from keyfold.llm.mixing import mixed_rows
 from keyfold.llm.sequences import read_documents, write_sequences
 from keyfold.llm.simhash import keep_one_of_each
-from keyfold.sources.workspace import new_work_folder
+from keyfold.sources.workspace import new_work_folder, transient_scope
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in order; each result is written to the shared work folder and read
-    again as the next stage's documents."""
+    again as the next stage's documents.  Copies that a stage makes for its own work are
+    removed when it is done; the stages' results stay."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = new_work_folder(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
+        with transient_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
