@@ -125,6 +125,12 @@ def test_corrected_keys_differ_in_one_part(spark):
     assert got == Counter([("m", 1, 2, 4, "c", 1, 2, 3), ("m", 1, 2, 4, "c", 1, 2, None), ("m", None, 2, 3, "a", 1, 2, 3)])
 
 
+def test_lookups_of_corrected_keys_are_never_broadcast(spark, data_dir):
+    plan = analyses.find_corrected_keys_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    pairing = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
+    assert pairing and all("SortMergeJoin" in line for line in pairing)
+
+
 def test_expected_fares_are_close_and_ignore_money(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scored = analyses.estimate_fares_job(spark, root).collect()
