@@ -7,6 +7,9 @@ files land, and only the months the micro-batch touches are rewritten.  A Type 1
 of the same rows is idempotent, so a micro-batch replayed after a failure (same batch id,
 same files, recorded in the checkpoint's offset log) leaves the same table: each file
 takes effect exactly once.
+
+A month is rewritten once for each micro-batch, not for each file: all files that are there
+are folded in together, so a backlog of many small files costs what one large file would.
 """
 
 from __future__ import annotations
@@ -24,14 +27,15 @@ from keyfold.functions.conform import conform_trips
 from keyfold.operators.merge import without_outdated
 from keyfold.plans.targets import PeriodTarget
 from keyfold.schema import BATCH_SCHEMA, KEY_COLUMNS, LOAD_STAMP_COLUMN
-from keyfold.sources.workspace import list_children, path_exists
+from keyfold.sinks.files import stage
+from keyfold.sources.workspace import list_children, path_exists, transient_scope
 
 # What orders the files: when they were delivered, then their names.
 DELIVERY = (T.StructField("delivered_at", T.TimestampType()), T.StructField("source_file", T.StringType()))
 
 
 def arriving_files(
-    spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The landing folder's Parquet files as a stream, oldest first."""
     reader = spark.readStream.schema(BATCH_SCHEMA).option("latestFirst", "false")
@@ -68,7 +72,10 @@ class FoldFilesIntoTarget:
     def __call__(self, micro: DataFrame, batch_id: int) -> None:
         latest = latest_file_rows(with_delivery(micro, self.manifest))
         batch = conform_trips(latest, extra=[v.name for v in DELIVERY])
-        self.target.upsert(batch.withColumn(LOAD_STAMP_COLUMN, F.current_timestamp()))
+        with transient_scope(micro.sparkSession):
+            # The upsert reads its batch several times.
+            arrived, _ = stage(batch.withColumn(LOAD_STAMP_COLUMN, F.current_timestamp()), "arrived")
+            self.target.upsert(arrived)
 
 
 def start_file_arrival_load(
@@ -78,11 +85,12 @@ def start_file_arrival_load(
     checkpoint: str,
     manifest: DataFrame | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Start the load.  ``available_now`` processes every file present and stops (a
-    scheduled catch-up run); otherwise it polls every ``processing_time``."""
+    scheduled catch-up run); otherwise it polls every ``processing_time``.
+    ``max_files_per_trigger`` bounds a micro-batch, at the cost of more rewrites."""
     writer = (
         arriving_files(spark, landing, max_files_per_trigger)
         .writeStream.foreachBatch(FoldFilesIntoTarget(target, manifest))
@@ -113,7 +121,7 @@ def start_rows_per_month_monitor(
     micro-batch writes it under its batch id, and :func:`rows_per_month` reads the
     newest complete one.  A restarted stream restores the state from ``checkpoint``
     and never counts a file twice."""
-    counts = arriving_files(spark, landing, None).groupBy("batch_month", "source_file").agg(
+    counts = arriving_files(spark, landing).groupBy("batch_month", "source_file").agg(
         F.count(F.lit(1)).alias("rows")
     )
     writer = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyfold.plans.targets import PeriodTarget
 from keyfold.schema import TRIP_COLUMNS
 from keyfold.sources.tables import TripTables
+from keyfold.sources.versions import version_numbers
 from keyfold.sources.workspace import list_children, make_folder, new_work_folder, rename
 from keyfold.streaming import arrivals
 
@@ -32,10 +33,10 @@ def _bag(df):
     return Counter(tuple(r) for r in df.select(*TRIP_COLUMNS).collect())
 
 
-def _run(spark, t, names, stops):
+def _run(spark, t, names, stops, target=None):
     landing = new_work_folder(spark, "test-landing")
     checkpoint = new_work_folder(spark, "test-checkpoint")
-    target = PeriodTarget(new_work_folder(spark, "test-stream-target"))
+    target = target or PeriodTarget(new_work_folder(spark, "test-stream-target"))
     target.write_all(t.target())
     start = 0
     for stop in [*stops, len(names)]:
@@ -55,6 +56,18 @@ def test_restart_equals_uninterrupted_run(spark, inputs):
     assert resent.count() > 0
 
 
+def test_files_that_are_there_are_folded_in_together(spark, inputs):
+    t, names = inputs
+    landing, table = new_work_folder(spark, "test-landing"), new_work_folder(spark, "test-stream-target")
+    target = PeriodTarget(table)
+    target.write_all(t.target())
+    _land(spark, t.batches(), landing, names)
+    arrivals.start_file_arrival_load(
+        spark, landing, target, new_work_folder(spark, "test-checkpoint"), t.manifest()
+    ).awaitTermination()
+    assert version_numbers(spark, table) == [1, 2]
+
+
 def test_files_may_land_in_any_order(spark, inputs):
     t, names = inputs
     assert _bag(_run(spark, t, names[::-1], [2])) == _bag(_run(spark, t, names, []))
