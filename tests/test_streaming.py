@@ -68,6 +68,13 @@ def test_files_that_are_there_are_folded_in_together(spark, inputs):
     assert version_numbers(spark, table) == [1, 2]
 
 
+def test_a_restart_folds_in_what_landed_meanwhile_at_once(spark, inputs):
+    t, names = inputs
+    target = PeriodTarget(new_work_folder(spark, "test-stream-target"))
+    _run(spark, t, names, [2], target)
+    assert version_numbers(spark, target.path) == [1, 2, 3]
+
+
 def test_files_may_land_in_any_order(spark, inputs):
     t, names = inputs
     assert _bag(_run(spark, t, names[::-1], [2])) == _bag(_run(spark, t, names, []))
