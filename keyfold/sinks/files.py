@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from keyfold.sources.versions import current_folder, replace_whole
-from keyfold.sources.workspace import new_work_folder, read_note, write_note
+from keyfold.sources.workspace import new_work_folder, read_note, transient_scope, write_note
 
 # CSV text that round-trips exactly: header, nulls as \N (so null and empty text stay
 # apart), wall-clock times with microseconds and no zone, instants with their offset.
@@ -42,13 +42,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(current_folder(spark, path))
 
 
-def stage(df: DataFrame, purpose: str = "staging") -> tuple[DataFrame, str]:
+def stage(df: DataFrame, purpose: str = "staging", **options: str) -> tuple[DataFrame, str]:
     """Write ``df`` completely to a new Parquet folder in the shared work folder and
     return the frame read back from it, with the folder.  The returned frame no longer
-    depends on ``df``'s inputs, so they may be replaced afterwards."""
+    depends on ``df``'s inputs, so they may be replaced afterwards.  ``options`` are those of
+    Spark's Parquet writer."""
     spark = df.sparkSession
     folder = new_work_folder(spark, purpose, transient=True)
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder), folder
 
 
@@ -62,10 +63,12 @@ def replace_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     names and types are kept beside the data, for :func:`csv_schema`.
 
     ``single_file`` writes exactly one data file (one task writes it all: use it only
-    where one file is required)."""
+    where one file is required).  That task reads a staged copy, whose columns are packed
+    far more tightly than shuffled rows."""
 
     def write(folder: str) -> None:
-        write_csv(df.repartition(1) if single_file else df, folder)
+        with transient_scope(df.sparkSession):
+            write_csv(stage(df, "single-file", compression="zstd")[0].coalesce(1) if single_file else df, folder)
         write_note(df.sparkSession, f"{folder}/{CSV_SCHEMA_FILE}", df.schema.json())
 
     replace_whole(df.sparkSession, path, write)
