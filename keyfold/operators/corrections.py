@@ -23,20 +23,18 @@ def mark_reversed(
     """``rows`` with ``cancelled``: whether the row's key also has a row with all amounts
     negated (null opposite null).  Rows without any amount other than zero never are.
 
-    Both rows of such a pair agree once their first amount is made positive, so an
-    aggregate finds the pairs without comparing rows.  Only the groups that hold both
-    signs are joined back."""
+    Both rows of such a pair agree once their first amount is made positive.  Reversals are
+    few: they are looked for among the charges first, and only what is on both sides is
+    joined back.  ``rows`` is read three times, so stage it if it is costly to make."""
     own, plain = [f"_k_{k}" for k in keys], [f"_m_{m}" for m in money]
     first = F.coalesce(*[F.when(F.col(m) != 0, F.signum(m)) for m in money])
     signed = rows.withColumn("_sign", first.cast("int"))
     signed = signed.withColumns({p: F.when(F.col("_sign") < 0, -F.col(m)).otherwise(F.col(m)) for p, m in zip(plain, money)})
-    both = (
-        signed.where(F.col("_sign").isNotNull())
-        .groupBy(*[F.col(k).alias(o) for k, o in zip(keys, own)], *[F.col(p).alias(f"_o{p}") for p in plain])
-        .agg((F.min("_sign") < F.max("_sign")).alias("_both"))
-        .where("_both")
-    )
-    same = null_safe_equal([*keys, *plain], [*own, *[f"_o{p}" for p in plain]]) & F.col("_sign").isNotNull()
+    others = [*own, *[f"_o{p}" for p in plain]]
+    reversals, _ = stage(signed.where("_sign < 0").select(*keys, *plain).distinct().toDF(*others), "reversals")
+    same = null_safe_equal([*keys, *plain], others) & F.col("_sign").isNotNull()
+    charged = signed.where("_sign > 0").select(*keys, *plain, "_sign").join(reversals, same, "left_semi")
+    both, _ = stage(charged.drop("_sign").distinct().toDF(*others).withColumn("_both", F.lit(True)), "reversed")
     found = signed.join(both, same, "left")
     return found.select(*rows.columns, F.coalesce("_both", F.lit(False)).alias(CANCELLED))
 

@@ -14,7 +14,7 @@ from keyfold.operators.corrections import CANCELLED, corrected_keys, mark_revers
 from keyfold.operators.demand import hourly_forecast, with_pickups
 from keyfold.operators.fares import learn_prices, with_expected_fare
 from keyfold.operators.history import trip_history
-from keyfold.operators.merge import merge_scd1
+from keyfold.operators.joins import rows_without_key
 from keyfold.operators.profile import column_profile
 from keyfold.operators.publishing import private_counts
 from keyfold.operators.quality import distinct_trip_keys
@@ -114,8 +114,10 @@ def settle_reversed_charges_job(spark: SparkSession, root: str, cancelled: str |
     """The current table without charges that were reversed and without their reversals.
     Those rows are written to ``cancelled`` (a new folder by default)."""
     t = tables(spark, root)
-    current = merge_scd1(target_trips(t), rebuild_from_history(t.batches())).distinct()
-    marked, _ = stage(mark_reversed(current), "settled")
+    # The rebuilt rows have the keys of all deliveries, which are quicker to read from those.
+    kept = rows_without_key(target_trips(t), t.batches())
+    current, _ = stage(kept.unionByName(rebuild_from_history(t.batches())).distinct(), "current")
+    marked = mark_reversed(current)
     marked.where(CANCELLED).drop(CANCELLED).write.mode("errorifexists").parquet(
         cancelled or new_work_folder(spark, "cancelled-charges")
     )

@@ -101,6 +101,10 @@ def test_peaks_equal_a_count_minute_by_minute(spark):
     assert sorted(map(tuple, daily_peaks(frame).collect())) == want
 
 
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_settling_twice_changes_nothing(spark, data_dir):
     aside = new_work_folder(spark, "test-cancelled")
     settled = analyses.settle_reversed_charges_job(spark, f"{data_dir}/odd", aside)
@@ -117,6 +121,12 @@ def test_only_exact_opposites_cancel(spark):
     assert {(r.k, r.t, r.m) for r in got} == {(1, "a", Decimal(5)), (1, "b", Decimal(-5)), (None, "a", Decimal(0)), (None, "b", Decimal(0))}
 
 
+def test_few_reversals_leave_the_other_rows_in_place(spark):
+    # Made-up charges, one of them reversed.
+    frame = spark.createDataFrame([(1, 5), (1, -5), (2, 7)], "k int, m int").selectExpr("k", "cast(m as decimal(10,2)) m")
+    assert "hashpartitioning" not in _plan(mark_reversed(frame, ["k"], ["m"]))
+
+
 def test_corrected_keys_differ_in_one_part(spark):
     # Made-up keys of three parts.
     target = spark.createDataFrame([(1, 2, 3), (1, 2, None), (7, 7, 7)], "a int, b int, c int")
@@ -126,7 +136,7 @@ def test_corrected_keys_differ_in_one_part(spark):
 
 
 def test_lookups_of_corrected_keys_are_never_broadcast(spark, data_dir):
-    plan = analyses.find_corrected_keys_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(analyses.find_corrected_keys_job(spark, f"{data_dir}/sf0.001"))
     pairing = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
     assert pairing and all("SortMergeJoin" in line for line in pairing)
 
