@@ -53,7 +53,9 @@ def with_expected_fare(trips: DataFrame, per_code: DataFrame, overall: DataFrame
     names = ["mean_miles", "mean_minutes", "mean_fare", "per_mile", "per_minute"]
     prices = per_code.select("priced_code", F.struct(*names).alias("_price"))
     general = overall.select(F.struct(*names)).scalar()
-    priced = trips.join(prices, F.col("RatecodeID").eqNullSafe(F.col("priced_code")), "left")
+    # One short row per rate code.  Without the broadcast, all trips of the usual code would
+    # meet in one task.
+    priced = trips.join(F.broadcast(prices), F.col("RatecodeID").eqNullSafe(F.col("priced_code")), "left")
     priced = priced.withColumn("_price", F.coalesce("_price", general))
 
     def beyond_mean(value: Column, most: float, mean: str) -> Column:

@@ -127,6 +127,16 @@ def test_few_reversals_leave_the_other_rows_in_place(spark):
     assert "hashpartitioning" not in _plan(mark_reversed(frame, ["k"], ["m"]))
 
 
+def test_trips_are_priced_where_they_are(spark, data_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(analyses.estimate_fares_job(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_corrected_keys_differ_in_one_part(spark):
     # Made-up keys of three parts.
     target = spark.createDataFrame([(1, 2, 3), (1, 2, None), (7, 7, 7)], "a int, b int, c int")
