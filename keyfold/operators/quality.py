@@ -95,7 +95,8 @@ def key_collisions(keys_frame: DataFrame, keys: Sequence[str] = KEY_COLUMNS) ->
 
 def wide_fingerprint_check(keys_frame: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Distinct keys against distinct 256-bit fingerprints; equal when no collision."""
-    fps = keys_frame.select(wide_key_fingerprint(keys).alias("_fp"))
+    # As bytes: the digits take twice the memory.
+    fps = keys_frame.select(F.unhex(wide_key_fingerprint(keys)).alias("_fp"))
     return fps.agg(
         F.count(F.lit(1)).alias("distinct_keys"),
         F.count_distinct("_fp").alias("distinct_fingerprints"),

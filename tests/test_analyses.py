@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyfold.operators.activity import daily_peaks
 from keyfold.operators.corrections import CANCELLED, corrected_keys, mark_reversed
 from keyfold.operators.history import trip_history
-from keyfold.plans import analyses
+from keyfold.plans import analyses, reports
 from keyfold.plans.common import conformed_batch, target_trips
 from keyfold.plans.loads import rebuild_from_history
 from keyfold.operators.merge import merge_scd1
@@ -137,6 +137,11 @@ def test_trips_are_priced_where_they_are(spark, data_dir):
         spark.conf.set(limit, before)
 
 
+def test_wide_fingerprints_are_counted_as_bytes(spark, data_dir):
+    checked = reports.wide_key_fingerprint_job(spark, f"{data_dir}/sf0.001")
+    assert "unhex" in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_corrected_keys_differ_in_one_part(spark):
     # Made-up keys of three parts.
     target = spark.createDataFrame([(1, 2, 3), (1, 2, None), (7, 7, 7)], "a int, b int, c int")
