@@ -140,7 +140,8 @@ class PeriodTarget:
             current = current.where(is_one_of(PERIOD_COLUMN, values_of(batch, PERIOD_COLUMN)))
         if self.versions:
             batch = without_outdated(batch, current, [v.name for v in self.versions])
-        self.table.renew(merge_scd1(current, batch), before)
+        # A batch touches few months, so its rows and those kept are written where they are.
+        self.table.renew(merge_scd1(current, batch), before, gather=not before)
 
     def withdraw(self, delivery: DataFrame, others: DataFrame, first_version: int) -> None:
         """Take a loaded ``delivery`` back out.  Its keys get their rows in ``others`` (what
@@ -157,7 +158,7 @@ class PeriodTarget:
         original = self.read(spark, first_version).where(touched)
         others = with_period(others).select(*self.schema.names)
         restored = merge_scd1(rows_with_key(original, delivery), rows_with_key(others, delivery))
-        self.table.renew(rows_without_key(loaded, delivery).unionByName(restored), before, months)
+        self.table.renew(rows_without_key(loaded, delivery).unionByName(restored), before, months, gather=False)
 
 
 def with_period(df: DataFrame) -> DataFrame:

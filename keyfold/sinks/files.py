@@ -80,12 +80,16 @@ def csv_schema(spark: SparkSession, folder: str) -> T.StructType | None:
     return T.StructType.fromJson(json.loads(noted)) if noted else None
 
 
-def write_by_period(df: DataFrame, path: str, column: str = "pickup_period") -> None:
+def write_by_period(df: DataFrame, path: str, column: str = "pickup_period", gather: bool = True) -> None:
     """Parquet in a new folder, laid out as one folder per value of ``column`` (null in its
     own folder), so readers of a month touch only its folder.
 
     Rows are rebalanced on ``column`` before the write: each task holds few months (few
     files per task), and adaptive execution splits any partition that grows too large,
     so a month, a key or a group of copies holding a third of all rows is written by
-    many tasks instead of one."""
-    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    many tasks instead of one.
+
+    Without ``gather`` every task writes the rows it has.  Nothing is shuffled, but each task
+    adds a file to every month it has rows of: use it for rows of few months."""
+    rows = df.hint("rebalance", column) if gather else df
+    rows.write.partitionBy(column).parquet(path)

@@ -49,13 +49,15 @@ class PartitionedTable:
         """Replace the whole table."""
         return self._publish(rows, read_version(rows.sparkSession, self.path), {})
 
-    def renew(self, rows: DataFrame, before: Version | None, values: Sequence[str | None] = ()) -> Version:
+    def renew(
+        self, rows: DataFrame, before: Version | None, values: Sequence[str | None] = (), gather: bool = True
+    ) -> Version:
         """Replace the parts that ``rows`` has values of.  ``before`` is the version that
         ``rows`` was made from.  Parts of ``values`` that ``rows`` has nothing for are left
-        out of the new version."""
+        out of the new version.  ``gather`` is that of :func:`write_by_period`."""
         emptied = {f"{self.column}={_NO_VALUE if v is None else v}" for v in values}
         kept = {part: load for part, load in before.parts.items() if part not in emptied} if before else {}
-        return self._publish(rows, before, kept)
+        return self._publish(rows, before, kept, gather)
 
     def value_of(self, part: str) -> str | None:
         """The column's value in a partition folder of this name."""
@@ -77,10 +79,10 @@ class PartitionedTable:
     def _parts(self, spark: SparkSession, folder: str) -> list[str]:
         return [name for name in list_children(spark, folder) if name.startswith(f"{self.column}=")]
 
-    def _publish(self, rows: DataFrame, before: Version | None, kept: dict[str, str]) -> Version:
+    def _publish(self, rows: DataFrame, before: Version | None, kept: dict[str, str], gather: bool = True) -> Version:
         spark = rows.sparkSession
         rows = rows.select(*self.schema.names)
-        load = write_load(spark, self.path, lambda folder: write_by_period(rows, folder, self.column))
+        load = write_load(spark, self.path, lambda folder: write_by_period(rows, folder, self.column, gather))
         parts = self._parts(spark, folder_of(self.path, load))
         return publish(spark, self.path, {**kept, **dict.fromkeys(parts, load)}, before)
 

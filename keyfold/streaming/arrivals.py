@@ -49,10 +49,10 @@ def with_delivery(rows: DataFrame, manifest: DataFrame | None) -> DataFrame:
     null for a file that it lacks."""
     if manifest is None:
         return rows.withColumn("delivered_at", F.lit(None).cast("timestamp"))
-    # One row per delivered file; adaptive execution broadcasts it when its
-    # measured size is under the threshold, with no extra job per micro-batch.
+    # One short row per delivered file, sent to every task: by file name, the trips would be
+    # shuffled into as few tasks as there are files.
     files = manifest.select(F.col("file_name").alias("_file"), "delivered_at")
-    return rows.join(files, F.col("source_file") == F.col("_file"), "left").drop("_file")
+    return rows.join(F.broadcast(files), F.col("source_file") == F.col("_file"), "left").drop("_file")
 
 
 def latest_file_rows(rows: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:

@@ -3,10 +3,16 @@ default merge joins once, no Python runs on the executors, month reads prune fol
 
 import pytest
 
-from keyfold.plans import load_jobs, merges, reports
+from keyfold.operators.merge import merge_fingerprint_parity
+from keyfold.plans import analyses, load_jobs, merges, reports
+from keyfold.plans.common import DEFAULT_LOAD_TS, conformed_batch, target_trips
+from keyfold.plans.loads import load_period_by_month
+from keyfold.plans.revenue import restated_revenue
 from keyfold.plans.targets import PeriodTarget
 from keyfold.sources.tables import TripTables
-from keyfold.sources.workspace import new_work_folder
+from keyfold.sources.versions import read_version
+from keyfold.sources.workspace import list_children, new_work_folder
+from keyfold.streaming.arrivals import with_delivery
 
 
 def _plan(df) -> str:
@@ -66,3 +72,8 @@ def test_reading_one_month_touches_one_folder(spark, root):
 def test_zone_lookup_is_broadcast(spark, root):
     plan = _plan(reports.enrich_trip_zones_job(spark, root))
     assert "BroadcastHashJoin" in plan
+
+
+def test_delivery_times_are_looked_up_without_a_shuffle(spark, root):
+    t = TripTables(spark, root)
+    assert "hashpartitioning" not in _plan(with_delivery(t.batches(), t.manifest().hint("merge")))
