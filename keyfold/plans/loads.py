@@ -20,6 +20,7 @@ from keyfold.functions.conform import conform_trips
 from keyfold.functions.keys import null_safe_equal
 from keyfold.operators.joins import rows_with_key, rows_without_key
 from keyfold.operators.merge import merge, with_key_hash
+from keyfold.plans.targets import ParquetTarget, split_by_months
 from keyfold.schema import KEY_COLUMNS, LOAD_STAMP_COLUMN, TRIP_COLUMNS
 from keyfold.sources.parquet import read_period
 from keyfold.sources.workspace import transient_scope
@@ -75,21 +76,23 @@ def merged_state(
     add_key_hash: bool = False,
     duplicates: str = "keep",
     order_by: Sequence[str] = (),
+    by_month: bool = False,
 ) -> DataFrame:
     """The target after one load, before it is written.
 
     ``stamp``: ``"all"`` restamps every row with ``load_ts``; ``"first"`` keeps each key's
     first load time (Type 1 only); ``"none"`` leaves the 20 trip columns unstamped.
     ``duplicates`` and ``order_by`` are the batch's duplicate-key policy (see
-    :func:`keyfold.operators.merge.merge`)."""
+    :func:`keyfold.operators.merge.merge`).  ``by_month`` reads ``current`` twice, so that
+    only rows of the months the batch touches are shuffled (not for ``stamp="first"``)."""
     if stamp == "first":
         if duplicates != "keep":
             batch = merge(batch.limit(0), batch, on_match="overwrite", duplicates=duplicates, order_by=order_by)
         out = merge_keep_first_stamp(current, batch, load_ts)
     else:
-        out = merge(
-            current.select(*TRIP_COLUMNS), batch, on_match=on_match, duplicates=duplicates, order_by=order_by
-        )
+        rows = current.select(*TRIP_COLUMNS)
+        touched, others = split_by_months(rows, batch) if by_month else (rows, rows.limit(0))
+        out = merge(touched, batch, on_match=on_match, duplicates=duplicates, order_by=order_by).unionByName(others)
         if stamp == "all":
             out = stamp_all(out, load_ts)
     return with_key_hash(out) if add_key_hash else out
@@ -120,7 +123,8 @@ def load_period(
     batch = conform_trips(raw).observe(observed, F.count(F.lit(1)).alias("rows"))
     with transient_scope(spark):
         state = merged_state(
-            target.read(spark), batch, load_ts, on_match, stamp, add_key_hash, duplicates, order_by
+            target.read(spark), batch, load_ts, on_match, stamp, add_key_hash, duplicates, order_by,
+            by_month=isinstance(target, ParquetTarget),
         )
         target.replace(state)
     rows = int(observed.get["rows"])

@@ -161,6 +161,17 @@ class PeriodTarget:
         self.table.renew(rows_without_key(loaded, delivery).unionByName(restored), before, months, gather=False)
 
 
+def split_by_months(rows: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` of the pickup months that ``batch`` has trips of, and those of all others.
+
+    Matching keys share a pickup time, so only the first can match, and a load of one month
+    into a table of many need not shuffle the rest."""
+    touched = is_one_of(PERIOD_COLUMN, values_of(with_period(batch), PERIOD_COLUMN))
+    dated = with_period(rows)
+    others = dated.where(~F.coalesce(touched, F.lit(False)))
+    return dated.where(touched).drop(PERIOD_COLUMN), others.drop(PERIOD_COLUMN)
+
+
 def with_period(df: DataFrame) -> DataFrame:
     """``df`` with ``pickup_period``, the ``yyyy-MM`` of its pickup time."""
     return df.withColumn(PERIOD_COLUMN, period_label("tpep_pickup_datetime"))

@@ -13,7 +13,7 @@ from keyfold.operators.sharing import shareable_pairs
 from keyfold.plans import analyses
 from keyfold.plans.common import DEFAULT_LOAD_TS
 from keyfold.plans.loads import load_period_by_month, withdraw_period
-from keyfold.plans.targets import GrowingTarget, PeriodTarget
+from keyfold.plans.targets import GrowingTarget, PeriodTarget, split_by_months
 from keyfold.schema import TRIP_COLUMNS
 from keyfold.sinks.partitioned import values_of
 from keyfold.sources.tables import TripTables
@@ -123,3 +123,12 @@ def test_a_growing_target_starts_from_nothing(spark, data_dir):
     target.upsert(batches.where("batch_month = '2025-02'"))
     assert set(target.read(spark).columns) == {*TRIP_COLUMNS, "batch_month", "source_file"}
     assert target.read(spark).where("VendorID IS NULL").count() >= first.count()
+
+
+def test_only_rows_of_touched_months_meet_a_batch(spark):
+    # Made-up trips: a missing pickup time is a month of its own.
+    january, march = dt.datetime(2025, 1, 31, 23), dt.datetime(2025, 3, 1)
+    rows = spark.createDataFrame([(1, january), (2, march), (3, None)], "k int, tpep_pickup_datetime timestamp_ntz")
+    for batch, near in (({1}, {1}), ({2, 3}, {2, 3}), ({3}, {3}), (set(), set())):
+        touched, others = split_by_months(rows, rows.where(F.col("k").isin(batch)))
+        assert {r.k for r in touched.collect()} == near and {r.k for r in others.collect()} == {1, 2, 3} - near
