@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from keyfold.functions.keys import key_hash
 from keyfold.functions.periods import period_label
-from keyfold.operators.columns import merge_growing
+from keyfold.operators.columns import fit_columns, merge_growing
 from keyfold.operators.joins import rows_with_key, rows_without_key
 from keyfold.operators.merge import merge_scd1, without_outdated
 from keyfold.schema import DATABASE_SCHEMA, KEY_HASH_COLUMN, TARGET_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
@@ -61,7 +61,9 @@ class GrowingTarget:
         spark = batch.sparkSession
         exists = list_children(spark, current_folder(spark, self.path))
         target = self.read(spark) if exists else spark.createDataFrame([], TRIP_SCHEMA)
-        replace_parquet(merge_growing(target, batch), self.path)
+        touched, others = split_by_months(target, fit_columns(batch, target.schema))
+        merged = merge_growing(touched, batch).unionByName(others, allowMissingColumns=True)
+        replace_parquet(merged, self.path)
 
 
 @dataclass(frozen=True)
