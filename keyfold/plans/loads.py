@@ -171,7 +171,8 @@ def withdraw_period(
         log.warning("no batch delivered for %s: target unchanged", period)
         return LoadReport(period, "missing")
     delivery = conform_trips(raw)
-    others = rows_with_key(batches.where(F.col("batch_month") != period), delivery)
+    near, _ = split_by_months(batches.where(F.col("batch_month") != period), delivery)
+    others = rows_with_key(near, delivery)
     target.withdraw(delivery, stamp_all(rebuild_from_history(others), load_ts), first_version)
     return LoadReport(period, "withdrawn")
 

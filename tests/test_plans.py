@@ -77,3 +77,13 @@ def test_zone_lookup_is_broadcast(spark, root):
 def test_delivery_times_are_looked_up_without_a_shuffle(spark, root):
     t = TripTables(spark, root)
     assert "hashpartitioning" not in _plan(with_delivery(t.batches(), t.manifest().hint("merge")))
+
+
+def test_a_monthly_load_writes_rows_where_they_are(spark, root):
+    t = TripTables(spark, root)
+    store = PeriodTarget(new_work_folder(spark, "test-in-place"))
+    store.write_all(t.target())
+    store.upsert(t.target().repartition(5))
+    load = read_version(spark, store.path).parts["pickup_period=2024-11"]
+    folder = f"{store.path}/_loads/{load}/pickup_period=2024-11"
+    assert len([n for n in list_children(spark, folder) if n.startswith("part-")]) == 5
