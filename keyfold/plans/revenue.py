@@ -80,11 +80,18 @@ def restated_revenue(spark: SparkSession, target: PeriodTarget, loads: dict[str,
     change since the table before it.  ``loads`` names the version that each load made.
 
     Repeated rows count once.  A month that a load left alone has the same files in both
-    versions; every file is read and summed once, for all loads together."""
+    versions; every file is read and summed once, for all loads together.  The rows of one key
+    are told apart by their amount and a 64-bit hash of their other columns, so that whole
+    rows need not be shuffled."""
     versions = {n: read_version(spark, target.path, n) for number in loads.values() for n in (number - 1, number)}
     rows = target.table.rows_by_load(spark, list(versions.values())).select(*TRIP_COLUMNS, PERIOD_COLUMN, "load")
-    per_key = rows.distinct().groupBy("load", PERIOD_COLUMN, *KEY_COLUMNS).agg(F.sum("total_amount").alias("revenue"))
-    months = per_key.groupBy("load", PERIOD_COLUMN).agg(F.count(F.lit(1)).alias("trips"), F.sum("revenue").alias("revenue"))
+    # The hash passes over nulls, so it also gets where they are.
+    others = [c for c in TRIP_COLUMNS if c not in (*KEY_COLUMNS, "total_amount")]
+    row = F.struct("total_amount", F.xxhash64(*others, *[F.col(c).isNull() for c in others]).alias("others"))
+    per_key = rows.groupBy("load", PERIOD_COLUMN, *KEY_COLUMNS).agg(F.collect_set(row).alias("rows"))
+    months = per_key.select("load", PERIOD_COLUMN, F.posexplode("rows").alias("i", "row")).groupBy("load", PERIOD_COLUMN).agg(
+        F.count_if(F.col("i") == 0).alias("trips"), F.sum("row.total_amount").alias("revenue")
+    )
     # One short row for each month and load: which file set it had before and has now.
     held = [
         (label, target.table.value_of(part), load, number == after)

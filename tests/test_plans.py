@@ -87,3 +87,12 @@ def test_a_monthly_load_writes_rows_where_they_are(spark, root):
     load = read_version(spark, store.path).parts["pickup_period=2024-11"]
     folder = f"{store.path}/_loads/{load}/pickup_period=2024-11"
     assert len([n for n in list_children(spark, folder) if n.startswith("part-")]) == 5
+
+
+def test_restated_revenue_shuffles_no_whole_rows(spark, root):
+    t = TripTables(spark, root)
+    store = PeriodTarget(new_work_folder(spark, "test-narrow"))
+    store.write_all(t.target())
+    load_period_by_month(t.batches(), "2025-01", store, DEFAULT_LOAD_TS)
+    plan = _plan(restated_revenue(spark, store, {"2025-01": 2}))
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "passenger_count" in line]

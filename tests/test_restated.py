@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from keyfold.operators.sharing import shareable_pairs
 from keyfold.plans import analyses
 from keyfold.plans.common import DEFAULT_LOAD_TS
 from keyfold.plans.loads import load_period_by_month, withdraw_period
+from keyfold.plans.revenue import restated_revenue
 from keyfold.plans.targets import GrowingTarget, PeriodTarget, split_by_months
-from keyfold.schema import TRIP_COLUMNS
+from keyfold.schema import TARGET_SCHEMA, TRIP_COLUMNS
 from keyfold.sinks.partitioned import values_of
 from keyfold.sources.tables import TripTables
 from keyfold.sources.versions import read_version
@@ -132,3 +134,14 @@ def test_only_rows_of_touched_months_meet_a_batch(spark):
     for batch, near in (({1}, {1}), ({2, 3}, {2, 3}), ({3}, {3}), (set(), set())):
         touched, others = split_by_months(rows, rows.where(F.col("k").isin(batch)))
         assert {r.k for r in touched.collect()} == near and {r.k for r in others.collect()} == {1, 2, 3} - near
+
+
+def test_restated_revenue_tells_rows_of_a_key_apart(spark):
+    # Made-up rows of one trip: a copy, and one whose amount stands in another column.
+    target = PeriodTarget(new_work_folder(spark, "test-restated"))
+    values = dict.fromkeys(TARGET_SCHEMA.names) | {"total_amount": Decimal(7)}
+    one, other = (spark.createDataFrame([tuple((values | {c: Decimal(5)}).values())], TARGET_SCHEMA) for c in ("extra", "mta_tax"))
+    target.write_all(one)
+    target.upsert(one.unionByName(one).unionByName(other))
+    row, = restated_revenue(spark, target, {"2025-01": 2}).collect()
+    assert (row.trips, row.revenue, row.revenue_change) == (1, 14, 7)
