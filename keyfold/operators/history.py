@@ -12,12 +12,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.keys import null_safe_equal
 from keyfold.operators.joins import repeat_rows
 from keyfold.schema import KEY_COLUMNS, TRIP_COLUMNS
 
-# Sorts before every month: the state that was there before the first delivery.
-_BEFORE = ""
+
+def monthly_copies(
+    target: DataFrame, batches: DataFrame, months: Sequence[str | None], by: str, row_columns: Sequence[str]
+) -> DataFrame:
+    """Each distinct row of both inputs once, with ``_copies``: how many copies ``target`` holds
+    and then how many each of ``months`` brought.
+
+    Copies are counted before the one shuffle that this takes."""
+    rows = target.select(*row_columns, F.lit(None).cast("string").alias("_month"), F.lit(False).alias("_came")).unionByName(
+        batches.select(*row_columns, F.col(by).alias("_month"), F.lit(True).alias("_came"))
+    )
+    counts = [F.count_if(~F.col("_came")), *[F.count_if(F.col("_came") & F.col("_month").eqNullSafe(m)) for m in months]]
+    names = [f"_copies_{i}" for i in range(len(counts))]
+    counted = rows.groupBy(*row_columns).agg(*[n.alias(name) for n, name in zip(counts, names)])
+    return counted.select(*row_columns, F.array(*names).alias("_copies"))
+
+
+def months_of(batches: DataFrame, by: str) -> list[str | None]:
+    """The delivery months in order, one short text each."""
+    return [row[0] for row in sorted(batches.select(by).distinct().collect(), key=lambda row: row[0] or "")]
 
 
 def trip_history(
@@ -32,48 +49,35 @@ def trip_history(
     month that ended it, null for the current one).  Both inputs carry ``row_columns`` in
     the same types; repeated rows are kept.
 
-    Each distinct row is held once, with its number of copies in every month, and a key
-    with the list of its months.  So bags are compared exactly, by copies, and what is
-    gathered for a row or a key never exceeds the number of deliveries."""
-    rows = target.select(*row_columns, F.lit(_BEFORE).alias("_month")).unionByName(
-        batches.select(*row_columns, F.col(by).alias("_month"))
+    Each distinct row is held once, with its number of copies in every month.  The months
+    that start a version of a key follow from the different counts that its rows have, so
+    bags are compared exactly, and a key's rows are never gathered."""
+    months = months_of(batches, by)
+    distinct = monthly_copies(target, batches, months, by, row_columns)
+    # As one value, a key with null parts can be grouped and joined in the same partitions.
+    key = F.struct(*keys)
+    counts = distinct.groupBy(key.alias("_key")).agg(F.collect_set("_copies").alias("_counts"))
+    held = counts.withColumn(
+        "_held", F.filter(F.sequence(F.lit(0), F.lit(len(months))), lambda i: F.exists("_counts", lambda n: F.get(n, i) > 0))
     )
-    counted = rows.groupBy(*row_columns, "_month").agg(F.count(F.lit(1)).alias("_n"))
-    distinct = counted.groupBy(*row_columns).agg(
-        F.map_from_entries(F.collect_list(F.struct("_month", "_n"))).alias("_copies")
-    )
-    months = _per_key(counted.select(*keys, "_month"), keys, "_months")
-
-    def copies(month: Column) -> Column:
-        return F.coalesce(F.try_element_at("_copies", month), F.lit(0))
 
     def changed(month: Column, i: Column) -> Column:
-        before = F.when(i > 0, copies(F.get("_months", i - 1))).otherwise(0)
-        return copies(month) != before
+        before = F.get("_held", i - 1)
+        return (i == 0) | F.exists("_counts", lambda n: F.get(n, month) != F.get(n, before))
 
-    changes = _with(distinct, months, keys).select(*keys, F.explode(F.filter("_months", changed)).alias("_month"))
-    starts = _per_key(changes, keys, "_starts")
-    versions = _with(distinct, starts, keys).select(
+    starts = held.select("_key", F.filter("_held", changed).alias("_starts"))
+    versions = distinct.join(starts, key == F.col("_key")).select(
         *row_columns, "_copies", "_starts", F.posexplode("_starts").alias("_i", "_from")
     )
-    current = versions.withColumn("_n", copies(F.col("_from"))).where("_n > 0")
+    current = versions.withColumn("_n", F.get("_copies", F.col("_from"))).where("_n > 0")
+    labels = F.array(F.lit(None).cast("string"), *[F.lit(m) for m in months])
     return repeat_rows(
         current.select(
             *row_columns,
             (F.col("_i") + 1).cast("bigint").alias("version"),
-            F.nullif("_from", F.lit(_BEFORE)).alias("valid_from"),
-            F.get("_starts", F.col("_i") + 1).alias("valid_to"),
+            F.get(labels, F.col("_from")).alias("valid_from"),
+            F.get(labels, F.get("_starts", F.col("_i") + 1)).alias("valid_to"),
             "_n",
         ),
         "_n",
     )
-
-
-def _per_key(months: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The distinct months of each key in order, keys under other names."""
-    own = months.toDF(*[f"_k_{k}" for k in keys], "_month")
-    return own.groupBy(*[f"_k_{k}" for k in keys]).agg(F.sort_array(F.collect_set("_month")).alias(name))
-
-
-def _with(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(per_key, null_safe_equal(keys, [f"_k_{k}" for k in keys]))

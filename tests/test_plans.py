@@ -96,3 +96,10 @@ def test_restated_revenue_shuffles_no_whole_rows(spark, root):
     load_period_by_month(t.batches(), "2025-01", store, DEFAULT_LOAD_TS)
     plan = _plan(restated_revenue(spark, store, {"2025-01": 2}))
     assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "passenger_count" in line]
+
+
+def test_history_and_monthly_summary_shuffle_rows_once_by_value(spark, root):
+    history, summary = _plan(analyses.build_trip_history_job(spark, root)), _plan(reports.monthly_change_summary_job(spark, root))
+    # The history's plan shows the counted rows on both sides of its join; they are made once.
+    assert history.count("hashpartitioning") == 3
+    assert summary.count("hashpartitioning") == 3
