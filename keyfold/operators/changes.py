@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.keys import null_safe_equal
+from keyfold.operators.history import monthly_copies, months_of
 from keyfold.operators.joins import rows_with_key
 from keyfold.schema import KEY_COLUMNS, TRIP_COLUMNS
 
@@ -90,67 +90,35 @@ def change_summary_by_month(
 ) -> DataFrame:
     """:func:`change_summary` of every delivery month against the same target, at once.
 
-    The target is never copied per month.  Batch rows and target rows are reduced to
-    copy counts per distinct row; each month's distinct rows are matched with the
-    target's on the full row, which tells per (month, key) whether the two bags agree.
-    Keys the target holds but a month lacks (``retain``) follow from the target's totals
-    minus the keys that month matched."""
-    renamed = [f"_t_{c}" for c in row_columns]
-    t_rows = target.groupBy(*row_columns).agg(F.count(F.lit(1)).alias("_tc"))
-    t_keys = t_rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_t_distinct"), F.sum("_tc").alias("_t_rows")
-    )
-    b_rows = batches.groupBy(by, *row_columns).agg(F.count(F.lit(1)).alias("_bc"))
-    matched_rows = b_rows.join(
-        t_rows.select(*[F.col(c).alias(r) for c, r in zip(row_columns, renamed)], "_tc"),
-        null_safe_equal(row_columns, renamed),
-        "left",
-    )
-    per_key = matched_rows.groupBy(by, *keys).agg(
-        F.sum("_bc").alias("_b_rows"),
-        F.count(F.lit(1)).alias("_b_distinct"),
-        F.count_if(F.col("_tc") == F.col("_bc")).alias("_same"),
-    )
-    key_renamed = [f"_k_{k}" for k in keys]
-    per_key = per_key.join(
-        t_keys.select(*[F.col(k).alias(r) for k, r in zip(keys, key_renamed)], "_t_distinct", "_t_rows"),
-        null_safe_equal(keys, key_renamed),
-        "left",
-    )
-    change = (
-        F.when(F.col("_t_rows").isNull(), "insert")
-        .when(
-            (F.col("_b_distinct") == F.col("_same")) & (F.col("_same") == F.col("_t_distinct")), "unchanged"
+    The target is never copied per month.  Rows are reduced to their copies in the target and
+    in every month, and keys to their totals; a key's class for each month follows from
+    these."""
+    months = months_of(batches, by)
+    copies = [F.get("_copies", F.lit(i)) for i in range(len(months) + 1)]
+    per_key = monthly_copies(target, batches, months, by, row_columns).groupBy(*keys).agg(
+        *[F.sum(n).alias(f"_rows_{i}") for i, n in enumerate(copies)],
+        *[F.max(n != copies[0]).alias(f"_differs_{i}") for i, n in enumerate(copies)],
+    )
+    of_month = [
+        F.struct(
+            F.lit(m).cast("string").alias(by),
+            F.col("_rows_0").alias("target_rows"),
+            F.col(f"_rows_{i}").alias("batch_rows"),
+            F.col(f"_differs_{i}").alias("differs"),
         )
-        .otherwise("update")
+        for i, m in enumerate(months, 1)
+    ]
+    change = (
+        F.when(F.col("target_rows") == 0, "insert")
+        .when(F.col("batch_rows") == 0, "retain")
+        .when(F.col("differs"), "update")
+        .otherwise("unchanged")
     )
-    classes = per_key.groupBy(by, change.alias("change")).agg(
+    # The type matters only when there are no months.
+    classes = F.array(*of_month).cast(f"array<struct<`{by}`:string,target_rows:bigint,batch_rows:bigint,differs:boolean>>")
+    classified = per_key.select(F.inline(classes)).where("target_rows + batch_rows > 0")
+    return classified.groupBy(by, change.alias("change")).agg(
         F.count(F.lit(1)).alias("keys"),
-        F.coalesce(F.sum("_t_rows"), F.lit(0)).alias("target_rows"),
-        F.sum("_b_rows").alias("batch_rows"),
-    )
-    # The target's key and row totals, as scalar subqueries (one value each).
-    all_keys = t_keys.agg(F.count(F.lit(1))).scalar()
-    all_rows = t_keys.agg(F.coalesce(F.sum("_t_rows"), F.lit(0))).scalar()
-    held = classes.where(F.col("change") != "insert").groupBy(by).agg(
-        F.sum("keys").alias("_held_keys"), F.sum("target_rows").alias("_held_rows")
-    )
-    retain = (
-        batches.select(by).distinct()
-        .join(held, by, "left")
-        .select(
-            by,
-            F.lit("retain").alias("change"),
-            (all_keys - F.coalesce(F.col("_held_keys"), F.lit(0))).alias("keys"),
-            (all_rows - F.coalesce(F.col("_held_rows"), F.lit(0))).alias("target_rows"),
-            F.lit(0).alias("batch_rows"),
-        )
-        .where(F.col("keys") > 0)
-    )
-    return classes.unionByName(retain).select(
-        by,
-        "change",
-        F.col("keys").cast("bigint").alias("keys"),
-        F.col("target_rows").cast("bigint").alias("target_rows"),
-        F.col("batch_rows").cast("bigint").alias("batch_rows"),
+        F.sum("target_rows").cast("bigint").alias("target_rows"),
+        F.sum("batch_rows").cast("bigint").alias("batch_rows"),
     )
