@@ -37,11 +37,18 @@ def shareable_pairs(trips: DataFrame, minutes: int = 5, unknown: Sequence[int] =
 
 def _chains(spans: DataFrame, within: Sequence, minutes: int) -> DataFrame:
     """Spans of one ``within`` group joined where the next begins at most ``minutes`` after
-    the last ends: route, ``first``, ``last`` and ``trips`` of each chain."""
+    the last ends: route, ``first``, ``last`` and ``trips`` of each chain.
+
+    Each chain is read off at its last span, from running values in the sorted order, so
+    no task holds the chains of its routes in memory."""
     in_order = Window.partitionBy(*within).orderBy("first")
-    breaks = F.col("first") > F.lag("last").over(in_order) + F.make_dt_interval(mins=F.lit(minutes))
-    marked = spans.withColumn("_breaks", F.when(breaks, 1).otherwise(0))
-    numbered = marked.withColumn("_chain", F.sum("_breaks").over(in_order)).withColumn("_group", F.struct(*within))
-    return numbered.groupBy(*ROUTE, "_group", "_chain").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips")
-    ).drop("_group", "_chain")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    apart = F.col("first") > F.lag("last").over(in_order) + F.make_dt_interval(mins=F.lit(minutes))
+    summed = spans.withColumn("_starts", F.coalesce(apart, F.lit(True))).withColumn("_sum", F.sum("trips").over(so_far))
+    start = F.when(F.col("_starts"), F.struct("first", (F.col("_sum") - F.col("trips")).alias("before")))
+    chained = summed.select(
+        "*", F.last(start, ignorenulls=True).over(so_far).alias("_start"), F.lead("_starts", 1, True).over(in_order).alias("_ends")
+    )
+    return chained.where("_ends").select(
+        *ROUTE, F.col("_start.first").alias("first"), "last", (F.col("_sum") - F.col("_start.before")).alias("trips")
+    )

@@ -103,3 +103,9 @@ def test_history_and_monthly_summary_shuffle_rows_once_by_value(spark, root):
     # The history's plan shows the counted rows on both sides of its join; they are made once.
     assert history.count("hashpartitioning") == 3
     assert summary.count("hashpartitioning") == 3
+
+
+def test_chains_of_trips_are_not_held_in_memory(spark, root):
+    plan = _plan(analyses.count_shareable_trips_job(spark, root))
+    # Two for each: distinct trips, trips per pickup time, totals per route.
+    assert plan.count("HashAggregate") == 6
