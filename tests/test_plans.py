@@ -109,3 +109,12 @@ def test_chains_of_trips_are_not_held_in_memory(spark, root):
     plan = _plan(analyses.count_shareable_trips_job(spark, root))
     # Two for each: distinct trips, trips per pickup time, totals per route.
     assert plan.count("HashAggregate") == 6
+
+
+def test_rows_repeated_often_are_dealt_out_evenly(spark, root):
+    t = TripTables(spark, root)
+    target, batch = target_trips(t), conformed_batch(t)
+    often = merge_fingerprint_parity(target, batch, many=2)
+    assert "RoundRobinPartitioning" in _plan(often)
+    seldom = merge_fingerprint_parity(target, batch, many=10**9)
+    assert often.exceptAll(seldom).count() == seldom.exceptAll(often).count() == 0
