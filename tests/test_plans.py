@@ -3,7 +3,7 @@ default merge joins once, no Python runs on the executors, month reads prune fol
 
 import pytest
 
-from keyfold.operators.merge import merge_fingerprint_parity
+from keyfold.operators.merge import merge_fingerprint_parity, merge_scd1
 from keyfold.plans import analyses, load_jobs, merges, reports
 from keyfold.plans.common import DEFAULT_LOAD_TS, conformed_batch, target_trips
 from keyfold.plans.loads import load_period_by_month
@@ -118,3 +118,9 @@ def test_rows_repeated_often_are_dealt_out_evenly(spark, root):
     assert "RoundRobinPartitioning" in _plan(often)
     seldom = merge_fingerprint_parity(target, batch, many=10**9)
     assert often.exceptAll(seldom).count() == seldom.exceptAll(often).count() == 0
+
+
+def test_a_merge_shuffles_the_batch_keys_once(spark, root):
+    t = TripTables(spark, root)
+    plan = _plan(merge_scd1(target_trips(t).hint("merge"), conformed_batch(t)))
+    assert "SortMergeJoin" in plan and plan.count("hashpartitioning") == 2
